@@ -11,7 +11,8 @@ from pyspark.sql.types import DecimalType
 from tidewater.functions import money
 from tidewater.operators.rfm import customer_segments
 from tidewater.plans.catalog import build_silver_products, catalog
-from tidewater.plans.orders import SILVER_ORDERS_SQL, silver_orders
+from tidewater.operators.layout import cluster_by
+from tidewater.plans.orders import SILVER_ORDERS_SQL, bronze_orders as orders_bronze, build_silver_orders, silver_orders
 from tidewater.session import run_dir
 from tidewater.sources.tables import TableStore
 
@@ -199,6 +200,82 @@ def channel_quarter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("order_year", "order_quarter", F.col("revenue").desc(), "channel_group"))
 
 
+INITIAL_LOAD_CUTOFF = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+MONTH_PARTITIONS = ["order_year", "order_month"]
+
+
+def refresh_latest_month(store: TableStore, silver: DataFrame, table: str = "gold_daily_revenue") -> int:
+    """Recompute daily revenue for silver's latest month and upsert it into the stored table.
+
+    Keys match NULL to NULL.  Only the touched month partitions are rewritten;
+    rows of other months stay as stored, stale or not.
+    """
+    latest = silver.agg(F.max(F.struct(*MONTH_PARTITIONS)).alias("m")).scalar()
+    month = silver.filter((F.col("order_year") == latest.getField("order_year"))
+                          & (F.col("order_month") == latest.getField("order_month")))
+    fresh = build_daily_revenue(month)
+    keys = ["order_date", "channel_group", "category", "revenue_band"]
+    stored = store.read(table)
+    touched = stored.join(fresh.select(*MONTH_PARTITIONS).distinct(), MONTH_PARTITIONS, "left_semi")
+    cond = None
+    for k in keys:
+        c = touched[k].eqNullSafe(fresh[k])
+        cond = c if cond is None else cond & c
+    kept = touched.join(fresh, cond, "left_anti").select(*DAILY_COLUMNS)
+    merged = kept.unionByName(fresh.select(*DAILY_COLUMNS)).withColumn("_gold_timestamp", F.current_timestamp())
+    # Write the merged months to a checkpoint first: the target partitions are also being read.
+    merged = merged.checkpoint(eager=True)
+    return store.replace_partitions(table, merged, MONTH_PARTITIONS, operation="MERGE",
+                                    inputs=["silver_sales_orders"])
+
+
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the latest month of daily revenue into a gold table built from earlier loads."""
+    bronze = orders_bronze(spark, data_dir)
+    store = _store(spark, "gold_incremental_refresh")
+    early = build_daily_revenue(build_silver_orders(bronze.filter(F.col("_ingest_timestamp") < F.lit(INITIAL_LOAD_CUTOFF))))
+    store.overwrite("gold_daily_revenue", early.withColumn("_gold_timestamp", F.current_timestamp()),
+                    inputs=["silver_sales_orders"], partition_by=MONTH_PARTITIONS)
+    refresh_latest_month(store, build_silver_orders(bronze))
+    return store.read("gold_daily_revenue").select(*DAILY_COLUMNS)
+
+
+ROWS_PER_FILE_TARGET = 1_000_000
+
+
+def gold_cluster_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite gold daily revenue clustered on order date and channel group; rows do not change."""
+    store = _store(spark, "gold_cluster_compact")
+    store.overwrite("gold_daily_revenue", build_daily_revenue(silver_orders(spark, data_dir)),
+                    inputs=["silver_sales_orders"])
+    rows = store.history("gold_daily_revenue").agg(F.max("rows")).first()[0] or 0
+    current = store.read("gold_daily_revenue")
+    files = max(1, -(-rows // ROWS_PER_FILE_TARGET))
+    store.overwrite("gold_daily_revenue", cluster_by(current, ["order_date", "channel_group"], files),
+                    operation="OPTIMIZE ZORDER BY (order_date, channel_group)", inputs=["gold_daily_revenue"])
+    return store.read("gold_daily_revenue").select(*DAILY_COLUMNS)
+
+
+def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per order day (HyperLogLog++, about 1% error)."""
+    silver = silver_orders(spark, data_dir)
+    return (silver.groupBy(F.to_date("order_date").alias("order_date"))
+            .agg(F.count("*").alias("orders"),
+                 F.approx_count_distinct("customer_id", rsd=0.01).cast("double").alias("approx_customers")))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per category.
+
+    The quantile sketch merges map-side, so a category holding most orders is
+    summarised in parallel; rank error is about 1/10,000.
+    """
+    silver = silver_orders(spark, data_dir)
+    q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], 10000)
+    return (silver.groupBy("category").agg(F.count("*").alias("orders"), q.alias("_q"))
+            .select("category", "orders", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])]))
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that gold daily revenue conserves silver's order count and revenue."""
     silver = silver_orders(spark, data_dir)
@@ -357,6 +434,21 @@ FROM silver GROUP BY ALL
 ORDER BY order_year, order_quarter, revenue DESC, channel_group
 """
 
+GOLD_INCREMENTAL_REFRESH_SQL = f"""
+WITH {_SILVER}, early_silver AS ({SILVER_ORDERS_SQL.replace("FROM shop_orders", "FROM shop_orders WHERE _ingest_timestamp < TIMESTAMPTZ '2025-12-01 00:00:00+00'")}),
+latest AS (SELECT max(order_year * 100 + order_month) AS ym FROM silver),
+early AS ({GOLD_DAILY_REVENUE_SQL.replace("FROM silver GROUP BY ALL", "FROM early_silver GROUP BY ALL")}),
+fresh AS ({GOLD_DAILY_REVENUE_SQL.replace("FROM silver GROUP BY ALL",
+                                          "FROM silver WHERE order_year * 100 + order_month = (SELECT ym FROM latest) GROUP BY ALL")})
+SELECT * FROM early e WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f WHERE f.order_date IS NOT DISTINCT FROM e.order_date
+    AND f.channel_group IS NOT DISTINCT FROM e.channel_group AND f.category IS NOT DISTINCT FROM e.category
+    AND f.revenue_band IS NOT DISTINCT FROM e.revenue_band)
+UNION ALL SELECT * FROM fresh
+"""
+
+GOLD_CLUSTER_COMPACT_SQL = GOLD_DAILY_REVENUE_SQL
+
 RECONCILE_LAYERS_SQL = f"""
 WITH {_SILVER}, g AS ({GOLD_DAILY_REVENUE_SQL}),
 s AS (SELECT count(*) AS n, sum(CAST(round(total_amount * 100) AS BIGINT)) AS cents FROM silver),

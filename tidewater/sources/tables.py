@@ -1,12 +1,14 @@
 """A small store of Parquet tables with numbered versions and a write log.
 
-Each write of a table lands in its own folder ``<root>/<table>/_v=<n>``; the
-write log ``<root>/_log`` records the version, operation, row count, input
-tables and time.  An overwrite starts a new base version, an append adds a
-folder on top of the previous ones, so an earlier version stays readable
-(``read(name, version)``) and a reader never sees a half-written version:
-a version exists only once its log row is written.  This assumes one writer
-per table at a time.
+Each write lands in a folder ``<root>/<table>/_v=<n>``; the write log
+``<root>/_log`` records, per version, the operation, the rows written, the
+input tables and the folders that make up the version.  An overwrite starts a
+new folder list, an append adds its folder to the previous list, so earlier
+versions stay readable (``read(name, version)``) and a reader never sees a
+half-written version: a version exists only once its log row is written.
+Partition replacement (``replace_partitions``) rewrites only the touched
+partitions of the current folder in place, so it keeps no copy of the rows it
+replaces.  The store assumes one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = ("table_name string, version int, operation string, base_version int, rows long, "
+LOG_SCHEMA = ("table_name string, version int, operation string, folders array<int>, rows long, "
               "inputs array<string>, written_at timestamp")
 
 
@@ -26,19 +28,23 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         # An empty append creates the log folder, so reading it never fails.
-        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/_log")
+        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self._log_path)
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.root}/_log"
 
     # ------------------------------------------------------------------ log
     def history(self, name: str | None = None) -> DataFrame:
-        """All recorded writes, or those of one table, newest first."""
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+        """All recorded writes, or those of one table."""
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
         if name is not None:
             log = log.filter(F.col("table_name") == name)
         return log
 
-    def _versions(self, name: str) -> list[tuple[int, str, int]]:
-        rows = self.history(name).select("version", "operation", "base_version").collect()
-        return sorted((r["version"], r["operation"], r["base_version"]) for r in rows)
+    def _versions(self, name: str) -> list[tuple[int, list[int]]]:
+        rows = self.history(name).select("version", "folders").collect()
+        return sorted((r["version"], list(r["folders"])) for r in rows)
 
     def current_version(self, name: str) -> int:
         versions = self._versions(name)
@@ -47,47 +53,99 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) > 0
 
-    def _record(self, name: str, version: int, operation: str, base: int, rows: int,
-                inputs: Sequence[str]) -> None:
+    def record(self, entries: Sequence[tuple]) -> None:
+        """Append log rows ``(table, version, operation, folders, rows, inputs)``."""
         now = dt.datetime.now(dt.timezone.utc)
-        entry = self.spark.createDataFrame(
-            [(name, version, operation, base, int(rows), list(inputs), now)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        rows = [(t, v, op, list(f), int(n), list(i), now) for t, v, op, f, n, i in entries]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
 
     # ---------------------------------------------------------------- write
-    def _write(self, name: str, df: DataFrame, operation: str, base: int | None,
-               inputs: Sequence[str], partition_by: Sequence[str] = ()) -> int:
-        version = self.current_version(name) + 1
-        obs = Observation(f"{name}_v{version}")
+    def _folder(self, name: str, folder: int) -> str:
+        return f"{self.root}/{name}/_v={folder}"
+
+    def has_version(self, name: str, version: int) -> bool:
+        return any(v == version for v, _ in self._versions(name))
+
+    def _write(self, name: str, df: DataFrame, operation: str, keep_previous: bool,
+               inputs: Sequence[str], partition_by: Sequence[str] = (), version: int | None = None) -> int:
+        versions = [v for v in self._versions(name) if version is None or v[0] < version]
+        if version is None:
+            version = (versions[-1][0] if versions else 0) + 1
+        folders = (versions[-1][1] if versions and keep_previous else []) + [version]
+        obs = Observation(f"{name}_v{version}_{id(df)}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/_v={version}")
-        rows = obs.get.get("rows", 0)
-        self._record(name, version, operation, version if base is None else base, rows, inputs)
+        writer.parquet(self._folder(name, version))
+        self.record([(name, version, operation, folders, obs.get.get("rows", 0), inputs)])
         return version
 
     def overwrite(self, name: str, df: DataFrame, operation: str = "CREATE OR REPLACE",
-                  inputs: Sequence[str] = ()) -> int:
-        """Replace the table's rows and schema with ``df``; returns the new version."""
-        return self._write(name, df, operation, None, inputs)
-
-    def append(self, name: str, df: DataFrame, operation: str = "APPEND",
-               inputs: Sequence[str] = ()) -> int:
-        """Add ``df``'s rows on top of the current version; the schema may widen."""
+                  inputs: Sequence[str] = (), partition_by: Sequence[str] = (), version: int | None = None) -> int:
+        """Replace the table's rows and schema with ``df``; returns the new version.
+
+        With an explicit ``version`` (for example a stream's batch id plus one)
+        the write is idempotent: a version already in the log is not written again.
+        """
+        if version is not None and self.has_version(name, version):
+            return version
+        return self._write(name, df, operation, False, inputs, partition_by, version)
+
+    def append(self, name: str, df: DataFrame, operation: str = "APPEND", inputs: Sequence[str] = (),
+               version: int | None = None) -> int:
+        """Add ``df``'s rows on top of the current version; the schema may widen.
+
+        An explicit ``version`` makes a retried append a no-op, as in ``overwrite``.
+        """
+        if version is not None and self.has_version(name, version):
+            return version
+        return self._write(name, df, operation, True, inputs, version=version)
+
+    def append_runs(self, name: str, df: DataFrame, run_col: str, operation: str = "APPEND",
+                    inputs: Sequence[str] = ()) -> list[int]:
+        """Append several load runs in one job, one version per run in ascending ``run_col`` order.
+
+        ``run_col`` holds consecutive run numbers starting at 1 on an empty
+        table; each run's rows land in the folder of its version.
+        """
+        if self.exists(name):
+            raise ValueError(f"append_runs starts a new table; {name} already exists")
+        counts = sorted((r[0], r[1]) for r in df.groupBy(run_col).count().collect())
+        df.withColumn("_v", F.col(run_col)).drop(run_col).write.mode("overwrite").partitionBy("_v") \
+            .parquet(f"{self.root}/{name}")
+        entries, folders = [], []
+        for run, rows in counts:
+            folders = folders + [int(run)]
+            entries.append((name, int(run), operation, folders, rows, inputs))
+        self.record(entries)
+        return [e[1] for e in entries]
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
+                           operation: str = "MERGE", inputs: Sequence[str] = ()) -> int:
+        """Rewrite only the partitions present in ``df`` inside the current version, in place."""
         versions = self._versions(name)
-        base = next((b for v, op, b in reversed(versions)), None) if versions else None
-        return self._write(name, df, operation, base if base is not None else None, inputs)
+        if not versions:
+            return self.overwrite(name, df, operation, inputs, partition_by)
+        version, folders = versions[-1]
+        obs = Observation(f"{name}_merge_{version}_{id(df)}")
+        mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+             .partitionBy(*partition_by).parquet(self._folder(name, folders[-1])))
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        self.record([(name, version + 1, operation, folders, obs.get.get("rows", 0), inputs)])
+        return version + 1
 
     # ----------------------------------------------------------------- read
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest)."""
         versions = self._versions(name)
-        if not versions:
-            raise FileNotFoundError(f"table {name} has no versions under {self.root}")
         chosen = [v for v in versions if version is None or v[0] <= version]
         if not chosen:
-            raise ValueError(f"table {name} has no version {version}")
-        top, _, base = chosen[-1]
-        paths = [f"{self.root}/{name}/_v={v}" for v, _, _ in chosen if base <= v <= top]
-        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
+            raise ValueError(f"table {name} has no version {version} under {self.root}")
+        folders = chosen[-1][1]
+        paths = [self._folder(name, f) for f in folders]
+        return (self.spark.read.option("mergeSchema", "true").option("basePath", f"{self.root}/{name}")
+                .parquet(*paths).drop("_v"))
