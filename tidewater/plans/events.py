@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tidewater.functions import money
 from tidewater.functions.parse import iso_timestamp
@@ -34,10 +35,15 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten(events: DataFrame) -> DataFrame:
-    """Lift user and product fields, type price, stock flag and event time, drop the structs."""
+    """Lift user and product fields, type price, stock flag and event time, drop the structs.
+
+    Raw ISO text times are parsed; a bronze table whose time is already typed keeps it.
+    """
     user, product = F.col("user"), F.col("product")
+    typed_time = isinstance(events.schema["event_time"].dataType, TimestampType)
+    event_time = F.col("event_time") if typed_time else iso_timestamp("event_time")
     return events.select(
-        "event_id", "event_type", iso_timestamp("event_time").alias("event_time"), "platform", "search_query",
+        "event_id", "event_type", event_time.alias("event_time"), "platform", "search_query",
         "referrer", "_source_file", "_ingest_timestamp",
         *[user[f].alias(f) for f in USER_FIELDS],
         *[product[f].alias(f) for f in PRODUCT_FIELDS],

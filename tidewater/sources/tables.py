@@ -29,6 +29,8 @@ class TableStore:
         self.root = root.rstrip("/")
         # An empty append creates the log folder, so reading it never fails.
         spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self._log_path)
+        # The single writer keeps the log's version lists in memory after one read.
+        self._cache: dict[str, list[tuple[int, list[int]]]] | None = None
 
     @property
     def _log_path(self) -> str:
@@ -43,8 +45,12 @@ class TableStore:
         return log
 
     def _versions(self, name: str) -> list[tuple[int, list[int]]]:
-        rows = self.history(name).select("version", "folders").collect()
-        return sorted((r["version"], list(r["folders"])) for r in rows)
+        if self._cache is None:
+            cache: dict[str, list[tuple[int, list[int]]]] = {}
+            for r in self.history().select("table_name", "version", "folders").collect():
+                cache.setdefault(r["table_name"], []).append((r["version"], list(r["folders"])))
+            self._cache = {k: sorted(v) for k, v in cache.items()}
+        return list(self._cache.get(name, []))
 
     def current_version(self, name: str) -> int:
         versions = self._versions(name)
@@ -53,11 +59,19 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) > 0
 
+    def rows_written(self, name: str, version: int) -> int:
+        """Rows written by one version, as recorded in the log."""
+        row = self.history(name).filter(F.col("version") == version).agg(F.max("rows")).first()
+        return int(row[0] or 0)
+
     def record(self, entries: Sequence[tuple]) -> None:
         """Append log rows ``(table, version, operation, folders, rows, inputs)``."""
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(t, v, op, list(f), int(n), list(i), now) for t, v, op, f, n, i in entries]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        if self._cache is not None:
+            for t, v, _, f, _, _ in entries:
+                self._cache[t] = sorted(self._cache.get(t, []) + [(v, list(f))])
 
     # ---------------------------------------------------------------- write
     def _folder(self, name: str, folder: int) -> str:
@@ -77,7 +91,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._folder(name, version))
-        self.record([(name, version, operation, folders, obs.get.get("rows", 0), inputs)])
+        rows = obs.get.get("rows", 0)
+        self._last_rows = rows
+        self.record([(name, version, operation, folders, rows, inputs)])
         return version
 
     def overwrite(self, name: str, df: DataFrame, operation: str = "CREATE OR REPLACE",
@@ -91,6 +107,14 @@ class TableStore:
             return version
         return self._write(name, df, operation, False, inputs, partition_by, version)
 
+    def write_counted(self, name: str, df: DataFrame, operation: str, inputs: Sequence[str] = (),
+                      version: int | None = None) -> int:
+        """Overwrite like ``overwrite`` and return the rows now in the table."""
+        if version is not None and self.has_version(name, version):
+            return self.rows_written(name, version)
+        self._write(name, df, operation, False, inputs, (), version)
+        return int(self._last_rows)
+
     def append(self, name: str, df: DataFrame, operation: str = "APPEND", inputs: Sequence[str] = (),
                version: int | None = None) -> int:
         """Add ``df``'s rows on top of the current version; the schema may widen.
