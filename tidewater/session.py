@@ -67,6 +67,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+
+    A table stored in fewer splits than the session has cores (one small
+    file, one row group) is spread over all cores, so the work after the scan
+    runs in parallel; a large table already has more splits and is left as is.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
