@@ -9,6 +9,7 @@ from pyspark.sql.types import TimestampType
 from tidewater.functions import money
 from tidewater.functions.parse import iso_timestamp
 from tidewater.operators.dedup import latest_per_key
+from tidewater.operators.sketches import distinct_estimate
 from tidewater.operators.quality import Expectation, dq_metrics, keep_expected
 from tidewater.session import read_table, run_dir
 from tidewater.sources.tables import TableStore
@@ -131,11 +132,11 @@ def events_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_event_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate daily distinct users per device type (HyperLogLog++, about 1% error)."""
+    """Approximate daily distinct users per device type (HyperLogLog++, exact for small groups)."""
     silver = build_silver_events(raw_events(spark, data_dir))
-    return (silver.groupBy(F.to_date("event_time").alias("event_date"), "device_type")
-            .agg(F.count("*").alias("events"),
-                 F.approx_count_distinct("user_id", rsd=0.01).cast("double").alias("approx_users")))
+    est = distinct_estimate(silver, [F.to_date("event_time"), F.col("device_type")], "user_id", "approx_users",
+                            "events")
+    return est.select(F.col("_k0").alias("event_date"), F.col("_k1").alias("device_type"), "events", "approx_users")
 
 
 # ------------------------------------------------------------- reference SQL

@@ -12,6 +12,7 @@ from tidewater.functions import money
 from tidewater.operators.rfm import customer_segments
 from tidewater.plans.catalog import build_silver_products, catalog
 from tidewater.operators.layout import cluster_by
+from tidewater.operators.sketches import distinct_estimate
 from tidewater.plans.orders import SILVER_ORDERS_SQL, bronze_orders as orders_bronze, build_silver_orders, silver_orders
 from tidewater.session import run_dir
 from tidewater.sources.tables import TableStore
@@ -257,11 +258,10 @@ def gold_cluster_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct customers per order day (HyperLogLog++, about 1% error)."""
+    """Approximate distinct customers per order day (HyperLogLog++, exact for small days)."""
     silver = silver_orders(spark, data_dir)
-    return (silver.groupBy(F.to_date("order_date").alias("order_date"))
-            .agg(F.count("*").alias("orders"),
-                 F.approx_count_distinct("customer_id", rsd=0.01).cast("double").alias("approx_customers")))
+    est = distinct_estimate(silver, [F.to_date("order_date")], "customer_id", "approx_customers", "orders")
+    return est.select(F.col("_k0").alias("order_date"), "orders", "approx_customers")
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
