@@ -56,6 +56,7 @@ def build_silver_events(events: DataFrame) -> DataFrame:
     """Flattened events with id, user and time present, one row per event id (newest load wins)."""
     flat = flatten(events).filter(
         F.col("event_id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    # Rows still tied after load time and file should be copies; if not, the greatest row wins.
     latest = latest_per_key(flat, ["event_id"], ["_ingest_timestamp", "_source_file"])
     return latest.select(*SILVER_COLUMNS)
 
@@ -164,7 +165,11 @@ WITH f AS (
   FROM click_events
 )
 SELECT * FROM f WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_time IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _ingest_timestamp DESC, _source_file DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _ingest_timestamp DESC, _source_file DESC,
+  event_type DESC NULLS LAST, event_time DESC NULLS LAST, platform DESC NULLS LAST, search_query DESC NULLS LAST,
+  referrer DESC NULLS LAST, user_id DESC NULLS LAST, session_id DESC NULLS LAST, device_type DESC NULLS LAST,
+  browser DESC NULLS LAST, country DESC NULLS LAST, city DESC NULLS LAST, product_id DESC NULLS LAST,
+  product_name DESC NULLS LAST, category DESC NULLS LAST, unit_price DESC NULLS LAST, in_stock DESC NULLS LAST) = 1
 """
 
 EVENT_DEVICE_ACTIVITY_SQL = f"""
