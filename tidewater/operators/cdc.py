@@ -89,10 +89,19 @@ def first_change(changes: DataFrame, key: str = "order_id") -> DataFrame:
     return changes.groupBy(key).agg(F.min("event_ts").alias("first_change_ts"))
 
 
-def versions(changes: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+def versions(changes: DataFrame, keys: Sequence[str] = ("order_id",), bounded: bool = False) -> DataFrame:
     """Type-2 version rows: each INSERT or UPDATE is valid from its commit time to the key's
-    next change (deletes included); the last one stays open."""
-    chained = next_in_key(changes, keys, ascending_preference(), {"effective_end": "event_ts"})
+    next change (deletes included); the last one stays open.
+
+    ``bounded`` input (one micro-batch) may chain with a per-key ``lead``
+    window, as no key can hold more rows than the batch; unbounded input is
+    chained through a global ordering so a hot key is spread over many tasks.
+    """
+    if bounded:
+        w = Window.partitionBy(*keys).orderBy(*ascending_preference())
+        chained = changes.withColumn("effective_end", F.lead("event_ts").over(w))
+    else:
+        chained = next_in_key(changes, keys, ascending_preference(), {"effective_end": "event_ts"})
     return (chained.filter(F.col("op") != "DELETE")
             .withColumns({"effective_start": F.col("event_ts"),
                           "is_current": F.col("effective_end").isNull(),
@@ -141,8 +150,9 @@ def scd1_from_batches(changes: DataFrame, state: DataFrame | None = None, key: s
         F.col("_last._last_updated").alias("_last_updated"))
 
 
-def _batch_versions(changes: DataFrame, key: str, batch: str) -> tuple[DataFrame, DataFrame]:
-    local = versions(changes, [key, batch])
+def _batch_versions(changes: DataFrame, key: str, batch: str,
+                    bounded: bool = False) -> tuple[DataFrame, DataFrame]:
+    local = versions(changes, [key, batch], bounded=bounded)
     touched = changes.groupBy(key, batch).agg(F.min("event_ts").alias("_close_at"))
     return local, touched
 
@@ -167,7 +177,7 @@ def scd2_from_batches(changes: DataFrame, key: str = "order_id", batch: str = "_
 def scd2_apply_batch(state: DataFrame | None, batch_changes: DataFrame, key: str = "order_id") -> DataFrame:
     """One batch onto a stored type-2 table: close current rows of touched keys, append versions."""
     staged = batch_changes.withColumn("_one_batch", F.lit(0))
-    local, touched = _batch_versions(staged, key, "_one_batch")
+    local, touched = _batch_versions(staged, key, "_one_batch", bounded=True)
     new_rows = local.select(*SCD2_COLUMNS)
     if state is None:
         return new_rows

@@ -74,8 +74,63 @@ def bronze_snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("rows_now").cast("long")).orderBy("version"))
 
 
+def content_end_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest business time each landing file carries: order date, event time or commit time."""
+    from tidewater.functions.parse import iso_timestamp, local_timestamp
+    orders_end = (read_table(spark, data_dir, "shop_orders").groupBy("_source_file")
+                  .agg(F.max(local_timestamp("order_date")).alias("content_end")))
+    events_end = (read_table(spark, data_dir, "click_events").groupBy("_source_file")
+                  .agg(F.max(iso_timestamp("event_time")).alias("content_end")))
+    changes_end = (read_table(spark, data_dir, "order_changes").groupBy("_source_file")
+                   .agg(F.max(F.timestamp_millis("ts_ms")).alias("content_end")))
+    return orders_end.unionByName(events_end).unionByName(changes_end)
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that arrived after a file of the same folder carrying newer content, with the lag.
+
+    Files are taken in arrival order (modification time, then path) per
+    landing folder; a file is late when its newest business time is older than
+    the newest business time of any file that arrived before it.  The lag says
+    how far back a load must look to take late files in.
+    """
+    files = read_table(spark, data_dir, "shop_files").select("file_path", "landing_dir", "modified_at")
+    ends = content_end_per_file(spark, data_dir).withColumnRenamed("_source_file", "file_path")
+    # One row per file: the per-folder window runs over the listing, not over data rows.
+    w = (Window.partitionBy("landing_dir").orderBy("modified_at", "file_path")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = files.join(ends, "file_path").withColumn("newest_before", F.max("content_end").over(w))
+    late = ranked.filter(F.col("content_end") < F.col("newest_before"))
+    lag = (F.unix_micros("newest_before") - F.unix_micros("content_end")) / F.lit(3_600_000_000.0)
+    return late.select("landing_dir", "file_path", "modified_at", "content_end", "newest_before",
+                       F.round(lag, 3).alias("lag_hours"))
+
+
 # ------------------------------------------------------------- reference SQL
 
+LATE_FILE_REPORT_SQL = r"""
+WITH ends AS (
+  SELECT _source_file AS file_path, max(CASE WHEN regexp_full_match(order_date,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(replace(order_date, 'T', ' '), '%Y-%m-%d %H:%M:%S') END) AS content_end
+  FROM shop_orders GROUP BY 1
+  UNION ALL
+  SELECT _source_file, max(CASE WHEN regexp_full_match(event_time,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+    THEN try_cast(event_time AS TIMESTAMPTZ)::TIMESTAMP END) FROM click_events GROUP BY 1
+  UNION ALL
+  SELECT _source_file, max(make_timestamp(ts_ms * 1000)) FROM order_changes GROUP BY 1
+), r AS (
+  SELECT f.landing_dir, f.file_path, f.modified_at, e.content_end,
+    max(e.content_end) OVER (PARTITION BY f.landing_dir ORDER BY f.modified_at, f.file_path
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM shop_files f JOIN ends e ON f.file_path = e.file_path
+)
+SELECT landing_dir, file_path, modified_at, content_end, newest_before,
+  round((epoch_us(newest_before) - epoch_us(content_end)) / 3600000000.0, 3) AS lag_hours
+FROM r WHERE content_end < newest_before
+"""
+
 BRONZE_SNAPSHOT_VERSIONS_SQL = """
 WITH r AS (SELECT _ingest_timestamp AS load_ts, count(*) AS rows_added FROM shop_orders GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY load_ts) AS INTEGER) AS version, load_ts, rows_added,

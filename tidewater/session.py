@@ -74,9 +74,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     file, one row group) is spread over all cores, so the work after the scan
     runs in parallel; a large table already has more splits and is left as is.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        key = (path, cores)
+        if key not in _SPLITS:
+            _SPLITS[key] = df.rdd.getNumPartitions()
+        if _SPLITS[key] < cores:
             df = df.repartition(cores)
     return df
+
+
+# Split counts of tables already read, by path and core count; planning a scan to count them is not free.
+_SPLITS: dict[tuple[str, int], int] = {}

@@ -87,6 +87,9 @@ class TableStore:
             version = (versions[-1][0] if versions else 0) + 1
         folders = (versions[-1][1] if versions and keep_previous else []) + [version]
         obs = Observation(f"{name}_v{version}_{id(df)}")
+        if partition_by:
+            # One writer per partition value keeps the file count to the partition count.
+            df = df.repartition(*partition_by)
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -155,7 +158,7 @@ class TableStore:
         mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+            (df.repartition(*partition_by).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
              .partitionBy(*partition_by).parquet(self._folder(name, folders[-1])))
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
