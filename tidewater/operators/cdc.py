@@ -22,6 +22,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DoubleType, StringType, StructField, StructType,
+                               TimestampType)
 
 from tidewater.functions.parse import iso_timestamp
 from tidewater.operators.dedup import latest_per_key
@@ -33,6 +35,17 @@ FLAT_COLUMNS = ["order_id", "op", "ts_ms", "event_ts"] + PAYLOAD + ["_source_fil
 # Tie-break after the commit time: load time, file, then the change itself.
 TIE_BREAK = ["_ingest_timestamp", "_source_file", "op"] + PAYLOAD
 SCD1_COLUMNS = ["order_id"] + PAYLOAD + ["_is_deleted", "_event_ts"]
+# Declared types of the stored change tables; order_id (and effective_start) are NOT NULL.
+SCD1_SCHEMA = StructType([StructField("order_id", StringType(), False), StructField("customer_id", StringType()),
+                          StructField("status", StringType()), StructField("total_amount", DoubleType()),
+                          StructField("updated_at", TimestampType()), StructField("_is_deleted", BooleanType()),
+                          StructField("_event_ts", TimestampType()), StructField("_last_updated", TimestampType())])
+SCD2_SCHEMA = StructType([StructField("order_id", StringType(), False), StructField("customer_id", StringType()),
+                          StructField("status", StringType()), StructField("total_amount", DoubleType()),
+                          StructField("updated_at", TimestampType()),
+                          StructField("effective_start", TimestampType(), False),
+                          StructField("effective_end", TimestampType()), StructField("is_current", BooleanType()),
+                          StructField("_cdc_operation", StringType())])
 SCD2_COLUMNS = ["order_id"] + PAYLOAD + ["effective_start", "effective_end", "is_current", "_cdc_operation"]
 
 
@@ -240,3 +253,32 @@ def auto_scd2_apply(log: DataFrame | None, history: DataFrame | None, batch_chan
     rebuilt = auto_scd2_from_log(new_log.join(touched, key, "left_semi"), key)
     kept = history.join(touched, key, "left_anti")
     return new_log, kept.unionByName(rebuilt)
+
+
+def scd1_merge_batch(target: DataFrame | None, batch_changes: DataFrame, key: str = "order_id") -> DataFrame:
+    """One batch onto a stored type-1 table as a guarded MERGE of each key's newest change.
+
+    Matched rows change only when the change is strictly newer than ``_event_ts``:
+    a DELETE sets the flag and time, anything else replaces the values.  Keys
+    not in the table are inserted unless the change is a DELETE.
+    """
+    from tidewater.operators.merge import merge_when
+
+    latest = latest_change(batch_changes, [key]).select(key, "op", "event_ts", *PAYLOAD)
+    now = F.current_timestamp()
+    if target is None:
+        target = latest.sparkSession.createDataFrame(
+            [], f"{key} string, customer_id string, status string, total_amount double, updated_at timestamp, "
+                "_is_deleted boolean, _event_ts timestamp, _last_updated timestamp")
+
+    def s(c: str) -> Column:
+        return F.col(f"`s.{c}`")
+
+    newer = s("event_ts") > F.col("`t._event_ts`")
+    is_delete = s("op") == "DELETE"
+    matched_set = {c: F.when(is_delete, F.col(f"`t.{c}`")).otherwise(s(c)) for c in PAYLOAD}
+    matched_set.update({"_is_deleted": is_delete, "_event_ts": s("event_ts"), "_last_updated": now})
+    insert_values = {key: s(key), **{c: s(c) for c in PAYLOAD}, "_is_deleted": F.lit(False),
+                     "_event_ts": s("event_ts"), "_last_updated": now}
+    return merge_when(target, latest, [key], matched_condition=newer, matched_set=matched_set,
+                      insert_condition=~is_delete, insert_values=insert_values, check_unique=False)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parse import iso_timestamp
 from tidewater.operators import cdc
+from tidewater.operators.merge import conform
 from tidewater.session import read_table, run_dir
 from tidewater.sources.tables import TableStore
 
@@ -72,8 +73,8 @@ def scd2_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-1 orders table after applying every load run in order, with soft deletes."""
     store = TableStore(spark, run_dir(spark, "scd1_merge"))
-    store.overwrite("silver_orders_scd1", build_scd1(spark, data_dir), operation="MERGE",
-                    inputs=["bronze_orders_cdc"])
+    table = conform(build_scd1(spark, data_dir), cdc.SCD1_SCHEMA, not_null=["order_id"])
+    store.overwrite("silver_orders_scd1", table, operation="MERGE", inputs=["bronze_orders_cdc"])
     return store.read("silver_orders_scd1").select(*cdc.SCD1_COLUMNS)
 
 
@@ -85,8 +86,8 @@ def scd1_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history after applying every load run in order."""
     store = TableStore(spark, run_dir(spark, "scd2_merge"))
-    store.overwrite("silver_orders_scd2", build_scd2(spark, data_dir), operation="MERGE",
-                    inputs=["bronze_orders_cdc"])
+    table = conform(build_scd2(spark, data_dir), cdc.SCD2_SCHEMA, not_null=["order_id", "effective_start"])
+    store.overwrite("silver_orders_scd2", table, operation="MERGE", inputs=["bronze_orders_cdc"])
     return store.read("silver_orders_scd2").select(*cdc.SCD2_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from tidewater.functions import money
 from tidewater.operators.rfm import customer_segments
 from tidewater.plans.catalog import build_silver_products, catalog
 from tidewater.operators.layout import cluster_by
+from tidewater.operators.merge import upsert
 from tidewater.operators.sketches import distinct_estimate
 from tidewater.plans.orders import SILVER_ORDERS_SQL, bronze_orders as orders_bronze, build_silver_orders, silver_orders
 from tidewater.session import run_dir
@@ -175,6 +176,26 @@ def customer_segments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_segments(fulfilled(silver_orders(spark, data_dir)), as_of=dt.date(2025, 6, 30))
 
 
+def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product-quarter's rounded revenue over its category-quarter total, 4 dp."""
+    perf = build_product_performance(silver_orders(spark, data_dir), build_silver_products(catalog(spark, data_dir)))
+    return perf.select(*PRODUCT_KEYS, "revenue", "category_share")
+
+
+def quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's recency, frequency and monetary quintile (5 is best)."""
+    segments = customer_segments(fulfilled(silver_orders(spark, data_dir)))
+    return segments.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+
+
+def recency_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each customer's last fulfilled order to the latest one of all customers."""
+    per_customer = fulfilled(silver_orders(spark, data_dir)).groupBy("customer_id").agg(
+        F.max(F.to_date("order_date")).alias("last_order_date"))
+    anchor = per_customer.agg(F.max("last_order_date")).scalar()
+    return per_customer.withColumn("recency_days", F.datediff(anchor, F.col("last_order_date")))
+
+
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per RFM segment, largest first."""
     segments = customer_segments(fulfilled(silver_orders(spark, data_dir)))
@@ -214,16 +235,11 @@ def refresh_latest_month(store: TableStore, silver: DataFrame, table: str = "gol
     latest = silver.agg(F.max(F.struct(*MONTH_PARTITIONS)).alias("m")).scalar()
     month = silver.filter((F.col("order_year") == latest.getField("order_year"))
                           & (F.col("order_month") == latest.getField("order_month")))
-    fresh = build_daily_revenue(month)
+    fresh = build_daily_revenue(month).withColumn("_gold_timestamp", F.current_timestamp())
     keys = ["order_date", "channel_group", "category", "revenue_band"]
     stored = store.read(table)
     touched = stored.join(fresh.select(*MONTH_PARTITIONS).distinct(), MONTH_PARTITIONS, "left_semi")
-    cond = None
-    for k in keys:
-        c = touched[k].eqNullSafe(fresh[k])
-        cond = c if cond is None else cond & c
-    kept = touched.join(fresh, cond, "left_anti").select(*DAILY_COLUMNS)
-    merged = kept.unionByName(fresh.select(*DAILY_COLUMNS)).withColumn("_gold_timestamp", F.current_timestamp())
+    merged = upsert(touched.select(*fresh.columns), fresh, keys)
     # Write the merged months to a checkpoint first: the target partitions are also being read.
     merged = merged.checkpoint(eager=True)
     return store.replace_partitions(table, merged, MONTH_PARTITIONS, operation="MERGE",
@@ -397,6 +413,19 @@ FROM s
 GOLD_CUSTOMER_SEGMENTS_SQL = _segments_sql("(SELECT max(last_order_date) FROM c)")
 CUSTOMER_SEGMENTS_AS_OF_SQL = _segments_sql("DATE '2025-06-30'")
 
+CATEGORY_SHARE_SQL = f"""
+SELECT product_id, product_name, category, order_year, order_quarter, revenue, category_share
+FROM ({GOLD_PRODUCT_PERFORMANCE_SQL})
+"""
+
+QUANTILE_SCORES_SQL = f"""
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score FROM ({GOLD_CUSTOMER_SEGMENTS_SQL})
+"""
+
+RECENCY_AS_OF_SQL = f"""
+SELECT customer_id, last_order_date, recency_days FROM ({GOLD_CUSTOMER_SEGMENTS_SQL})
+"""
+
 SEGMENT_DISTRIBUTION_SQL = f"""
 SELECT customer_segment, count(*) AS customers FROM ({GOLD_CUSTOMER_SEGMENTS_SQL})
 GROUP BY customer_segment ORDER BY customers DESC, customer_segment

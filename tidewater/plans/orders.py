@@ -110,6 +110,11 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_silver_orders(bronze_orders(spark, data_dir))
 
 
+def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze line with quantity, discount, prices and order date converted; none is lost."""
+    return cast_orders(bronze_orders(spark, data_dir)).select(*ORDER_COLUMNS, *PROVENANCE)
+
+
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order lines that pass the silver contract, before deduplication."""
     typed = cast_orders(bronze_orders(spark, data_dir)).filter(valid_order())
@@ -181,6 +186,25 @@ def preview_limit(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
         "order_id", "customer_id", "status", "total_amount", "order_date").limit(n)
 
 
+def table_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver orders as a table, then read that table as a stream of its files into a copy."""
+    from tidewater.session import run_dir
+    from tidewater.sources.tables import TableStore
+    from tidewater.streaming.declarative import stream_table
+
+    root = run_dir(spark, "table_stream_read")
+    store = TableStore(spark, f"{root}/tables")
+    store.overwrite("silver_sales_orders", build_silver_orders(bronze_orders(spark, data_dir)))
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        store.append("silver_sales_orders_copy", batch, operation="STREAMING UPDATE", version=batch_id + 1)
+
+    query = (stream_table(spark, store, "silver_sales_orders").writeStream.foreachBatch(copy)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return store.read("silver_sales_orders_copy").select(*SILVER_COLUMNS)
+
+
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded order rows per landing file, in path order."""
     return (bronze_orders(spark, data_dir).groupBy("_source_file").agg(F.count("*").alias("rows"))
@@ -226,6 +250,19 @@ SELECT order_id, customer_id, product_id, product_name, category, q_int AS quant
 FROM ranked WHERE rn = 1
 """
 
+SAFE_CAST_SQL = r"""
+SELECT order_id, customer_id, product_id, product_name, category,
+  try_cast(regexp_extract(quantity, '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS quantity,
+  CASE WHEN regexp_full_match(unit_price, '[+-]?[0-9]+(\.[0-9]+)?') THEN unit_price::DOUBLE END AS unit_price,
+  CASE WHEN regexp_full_match(total_amount, '[+-]?[0-9]+(\.[0-9]+)?') THEN total_amount::DOUBLE END AS total_amount,
+  CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN try_strptime(replace(order_date, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS order_date,
+  status, payment_type, channel, customer_email, customer_city, customer_state,
+  try_cast(regexp_extract(discount_pct, '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS discount_pct,
+  _source_file, _file_mod_time, _ingest_timestamp
+FROM shop_orders
+"""
+
 VALID_ORDERS_SQL = r"""
 WITH typed AS (
   SELECT *,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import parse
-from tidewater.operators.quality import Expectation, dq_metrics, expectation_report, stack_counts
+from tidewater.operators.quality import Expectation, dq_metrics, expectation_report, keep_expected, stack_counts
 from tidewater.plans import changes, events, orders
 from tidewater.plans.catalog import build_silver_products, catalog
 from tidewater.session import run_dir
@@ -42,6 +42,21 @@ def streaming_silver_orders_rows(bronze: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
+def bronze_dq_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten bronze order checks, counted in one pass, without writing them anywhere."""
+    return bronze_order_checks(orders.bronze_orders(spark, data_dir))
+
+
+EXPECTED_ORDER_COLUMNS = orders.ORDER_COLUMNS + ["_source_file", "revenue_band", "is_fulfilled", "channel_group",
+                                                 "order_year", "order_month", "order_quarter"]
+
+
+def expect_or_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, enriched order lines that pass the five drop rules; warn rules keep their rows."""
+    rows = streaming_silver_orders_rows(orders.bronze_orders(spark, data_dir))
+    return keep_expected(rows, ORDER_RULES).select(*EXPECTED_ORDER_COLUMNS)
+
+
 def orders_dq_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile raw bronze orders in one pass and append the results to the quality log."""
     store = TableStore(spark, run_dir(spark, "orders_dq_log"))
@@ -163,6 +178,25 @@ FROM e, LATERAL (VALUES ('valid_event_id', 'drop', valid_event_id), ('valid_user
 EXPECTATION_METRICS_SQL = _expectations_sql()
 
 
+def _expect_or_drop_sql() -> str:
+    from tidewater.plans.orders import SILVER_ORDERS_SQL
+    return SILVER_ORDERS_SQL.split("), ranked AS (")[0] + """)
+SELECT order_id, customer_id, product_id, product_name, category, q_int AS quantity,
+  up_d AS unit_price, ta_d AS total_amount, od_ts AS order_date, status, payment_type, channel,
+  customer_email, customer_city, customer_state, d_int AS discount_pct, _source_file,
+  CASE WHEN ta_d >= 500 THEN 'HIGH' WHEN ta_d >= 100 THEN 'MEDIUM' ELSE 'LOW' END AS revenue_band,
+  CASE WHEN status IS NULL THEN NULL ELSE status IN ('completed', 'shipped') END AS is_fulfilled,
+  CASE WHEN channel IN ('web', 'mobile_app') THEN 'DIGITAL' WHEN channel = 'marketplace' THEN 'MARKETPLACE'
+       ELSE 'RETAIL' END AS channel_group,
+  CAST(year(od_ts) AS INTEGER) AS order_year, CAST(month(od_ts) AS INTEGER) AS order_month,
+  CAST(quarter(od_ts) AS INTEGER) AS order_quarter
+FROM valid
+"""
+
+
+EXPECT_OR_DROP_SQL = _expect_or_drop_sql()
+
+
 def _layer_counts_sql() -> str:
     from tidewater.plans.catalog import SILVER_PRODUCTS_SQL
     from tidewater.plans.events import SILVER_EVENTS_SQL
