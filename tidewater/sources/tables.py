@@ -2,10 +2,12 @@
 
 Each write lands in a folder ``<root>/<table>/_v=<n>``; the write log
 ``<root>/_log`` records, per version, the operation, the rows written, the
-input tables and the folders that make up the version.  An overwrite starts a
-new folder list, an append adds its folder to the previous list, so earlier
-versions stay readable (``read(name, version)``) and a reader never sees a
-half-written version: a version exists only once its log row is written.
+input tables and the folders ("parts") that make up the version.  An
+overwrite starts a new part list, an append adds its folder to the previous
+list, so earlier versions stay readable (``read(name, version)``) and a reader
+never sees a half-written version: a version exists only once its log row is
+written.  Bucketed tables (``write_buckets``) keep one part per hash bucket and
+a write replaces only the buckets it touches (copy-on-write).
 Partition replacement (``replace_partitions``) rewrites only the touched
 partitions of the current folder in place, so it keeps no copy of the rows it
 replaces.  The store assumes one writer per table at a time.
@@ -14,13 +16,15 @@ replaces.  The store assumes one writer per table at a time.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = ("table_name string, version int, operation string, folders array<int>, rows long, "
+LOG_SCHEMA = ("table_name string, version int, operation string, parts array<string>, rows long, "
               "inputs array<string>, written_at timestamp")
+BUCKET = "_bucket"
 
 
 class TableStore:
@@ -30,7 +34,7 @@ class TableStore:
         # An empty append creates the log folder, so reading it never fails.
         spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self._log_path)
         # The single writer keeps the log's version lists in memory after one read.
-        self._cache: dict[str, list[tuple[int, list[int]]]] | None = None
+        self._cache: dict[str, list[tuple[int, list[str]]]] | None = None
 
     @property
     def _log_path(self) -> str:
@@ -44,11 +48,11 @@ class TableStore:
             log = log.filter(F.col("table_name") == name)
         return log
 
-    def _versions(self, name: str) -> list[tuple[int, list[int]]]:
+    def _versions(self, name: str) -> list[tuple[int, list[str]]]:
         if self._cache is None:
-            cache: dict[str, list[tuple[int, list[int]]]] = {}
-            for r in self.history().select("table_name", "version", "folders").collect():
-                cache.setdefault(r["table_name"], []).append((r["version"], list(r["folders"])))
+            cache: dict[str, list[tuple[int, list[str]]]] = {}
+            for r in self.history().select("table_name", "version", "parts").collect():
+                cache.setdefault(r["table_name"], []).append((r["version"], list(r["parts"])))
             self._cache = {k: sorted(v) for k, v in cache.items()}
         return list(self._cache.get(name, []))
 
@@ -85,7 +89,7 @@ class TableStore:
         versions = [v for v in self._versions(name) if version is None or v[0] < version]
         if version is None:
             version = (versions[-1][0] if versions else 0) + 1
-        folders = (versions[-1][1] if versions and keep_previous else []) + [version]
+        folders = (versions[-1][1] if versions and keep_previous else []) + [f"_v={version}"]
         obs = Observation(f"{name}_v{version}_{id(df)}")
         if partition_by:
             # One writer per partition value keeps the file count to the partition count.
@@ -142,7 +146,7 @@ class TableStore:
             .parquet(f"{self.root}/{name}")
         entries, folders = [], []
         for run, rows in counts:
-            folders = folders + [int(run)]
+            folders = folders + [f"_v={int(run)}"]
             entries.append((name, int(run), operation, folders, rows, inputs))
         self.record(entries)
         return [e[1] for e in entries]
@@ -159,20 +163,65 @@ class TableStore:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             (df.repartition(*partition_by).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-             .partitionBy(*partition_by).parquet(self._folder(name, folders[-1])))
+             .partitionBy(*partition_by).parquet(f"{self.root}/{name}/{folders[-1]}"))
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
         self.record([(name, version + 1, operation, folders, obs.get.get("rows", 0), inputs)])
         return version + 1
 
+    def write_buckets(self, name: str, df: DataFrame, touched: Sequence[int], operation: str = "MERGE",
+                      inputs: Sequence[str] = (), version: int | None = None) -> int:
+        """Replace the given hash buckets of a bucketed table with ``df``'s rows (which carry ``_bucket``).
+
+        Untouched buckets keep their files; the new version lists the new bucket
+        folders plus the untouched ones.  With an explicit ``version`` a retry is
+        a no-op, as in ``overwrite``.
+        """
+        if version is not None and self.has_version(name, version):
+            return version
+        versions = [v for v in self._versions(name) if version is None or v[0] < version]
+        if version is None:
+            version = (versions[-1][0] if versions else 0) + 1
+        folder = self._folder(name, version)
+        obs = Observation(f"{name}_b{version}_{id(df)}")
+        (df.repartition(BUCKET).observe(obs, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(folder))
+        written = sorted({int(m) for m in re.findall(r"/_bucket=(\d+)/", " ".join(
+            self.spark.read.parquet(folder).inputFiles()))}) if self._has_files(folder) else []
+        replaced = set(int(b) for b in touched) | set(written)
+        previous = versions[-1][1] if versions else []
+        parts = [p for p in previous if _bucket_of(p) not in replaced] + [f"_v={version}/{BUCKET}={b}" for b in written]
+        self.record([(name, version, operation, parts, obs.get.get("rows", 0), inputs)])
+        return version
+
+    def _has_files(self, folder: str) -> bool:
+        try:
+            return bool(self.spark.read.parquet(folder).inputFiles())
+        except Exception:
+            return False
+
     # ----------------------------------------------------------------- read
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest)."""
+    def read(self, name: str, version: int | None = None, buckets: Sequence[int] | None = None,
+             keep_bucket: bool = False) -> DataFrame:
+        """The table as of ``version`` (default: the latest); for bucketed tables optionally only some buckets."""
         versions = self._versions(name)
         chosen = [v for v in versions if version is None or v[0] <= version]
         if not chosen:
             raise ValueError(f"table {name} has no version {version} under {self.root}")
-        folders = chosen[-1][1]
-        paths = [self._folder(name, f) for f in folders]
-        return (self.spark.read.option("mergeSchema", "true").option("basePath", f"{self.root}/{name}")
-                .parquet(*paths).drop("_v"))
+        parts = chosen[-1][1]
+        if buckets is not None:
+            wanted = {int(b) for b in buckets}
+            parts = [p for p in parts if _bucket_of(p) in wanted]
+        if not parts:
+            return None
+        paths = [f"{self.root}/{name}/{p}" for p in parts]
+        # Bucket folders of one table share its schema; other versions may have widened it.
+        merge = "false" if all(_bucket_of(p) is not None for p in parts) else "true"
+        df = (self.spark.read.option("mergeSchema", merge).option("basePath", f"{self.root}/{name}")
+              .parquet(*paths).drop("_v"))
+        return df if keep_bucket or BUCKET not in df.columns else df.drop(BUCKET)
+
+
+def _bucket_of(part: str) -> int | None:
+    match = re.search(r"/_bucket=(\d+)$", part)
+    return int(match.group(1)) if match else None
