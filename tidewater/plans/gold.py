@@ -229,18 +229,21 @@ MONTH_PARTITIONS = ["order_year", "order_month"]
 def refresh_latest_month(store: TableStore, silver: DataFrame, table: str = "gold_daily_revenue") -> int:
     """Recompute daily revenue for silver's latest month and upsert it into the stored table.
 
-    Keys match NULL to NULL.  Only the touched month partitions are rewritten;
-    rows of other months stay as stored, stale or not.
+    The latest (year, month) is one small value brought to the driver, so the
+    month filter is a literal: on a month-partitioned silver table only that
+    partition is read.  Keys match NULL to NULL.  Only the touched month
+    partitions of the gold table are rewritten; other months stay as stored.
     """
-    latest = silver.agg(F.max(F.struct(*MONTH_PARTITIONS)).alias("m")).scalar()
-    month = silver.filter((F.col("order_year") == latest.getField("order_year"))
-                          & (F.col("order_month") == latest.getField("order_month")))
+    latest = silver.agg(F.max(F.struct(*MONTH_PARTITIONS)).alias("m")).first()["m"]
+    if latest is None:
+        return store.current_version(table)
+    month = silver.filter((F.col("order_year") == latest["order_year"]) & (F.col("order_month") == latest["order_month"]))
     fresh = build_daily_revenue(month).withColumn("_gold_timestamp", F.current_timestamp())
     keys = ["order_date", "channel_group", "category", "revenue_band"]
-    stored = store.read(table)
-    touched = stored.join(fresh.select(*MONTH_PARTITIONS).distinct(), MONTH_PARTITIONS, "left_semi")
-    merged = upsert(touched.select(*fresh.columns), fresh, keys)
-    # Write the merged months to a checkpoint first: the target partitions are also being read.
+    stored = store.read(table).filter((F.col("order_year") == latest["order_year"])
+                                      & (F.col("order_month") == latest["order_month"]))
+    merged = upsert(stored.select(*fresh.columns), fresh, keys)
+    # Write the merged month to a checkpoint first: its target partition is also being read.
     merged = merged.checkpoint(eager=True)
     return store.replace_partitions(table, merged, MONTH_PARTITIONS, operation="MERGE",
                                     inputs=["silver_sales_orders"])
@@ -253,7 +256,10 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     early = build_daily_revenue(build_silver_orders(bronze.filter(F.col("_ingest_timestamp") < F.lit(INITIAL_LOAD_CUTOFF))))
     store.overwrite("gold_daily_revenue", early.withColumn("_gold_timestamp", F.current_timestamp()),
                     inputs=["silver_sales_orders"], partition_by=MONTH_PARTITIONS)
-    refresh_latest_month(store, build_silver_orders(bronze))
+    # Silver after every load, stored by month as the refresh reads it.
+    store.overwrite("silver_sales_orders", build_silver_orders(bronze), inputs=["bronze_sales_orders"],
+                    partition_by=MONTH_PARTITIONS)
+    refresh_latest_month(store, store.read("silver_sales_orders"))
     return store.read("gold_daily_revenue").select(*DAILY_COLUMNS)
 
 
