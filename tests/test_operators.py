@@ -128,3 +128,14 @@ def test_cluster_by_keeps_rows(spark):
                                     F.when(F.col("id") % 3 == 0, "DIGITAL").otherwise("RETAIL").alias("g"), "id")
     out = cluster_by(df, ["d", "g"], 4)
     assert canon(out.collect()) == canon(df.collect())
+
+
+def test_rank_within_equals_window_rank(spark):
+    from tidewater.operators.tiles import rank_within
+    rnd = random.Random(11)
+    # One group holds most rows; revenue ties are frequent; one group key is NULL.
+    rows = [("big" if rnd.random() < 0.6 else rnd.choice(["a", "b", None]), rnd.randint(0, 40), i) for i in range(800)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    got = rank_within(df, ["g"], "v", out="r")
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    assert canon(got.select("g", "v", "id", "r").collect()) == canon(want.collect())

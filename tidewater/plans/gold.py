@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tidewater.functions import money
 from tidewater.operators.rfm import customer_segments
+from tidewater.operators.tiles import rank_within
 from tidewater.plans.catalog import build_silver_products, catalog
 from tidewater.operators.layout import cluster_by
 from tidewater.operators.merge import upsert
@@ -70,11 +71,16 @@ def _product_quarters(silver: DataFrame) -> DataFrame:
     )
 
 
+CATEGORY_QUARTER = ["category", "order_year", "order_quarter"]
+
+
 def _rank_in_category(df: DataFrame) -> DataFrame:
-    # Ranking runs per category and quarter over product aggregates, whose
-    # size is bounded by the catalog, not by the order volume.
-    w = Window.partitionBy("category", "order_year", "order_quarter").orderBy(F.col("_revenue").desc())
-    return df.withColumn("rank_in_category", F.rank().over(w))
+    """Revenue rank within category and quarter; ties share a rank and the next rank is skipped.
+
+    A category may hold a large share of all products, so the ranking is
+    spread over tasks instead of sorting each category in one.
+    """
+    return rank_within(df, CATEGORY_QUARTER, "_revenue", out="rank_in_category")
 
 
 def build_product_rank(silver: DataFrame) -> DataFrame:
@@ -88,11 +94,14 @@ def build_product_performance(silver: DataFrame, products: DataFrame) -> DataFra
     """Product-quarter orders, units, revenue, stock, rank and share of the category's revenue."""
     stock = products.groupBy("product_id").agg(F.max("warehouse_qty").alias("current_stock"))
     ranked = _rank_in_category(_product_quarters(silver))
-    w = Window.partitionBy("category", "order_year", "order_quarter")
-    total = F.sum("_revenue").over(w)
+    totals = ranked.groupBy(*CATEGORY_QUARTER).agg(F.sum("_revenue").alias("_cat_total"))
+    cond = None
+    for k in CATEGORY_QUARTER:
+        c = ranked[k].eqNullSafe(totals[k])
+        cond = c if cond is None else cond & c
     share = F.call_function("div", F.col("_revenue") * F.lit(20000) + F.col("_cat_total"),
                             F.col("_cat_total") * 2)
-    return (ranked.withColumn("_cat_total", total)
+    return (ranked.join(totals, cond, "left").select(ranked["*"], totals["_cat_total"])
             .withColumn("category_share", F.when(F.col("_cat_total") > 0, share.cast("double") / 10000.0))
             .join(stock, "product_id", "left")
             .select(*PRODUCT_KEYS, "orders", "units", F.col("_revenue").cast("double").alias("revenue"),
