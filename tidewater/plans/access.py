@@ -57,6 +57,7 @@ def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with the most visible orders for each persona."""
     visible = persona_views(silver_orders(spark, data_dir), mask=False)
     counts = visible.groupBy("persona", "customer_state").agg(F.count("*").alias("orders"))
+    # Ranks run over the per-state counts: at most one row per persona and state.
     w = Window.partitionBy("persona").orderBy(F.col("orders").desc(), F.col("customer_state").asc_nulls_last())
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 10)
             .select("persona", "rank", "customer_state", "orders"))

@@ -59,12 +59,13 @@ def bronze_snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the bronze orders table as of each load version, against the current count."""
     bronze = bronze_orders(spark, data_dir)
     runs = bronze.select("_ingest_timestamp").distinct()
+    # Numbering runs over the distinct load times only: one row per load run.
     numbered = runs.withColumn("_run", F.row_number().over(Window.orderBy("_ingest_timestamp")))
-    # One row per load run: the numbering runs over the distinct load times only.
     store = TableStore(spark, run_dir(spark, "bronze_snapshot_versions"))
     store.append_runs("bronze_sales_orders", bronze.join(F.broadcast(numbered), "_ingest_timestamp"), "_run",
                       operation="STREAMING UPDATE", inputs=["landing/orders"])
     log = store.history("bronze_sales_orders").select(F.col("version"), F.col("rows").alias("rows_added"))
+    # Running totals over the write log: one row per version.
     w = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (log.join(numbered.withColumnRenamed("_run", "version"), "version")
             .withColumn("rows_as_of", F.sum("rows_added").over(w))
