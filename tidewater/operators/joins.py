@@ -1,0 +1,19 @@
+"""Broadcast only what is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold; beyond it the planner's shuffle join is used.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``limit`` rows, else leave the join strategy to the planner.
+
+    ``rows`` is the row count when the caller already knows it; otherwise it
+    is counted, which is cheap for the small inputs this is meant for.
+    """
+    n = rows if rows is not None else df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

@@ -39,13 +39,14 @@ def row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reader: whether the state filter lets them see all orders, and how many they see."""
     readers = gov.reader_memberships(read_table(spark, data_dir, "reader_groups"))
     silver = silver_orders(spark, data_dir)
-    counts = silver.agg(F.count("*").alias("_all"),
-                        F.count_if(F.col("customer_state").isin(*gov.EAST_COAST_STATES)).alias("_east"))
+    # Both counts come from one scan of silver, used as a scalar subquery.
+    counts = silver.agg(F.struct(F.count("*").alias("all"),
+                                 F.count_if(F.col("customer_state").isin(*gov.EAST_COAST_STATES)).alias("east"))
+                        ).scalar()
     sees_all = F.coalesce(F.col("is_engineer"), F.lit(False)) | ~F.coalesce(F.col("is_east_analyst"), F.lit(False))
-    # The counts are a single row; a constant key pairs it with every reader.
-    both = readers.withColumn("_k", F.lit(1)).join(F.broadcast(counts.withColumn("_k", F.lit(1))), "_k")
-    return both.select("reader", sees_all.alias("sees_all"),
-                       F.when(sees_all, F.col("_all")).otherwise(F.col("_east")).alias("visible_orders"))
+    return readers.select("reader", sees_all.alias("sees_all"),
+                          F.when(sees_all, counts.getField("all")).otherwise(counts.getField("east"))
+                          .alias("visible_orders"))
 
 
 def governed_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:

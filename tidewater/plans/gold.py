@@ -312,11 +312,12 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_orders(spark, data_dir)
     daily = build_daily_revenue(silver)
     s = silver.agg(F.count("*").alias("silver_orders"), money.exact_sum("total_amount").alias("_s"))
-    g = daily.agg(F.sum("order_count").alias("gold_orders"),
-                  F.sum(F.col("total_revenue").cast(DecimalType(38, 2))).alias("_g"),
-                  F.count("*").alias("gold_groups"))
-    # Both sides are one-row aggregates; joining them on a constant pairs one row with one row.
-    both = s.withColumn("_k", F.lit(1)).join(g.withColumn("_k", F.lit(1)), "_k")
+    g = daily.agg(F.struct(F.sum("order_count").alias("gold_orders"),
+                           F.sum(F.col("total_revenue").cast(DecimalType(38, 2))).alias("_g"),
+                           F.count("*").alias("gold_groups"))).scalar()
+    # The gold side is a one-row aggregate read as a scalar subquery.
+    both = s.select("*", g.getField("gold_orders").alias("gold_orders"), g.getField("_g").alias("_g"),
+                    g.getField("gold_groups").alias("gold_groups"))
     return both.select(
         "silver_orders", F.coalesce("gold_orders", F.lit(0)).cast("long").alias("gold_orders"),
         money.round_half_up(F.col("_s")).alias("silver_revenue"),

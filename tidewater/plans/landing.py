@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import broadcast_if_small
 from tidewater.plans.orders import ORDER_COLUMNS, bronze_orders
 from tidewater.session import read_table, run_dir
 from tidewater.sources import schema
@@ -34,17 +35,15 @@ def header_columns(files: DataFrame) -> DataFrame:
 def infer_order_schema(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Column, position in the first header that has it, inferred type, and nullability."""
     cols = header_columns(files)
-    n_files = files.filter(F.col("landing_dir") == "orders").agg(F.count("*").alias("_files"))
+    n_files = files.filter(F.col("landing_dir") == "orders").agg(F.count("*")).scalar()
     per_col = cols.groupBy("column_name").agg(
         F.min_by(F.col("pos") + 1, F.struct("modified_at", "file_path")).cast("int").alias("ordinal"),
         F.count_distinct("file_path").alias("_in_files"))
     present = [c for c in ORDER_COLUMNS if c in lines.columns]
     types = schema.infer_text_types(lines, present)
     return (per_col.join(types, "column_name", "left")
-            .join(F.broadcast(n_files), how="left")
             .select("column_name", "ordinal", F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
-                    (F.coalesce("has_missing", F.lit(True)) | (F.col("_in_files") < F.col("_files")))
-                    .alias("nullable")))
+                    (F.coalesce("has_missing", F.lit(True)) | (F.col("_in_files") < n_files)).alias("nullable")))
 
 
 def orders_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def bronze_snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Numbering runs over the distinct load times only: one row per load run.
     numbered = runs.withColumn("_run", F.row_number().over(Window.orderBy("_ingest_timestamp")))
     store = TableStore(spark, run_dir(spark, "bronze_snapshot_versions"))
-    store.append_runs("bronze_sales_orders", bronze.join(F.broadcast(numbered), "_ingest_timestamp"), "_run",
+    store.append_runs("bronze_sales_orders", bronze.join(broadcast_if_small(numbered), "_ingest_timestamp"), "_run",
                       operation="STREAMING UPDATE", inputs=["landing/orders"])
     log = store.history("bronze_sales_orders").select(F.col("version"), F.col("rows").alias("rows_added"))
     # Running totals over the write log: one row per version.

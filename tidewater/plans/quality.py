@@ -81,14 +81,11 @@ def table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("_n"),
         F.count_if(F.col("order_id").isNull()).alias("silver_null_order_id"),
         F.count_if(F.coalesce(F.col("total_amount") <= 0, F.lit(True))).alias("silver_nonpositive_amount"))
-    dup_silver = silver.groupBy("order_id").count().filter(F.col("count") > 1).agg(
-        F.count("*").alias("silver_duplicate_order_id"))
-    dup_scd1 = scd1.groupBy("order_id").count().filter(F.col("count") > 1).agg(
-        F.count("*").alias("scd1_duplicate_order_id"))
-    # Three one-row aggregates side by side.
-    one = (s.withColumn("_k", F.lit(1)).join(dup_silver.withColumn("_k", F.lit(1)), "_k")
-           .join(dup_scd1.withColumn("_k", F.lit(1)), "_k")
-           .withColumn("silver_not_empty", F.when(F.col("_n") == 0, 1).otherwise(0)))
+    dup_silver = silver.groupBy("order_id").count().filter(F.col("count") > 1).agg(F.count("*")).scalar()
+    dup_scd1 = scd1.groupBy("order_id").count().filter(F.col("count") > 1).agg(F.count("*")).scalar()
+    # The duplicate counts are one-row aggregates read as scalar subqueries.
+    one = s.select("*", dup_silver.alias("silver_duplicate_order_id"), dup_scd1.alias("scd1_duplicate_order_id"),
+                   F.when(F.col("_n") == 0, 1).otherwise(0).alias("silver_not_empty"))
     names = ["silver_not_empty", "silver_null_order_id", "silver_nonpositive_amount", "silver_duplicate_order_id",
              "scd1_duplicate_order_id"]
     rows = stack_counts(one.select(*[F.col(n).cast("long").alias(n) for n in names]), names, "check", "failures")
