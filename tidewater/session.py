@@ -75,6 +75,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     runs in parallel; a large table already has more splits and is left as is.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    # Text times without a zone are UTC, and conversions read the session zone.
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
