@@ -17,7 +17,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     sorted whole in one task.  Ties on the whole tuple are identical rows.
     """
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    ordering = [(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order_by)]
+    # Plain column names in the ordering are carried once, as ordering fields.
+    named = [c for c in order_by if isinstance(c, str)]
+    ordering = [(F.col(c).alias(c) if isinstance(c, str) else c.alias(f"_o{i}")) for i, c in enumerate(order_by)]
+    payload = [c for c in df.columns if c not in keys and c not in named]
     best = F.max(F.struct(*ordering, F.struct(*[F.col(c) for c in payload]).alias("_row")))
-    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best._row.*").select(*df.columns)
+    out = {c: F.col(f"_best.`{c}`") for c in named}
+    out.update({c: F.col(f"_best._row.`{c}`") for c in payload})
+    return df.groupBy(*keys).agg(best.alias("_best")).select(
+        *[F.col(c) if c in keys else out[c].alias(c) for c in df.columns])

@@ -84,21 +84,29 @@ def business_columns(df: DataFrame) -> DataFrame:
     })
 
 
-def typed_valid_lines(bronze: DataFrame) -> DataFrame:
-    """Valid typed lines, exact repeats kept, with the raw text kept under ``_raw_*``."""
-    raw = {f"_raw_{c}": F.col(c) for c in ORDER_COLUMNS}
-    return cast_orders(bronze.withColumns(raw)).filter(valid_order())
+def valid_raw_lines(bronze: DataFrame) -> DataFrame:
+    """Raw lines whose converted values pass the silver contract, exact repeats kept.
+
+    The conversions are evaluated for the check only; the lines stay raw text,
+    so deduplication carries each value once and converts after.
+    """
+    typed = typed_columns()
+    check = valid_order("_chk_")
+    return (bronze.withColumns({f"_chk_{c}": e for c, e in typed.items()})
+            .withColumns({f"_chk_{c}": F.col(c) for c in ("order_id", "customer_id")})
+            .filter(check)
+            .select(*ORDER_COLUMNS, *PROVENANCE))
 
 
-def dedup_orders(valid: DataFrame) -> DataFrame:
-    """Newest valid line per order id, by load time, file time, file, then raw text."""
-    order = ["_ingest_timestamp", "_file_mod_time", "_source_file"] + [f"_raw_{c}" for c in ORDER_COLUMNS[1:]]
-    return latest_per_key(valid, ["order_id"], order)
+def dedup_orders(valid_raw: DataFrame) -> DataFrame:
+    """Newest valid line per order id, by load time, file time, file, then raw text; then typed."""
+    order = ["_ingest_timestamp", "_file_mod_time", "_source_file"] + ORDER_COLUMNS[1:]
+    return cast_orders(latest_per_key(valid_raw, ["order_id"], order))
 
 
 def build_silver_orders(bronze: DataFrame) -> DataFrame:
     """Type, validate, keep the latest version of each order, add business columns."""
-    latest = dedup_orders(typed_valid_lines(bronze))
+    latest = dedup_orders(valid_raw_lines(bronze))
     return business_columns(latest).select(*SILVER_COLUMNS)
 
 
@@ -132,7 +140,7 @@ def business_columns_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid line per order id: the latest ingested, with a full tie-break."""
-    latest = dedup_orders(typed_valid_lines(bronze_orders(spark, data_dir)))
+    latest = dedup_orders(valid_raw_lines(bronze_orders(spark, data_dir)))
     return latest.select("order_id", "_source_file", "_ingest_timestamp", "status", "total_amount", "quantity")
 
 
