@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from tidewater.session import written
@@ -28,6 +30,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
 
+def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node``, ``root`` of all nodes linked with another; ``members`` (``bucket``, ``node``) says who may be linked.
+
+    ``verify`` keeps the true links of pairs (``a``, ``b``).  Every node is first
+    compared with the smallest node of its buckets.  Nodes that this leaves
+    outside their bucket's largest component are then compared with the other
+    components there.  So all links count, but the pairs inside a component
+    aren't listed, and a large group of near copies costs time in proportion
+    to its size.
+    """
+    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    members = written(members.join(hubs.select("bucket", "hub"), "bucket"), "buckets")
+    # One hub for each node: the one that most of its buckets name.
+    votes = members.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
+    first = votes.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
+    links = written(verify(first.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "verified")
+    roots = connected_components(links)
+
+    placed = written(members.select("bucket", "node").join(roots, "node", "left")
+                     .select("bucket", "node", F.coalesce("root", "node").alias("root")), "placed")
+    largest = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest")))
+    strays = placed.join(largest, "bucket").where("root != largest").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    pairs = (strays.join(placed, "bucket").where("root_a != root")
+             .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
+    more = written(verify(pairs), "verified")
+    return connected_components(links.union(more)) if more.take(1) else roots
+
+
 def _down(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller node."""
     a, b = (F.col(f"`{c}`") for c in links.columns)

@@ -7,11 +7,8 @@ their Jaccard similarity.  Bands of register values find candidates, a joint
 likelihood of both sketches discards the unlikely ones, and the full shingle
 sets decide.
 
-Work follows distinct shingle sets, not rows: copies share one node.  Inside a
-band bucket every node is first compared with the bucket's smallest node only.
-What that leaves in several components is then compared across components, so
-no link is lost and a large group of near copies costs time in proportion to
-its size.
+Work follows distinct shingle sets, not rows: copies share one node.  Only the
+texts of likely pairs are read again.
 """
 
 from __future__ import annotations
@@ -22,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.llm.components import connected_components
+from tidewater.llm.components import linked_in_buckets
+from tidewater.llm.membership import may_contain
 from tidewater.llm.words import mix, shingle_hashes, texts_as_words
 from tidewater.session import read_table, written
 
@@ -123,26 +121,7 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = 85, id_column
             F.min("id").alias("least_id"), F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n"),
             F.max("registers").alias("registers"), F.max("bands").alias("bands")), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    members = written(members.join(shared.select("bucket", "hub"), "bucket"), "buckets")
-    sets = written(_shingle_sets(documents, nodes.join(members.select("node").distinct(), "node", "left_semi"), text_column), "sets")
-
-    # One hub for each node: the one that most of its buckets name.
-    votes = members.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
-    first = votes.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
-    links = written(_verified(first.select(F.col("node").alias("a"), F.col("hub").alias("b")), nodes, sets, threshold_percent), "verified")
-    roots = connected_components(links)
-
-    # What its hub did not settle: nodes outside their bucket's largest component, against the other components there.
-    placed = written(members.select("bucket", "node").join(roots, "node", "left")
-                     .select("bucket", "node", F.coalesce("root", "node").alias("root")), "placed")
-    largest = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-               .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest")))
-    strays = placed.join(largest, "bucket").where("root != largest").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    pairs = (strays.join(placed, "bucket").where("root_a != root")
-             .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
-    links = links.union(_verified(pairs, nodes, sets, threshold_percent))
-    roots = connected_components(links)
+    roots = linked_in_buckets(members, lambda pairs: _verified(pairs, nodes, documents, text_column, threshold_percent))
 
     known = nodes.select("node", "least_id").join(roots, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("group"))
     smallest = known.groupBy("group").agg(F.min("least_id").alias("component_id"))
@@ -152,19 +131,18 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = 85, id_column
         F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _shingle_sets(documents: DataFrame, nodes: DataFrame, text_column: str) -> DataFrame:
-    """``node`` and one ``text`` with its shingles, for each of ``nodes``."""
-    texts = documents.select(F.xxhash64(F.col(f"`{text_column}`")).alias("text_key"), F.col(f"`{text_column}`").alias("text"))
-    return texts.join(nodes.select("node", "text_key"), "text_key").groupBy("node").agg(F.first("text").alias("text"))
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, text_column: str, threshold_percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets reach the threshold."""
     facts = nodes.select("node", "n", "registers")
-    likely = (pairs.join(facts.toDF("a", "n_a", "registers_a"), "a").join(facts.toDF("b", "n_b", "registers_b"), "b")
-              .where(100 * F.least("n_a", "n_b") >= threshold_percent * F.greatest("n_a", "n_b"))
-              .mapInArrow(_likely(threshold_percent / 100 - SLACK), "a long, b long"))
-    both = likely.join(sets.toDF("a", "text_a"), "a").join(sets.toDF("b", "text_b"), "b")
+    likely = written(
+        pairs.join(facts.toDF("a", "n_a", "registers_a"), "a").join(facts.toDF("b", "n_b", "registers_b"), "b")
+        .where(100 * F.least("n_a", "n_b") >= threshold_percent * F.greatest("n_a", "n_b"))
+        .mapInArrow(_likely(threshold_percent / 100 - SLACK), "a long, b long"), "likely-pairs")
+    needed = nodes.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "text_key")
+    texts = documents.select(F.xxhash64(F.col(f"`{text_column}`")).alias("text_key"), F.col(f"`{text_column}`").alias("text"))
+    texts = texts.where(may_contain(needed, "text_key"))
+    texts = written(texts.join(needed, "text_key").groupBy("node").agg(F.first("text").alias("text")), "texts")
+    both = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.mapInArrow(_confirmed(threshold_percent), "a long, b long")
 
 
