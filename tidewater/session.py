@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,35 +58,22 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under the shared folder for one run of one job."""
+    """A path of its own under the shared folder for one run of one job; Spark creates it on the first write."""
     base = shared_dir(spark)
-    path = f"{base}/runs/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` after a write to and a read from the shared folder, which cuts its lineage for good."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-    A table stored in fewer splits than the session has cores (one small
-    file, one row group) is spread over all cores, so the work after the scan
-    runs in parallel; a large table already has more splits and is left as is.
-    """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     # Text times without a zone are UTC, and conversions read the session zone.
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    df = spark.read.parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        key = (path, cores)
-        if key not in _SPLITS:
-            _SPLITS[key] = df.rdd.getNumPartitions()
-        if _SPLITS[key] < cores:
-            df = df.repartition(cores)
-    return df
-
-
-# Split counts of tables already read, by path and core count; planning a scan to count them is not free.
-_SPLITS: dict[tuple[str, int], int] = {}
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
