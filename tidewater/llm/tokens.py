@@ -1,7 +1,7 @@
 """Byte-pair encoding of whole texts, and decoding of the ids.
 
 A text is cut before each white-space run that follows a word; byte-pair merges
-never cross such a cut.  Inside a task each distinct word of an Arrow batch is
+never cross such a cut.  Inside a task each distinct word is
 encoded once, and its ids are placed wherever it occurs.  Decoding takes each
 id's piece of bytes from a table of the vocabulary.
 """
@@ -11,16 +11,22 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from tidewater.llm.words import portions
 from tidewater.session import read_table
 
 #: Unicode's White_Space characters, which the tokenizer's own pattern splits at.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
+#: Bytes of text, or ids, that are worked on at once.
+PORTION = 2 << 20
+#: A task forgets its encoded words beyond so many and starts anew.
+TABLE_WORDS = 500_000
 _WORDS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 
@@ -39,18 +45,18 @@ def encode(documents: DataFrame, tokenizer_file: str | None = None, id_column: s
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
-            table: dict[str, int] = {}
-            places, ends = [], [0]
+        table, of_word = {}, _WordIds()
+        for batch in (part for whole in batches for part in portions(whole, "text", PORTION)):
+            if len(table) > TABLE_WORDS:
+                table, of_word = {}, _WordIds()
+            places, ends = [np.zeros(0, np.int32)], [0]
             for text in batch.column("text"):
                 words = _WORDS.findall(text.as_py() or "")
                 places.append(np.fromiter((table.setdefault(w, len(table)) for w in words), np.int32, len(words)))
                 ends.append(ends[-1] + len(words))
-            of_word = [x.ids for x in tokenizer.encode_batch_fast(list(table), add_special_tokens=False)]
-            sizes = np.fromiter(map(len, of_word), np.int64, len(of_word))
-            flat = np.fromiter((i for ids in of_word for i in ids), np.int32, int(sizes.sum()))
-            places = np.concatenate(places) if places else np.zeros(0, np.int32)
-            ids, at = _placed(flat, np.cumsum(sizes) - sizes, sizes, places)
+            new = list(islice(table, len(of_word.sizes), None))
+            of_word.add([x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+            ids, at = of_word.at(np.concatenate(places))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(at[ends], pa.int32()), pa.array(ids))],
                                              ["id", "token_ids"])
 
@@ -58,12 +64,23 @@ def encode(documents: DataFrame, tokenizer_file: str | None = None, id_column: s
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>")
 
 
-def _placed(flat: np.ndarray, begins: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words in text order, and where each word's ids begin, with the end."""
-    lengths = sizes[places] if len(places) else np.zeros(0, np.int64)
-    at = np.concatenate([[0], np.cumsum(lengths)])
-    shift = np.repeat(begins[places] - at[:-1], lengths) if len(places) else np.zeros(0, np.int64)
-    return flat[np.arange(at[-1]) + shift], at
+class _WordIds:
+    """The ids of all words encoded so far, end to end."""
+
+    def __init__(self):
+        self.flat, self.sizes, self.begins = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, ids: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+
+    def at(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a sequence of words, and where each word's begin, with the end."""
+        lengths = self.sizes[words]
+        at = np.append(0, np.cumsum(lengths))
+        return self.flat[np.arange(at[-1]) + np.repeat(self.begins[words] - at[:-1], lengths)], at
 
 
 def _pieces(vocabulary: str) -> pa.Array:
@@ -85,9 +102,10 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(vocabulary.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "token_ids", PORTION)):
             ids = batch.column("token_ids")
-            parts = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values))
+            ends = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy()))
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(ids.flatten()))
             texts = [x.as_py().decode("utf-8", "replace") for x in pc.binary_join(parts, b"")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids, pa.array(texts, pa.string())], ["id", "token_ids", "text"])
 

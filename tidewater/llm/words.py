@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -52,6 +53,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def portions(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch with about ``most`` bytes or elements in ``column`` each; a longer row comes alone."""
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    ends = np.cumsum(pc.fill_null(length(values), 0).to_numpy().astype(np.int64))
+    row = 0
+    while row < len(ends):
+        upto = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + most, "right")))
+        yield batch.slice(row, upto - row)
+        row = upto
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-end byte of every word; words never cross the border of two texts."""
     inside = np.zeros(len(data) + 2, bool)
