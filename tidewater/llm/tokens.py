@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -26,7 +27,9 @@ WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 #: Bytes of text, or ids, that are worked on at once.
 PORTION = 2 << 20
 #: A task forgets its encoded words beyond so many and starts anew.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 200_000
+#: The tokenizer keeps a large record for each word of a call.
+ENCODED_AT_ONCE = 5_000
 _WORDS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 
@@ -41,10 +44,7 @@ def encode(documents: DataFrame, tokenizer_file: str | None = None, id_column: s
     vocabulary = documents.sparkSession.sparkContext.broadcast(_vocabulary(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(vocabulary.value)
         table, of_word = {}, _WordIds()
         for batch in (part for whole in batches for part in portions(whole, "text", PORTION)):
             if len(table) > TABLE_WORDS:
@@ -54,8 +54,9 @@ def encode(documents: DataFrame, tokenizer_file: str | None = None, id_column: s
                 words = _WORDS.findall(text.as_py() or "")
                 places.append(np.fromiter((table.setdefault(w, len(table)) for w in words), np.int32, len(words)))
                 ends.append(ends[-1] + len(words))
-            new = list(islice(table, len(of_word.sizes), None))
-            of_word.add([x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+            new = islice(table, len(of_word.sizes), None)
+            while some := list(islice(new, ENCODED_AT_ONCE)):
+                of_word.add([x.ids for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)])
             ids, at = of_word.at(np.concatenate(places))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(at[ends], pa.int32()), pa.array(ids))],
                                              ["id", "token_ids"])
@@ -64,6 +65,17 @@ def encode(documents: DataFrame, tokenizer_file: str | None = None, id_column: s
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str):
+    """One tokenizer for each Python worker, without threads of its own, which would each keep memory."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class _WordIds:
     """The ids of all words encoded so far, end to end."""
 
@@ -72,9 +84,9 @@ class _WordIds:
 
     def add(self, ids: list[list[int]]) -> None:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.begins = np.concatenate([self.begins, len(self.flat) + np.cumsum(sizes) - sizes])
         self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.begins = np.cumsum(self.sizes) - self.sizes
 
     def at(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a sequence of words, and where each word's begin, with the end."""
@@ -83,6 +95,7 @@ class _WordIds:
         return self.flat[np.arange(at[-1]) + np.repeat(self.begins[words] - at[:-1], lengths)], at
 
 
+@lru_cache(maxsize=1)
 def _pieces(vocabulary: str) -> pa.Array:
     """The bytes of every id.  Byte-level vocabularies write each byte as one printable character."""
     from tokenizers import Tokenizer
