@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
 
-def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                      refine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``node``, ``root`` of all nodes linked with another; ``members`` (``bucket``, ``node``) says who may be linked.
 
     ``verify`` keeps the true links of pairs (``a``, ``b``).  Every node is first
@@ -38,7 +39,8 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     outside their bucket's largest component are then compared with the other
     components there.  So all links count, but the pairs inside a component
     aren't listed, and a large group of near copies costs time in proportion
-    to its size.
+    to its size.  ``refine`` may deal the nodes of unsettled buckets into smaller
+    ones first, in which all links still meet.
     """
     hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     members = written(members.join(hubs.select("bucket", "hub"), "bucket"), "buckets")
@@ -48,8 +50,10 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     links = written(verify(first.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "verified")
     roots = connected_components(links)
 
-    placed = written(members.select("bucket", "node").join(roots, "node", "left")
-                     .select("bucket", "node", F.coalesce("root", "node").alias("root")), "placed")
+    placed = _placed(members, roots)
+    if refine:
+        unsettled = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+        placed = _placed(refine(placed.join(unsettled, "bucket").select("node").distinct()), roots)
     largest = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest")))
     strays = placed.join(largest, "bucket").where("root != largest").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
@@ -59,6 +63,12 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     return connected_components(links.union(more)) if more.take(1) else roots
 
 
+def _placed(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each member of a bucket with its component so far."""
+    return written(members.select("bucket", "node").join(roots, "node", "left")
+                   .select("bucket", "node", F.coalesce("root", "node").alias("root")), "placed")
+
+
 def _down(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller node."""
     a, b = (F.col(f"`{c}`") for c in links.columns)

@@ -18,6 +18,8 @@ from tidewater.session import read_table, written
 MAX_EDITS = 1
 #: Shorter lines repeat by chance and stay.
 MIN_CHARACTERS = 20
+#: Lines that share a segment but differ otherwise are compared only if they agree outside one of so many pieces.
+PIECES = 16
 
 
 def _segments(line: str, max_edits: int) -> Column:
@@ -36,17 +38,33 @@ def _segments(line: str, max_edits: int) -> Column:
     return F.expr(f"array({', '.join(sorted(found))})")
 
 
+def _all_but_one_piece(line: str) -> Column:
+    """Hashes of a line without one of its pieces: two lines one edit apart are equal outside some piece."""
+    found = []
+    for shorter in (0, 1):
+        length = f"(length({line}) - {shorter})"
+        for i in range(PIECES):
+            before, behind = f"{i} * {length} div {PIECES}", f"{length} - {i + 1} * {length} div {PIECES}"
+            found.append(f"xxhash64({i}, {length}, left({line}, cast({before} as int)), right({line}, cast({behind} as int)))")
+    return F.expr(f"array({', '.join(found)})")
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """Every line long enough to count, with its place."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return lines.where(F.length("line") >= MIN_CHARACTERS).withColumn("node", F.xxhash64("line"))
 
 
+def _texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node``, ``line`` for each of ``nodes``."""
+    return _lines(documents).where(may_contain(nodes, "node")).join(nodes, "node").groupBy("node").agg(F.first("line").alias("line"))
+
+
 def _near(pairs: DataFrame, documents: DataFrame, max_edits: int) -> DataFrame:
     """The pairs of lines (``a``, ``b``) within the allowed edits."""
     pairs = written(pairs, "line-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    lines = _lines(documents).where(may_contain(needed, "node")).join(needed, "node").groupBy("node").agg(F.first("line").alias("line"))
+    lines = _texts(needed, documents)
     both = pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
     return both.where(F.levenshtein("line_a", "line_b", max_edits) >= 0).select("a", "b")
 
@@ -60,7 +78,12 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     """
     lines = _lines(documents)
     segments = lines.select("node", F.explode(F.array_distinct(_segments("line", max_edits))).alias("bucket")).distinct()
-    roots = linked_in_buckets(segments, lambda pairs: _near(pairs, documents, max_edits))
+
+    def refine(nodes: DataFrame) -> DataFrame:
+        lines = _texts(written(nodes, "unsettled-lines"), documents)
+        return lines.select("node", F.explode(F.array_distinct(_all_but_one_piece("line"))).alias("bucket"))
+
+    roots = linked_in_buckets(segments, lambda pairs: _near(pairs, documents, max_edits), refine if max_edits == 1 else None)
 
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), "text_key", "at")
     firsts = (lines.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "node", "left"))
