@@ -69,7 +69,8 @@ def learn(documents: DataFrame, text_column: str = "text") -> np.ndarray:
         secret[pair], every[pair] = s, e - s
     secret, ordinary = secret.reshape(_SIZE, _SIZE), _with_identifiers(np.maximum(every, 0).reshape(_SIZE, _SIZE))
     given = lambda c: np.log((c + 0.5) / (c + 0.5).sum(1, keepdims=True))
-    return given(secret) - given(ordinary) if rows else np.zeros((_SIZE, _SIZE))
+    # Secrets of other alphabets than the samples' are even: they have half of the random model.
+    return np.logaddexp(given(secret), -np.log(62)) - np.log(2) - given(ordinary) if rows else np.zeros((_SIZE, _SIZE))
 
 
 def _with_identifiers(pairs: np.ndarray) -> np.ndarray:

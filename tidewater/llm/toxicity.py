@@ -111,15 +111,20 @@ def _evidence(training: DataFrame) -> np.ndarray | None:
     return evidence
 
 
-def train(labelled: DataFrame) -> tuple[np.ndarray, GatedPooling] | None:
-    """Word evidence and network from rows of ``id``, ``text``, ``toxic`` (0 or 1); None if a label is missing.
+def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, GatedPooling] | None:
+    """Word evidence and network from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``, 0 or 1).
+
+    None if either label is missing.
 
     From every text the network sees the window with most evidence, and one
     other, so that a label given to a long text meets the words it is about.
     """
-    ids = labelled.select("id", "toxic").distinct()
-    chosen = [ids.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS) for label in (0, 1)]
-    training = written(labelled.join(chosen[0].union(chosen[1]), ["id", "toxic"]), "toxicity-training")
+    documents, labels = documents.select("doc_id", "text"), labels.select("doc_id", "toxic")
+    ids = documents.select("doc_id").join(labels, "doc_id").select("doc_id", "toxic").distinct()
+    chosen = [ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS) for label in (0, 1)]
+    # At most 2 * TRAINING_TEXTS ids are broadcast, so that no text is shuffled.
+    chosen = F.broadcast(written(chosen[0].union(chosen[1]), "toxicity-ids"))
+    training = written(documents.join(chosen, "doc_id").select("text", "toxic"), "toxicity-training")
     evidence = _evidence(training)
     if evidence is None:
         return None
@@ -181,7 +186,6 @@ def toxicity_report(spark, sf_dir: str) -> DataFrame:
     held_out: Column = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = documents.where(~held_out).join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic")
-    return score_toxicity(documents, train(labelled)).select(
+    return score_toxicity(documents, train(documents.where(~held_out), labels)).select(
         F.col("id").alias("doc_id"), F.coalesce(F.crc32(F.col("id").cast("string")) % 3 == 1, F.lit(False)).alias("held_out"),
         "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
