@@ -7,11 +7,19 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 TABLES = ["shop_orders", "shop_files", "click_events", "order_changes", "product_catalog",
           "reader_groups", "tag_commands"]
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -3,19 +3,13 @@ import tempfile
 
 import pytest
 
+from compare import data_root
 from tidewater.session import local_session
 
 TABLES = ["shop_orders", "shop_files", "click_events", "order_changes", "product_catalog",
           "reader_groups", "tag_commands"]
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8)
