@@ -96,9 +96,11 @@ def test_page_text_is_the_article():
 
 
 def test_secrets_by_form_and_by_model(spark):
-    made_up = "".join(random.Random(3).choice("abcdefghijkmnpqrstuvwxyz" * 4 + "23456789") for _ in range(40))
-    known = [f"token = {''.join(random.Random(i).choice('0123456789abcdef') for _ in range(40))}" for i in range(200)]
-    rows = [*enumerate(known), (900, f"see {made_up} here"), (901, prose(8, 2000)), (902, None), (903, "password: abc")]
+    # Invented keys, drawn with fixed seeds.
+    drawn = lambda seed, letters: "".join(random.Random(seed).choices(letters, k=40))
+    made_up = drawn(3, "abcdefghijkmnpqrstuvwxyz23456789")
+    known = [f"token = {drawn(i, '0123456789abcdef')}" for i in range(200)]
+    rows = [*enumerate(known), (900, f"see {made_up} here"), (901, prose(8, 40000) + " 15 2024 7 1999" * 500), (902, None), (903, "password: abc")]
     got = {r["id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in
            secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[0] == [("assign", 0, 48), ("hex", 8, 48)] and got[900] == [("random", 4, 44)]
