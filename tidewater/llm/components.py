@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                      refine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                      refine: Callable[[DataFrame], DataFrame] | None = None, every_hub: bool = False) -> DataFrame:
     """``node``, ``root`` of all nodes linked with another; ``members`` (``bucket``, ``node``) says who may be linked.
 
     ``verify`` keeps the true links of pairs (``a``, ``b``).  Every node is first
@@ -41,12 +41,17 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     aren't listed, and a large group of near copies costs time in proportion
     to its size.  ``refine`` may deal the nodes of unsettled buckets into smaller
     ones first, in which all links still meet.
+
+    A node is first compared with the smallest node that most of its buckets
+    name, or with ``every_hub`` with those of all its buckets.  That suits nodes
+    with many buckets: one that misses the link to one hub finds another, so
+    few of a large loose group are left for the second comparison.
     """
     hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     members = written(members.join(hubs.select("bucket", "hub"), "bucket"), "buckets")
-    # One hub for each node: the one that most of its buckets name.
-    votes = members.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
-    first = votes.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
+    first = members.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
+    if not every_hub:
+        first = first.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
     links = written(verify(first.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "verified")
     roots = connected_components(links)
 

@@ -121,7 +121,7 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = 85, id_column
             F.min("id").alias("least_id"), F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n"),
             F.max("registers").alias("registers"), F.max("bands").alias("bands")), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    roots = linked_in_buckets(members, lambda pairs: _verified(pairs, nodes, documents, text_column, threshold_percent))
+    roots = linked_in_buckets(members, lambda pairs: _verified(pairs, nodes, documents, text_column, threshold_percent), every_hub=True)
 
     known = nodes.select("node", "least_id").join(roots, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("group"))
     smallest = known.groupBy("group").agg(F.min("least_id").alias("component_id"))
