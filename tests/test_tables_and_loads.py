@@ -38,6 +38,10 @@ def test_replace_partitions_touches_only_given_months(spark):
     store.replace_partitions("g", spark.createDataFrame([(2024, 2, "c"), (2024, 3, "d")], "y int, m int, v string"),
                              ["y", "m"])
     assert sorted((r["m"], r["v"]) for r in store.read("g").collect()) == [(1, "a"), (2, "c"), (3, "d")]
+    assert sorted((r["m"], r["v"]) for r in store.read("g", version=1).collect()) == [(1, "a"), (2, "b")]
+    # An append keeps the table's partition columns, also through a new store object.
+    TableStore(spark, store.root).append("g", spark.createDataFrame([(2025, 1, "e")], base.schema))
+    assert TableStore(spark, store.root).read("g").count() == 4
 
 
 def write(path, text, mtime):
@@ -50,8 +54,8 @@ def write(path, text, mtime):
 def test_csv_landing_maps_by_header_and_widens(spark):
     root = fresh("landing-")
     land = f"{root}/landing/orders"
-    # Made-up order lines: a reordered header, a quoted empty cell, a NULL cell and a pipe inside quotes.
-    write(f"{land}/a/1.csv", 'order_id|status|total_amount\nO1|"shipped"|10.00\nO2|""|\n', 1000)
+    # Made-up order lines: a reordered header, a quoted empty cell, a NULL cell and a pipe inside quotes, a blank line.
+    write(f"{land}/a/1.csv", 'order_id|status|total_amount\nO1|"shipped"|10.00\nO2|""|\n\n', 1000)
     write(f"{land}/b/2.csv", 'total_amount|order_id|status\n"5|5"|O3|pending\n', 2000)
     store = TableStore(spark, f"{root}/tables")
     ck = f"{root}/ck"

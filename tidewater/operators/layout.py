@@ -8,32 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
-BITS = 16  # bits kept per clustering column
+BITS = 6  # each clustering column is dealt into 2**BITS buckets of about equal size
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """An order-preserving non-negative integer of at most BITS bits for one column."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
+def _number(df: DataFrame, name: str) -> Column:
+    """A number that orders like the column; text counts by its first seven bytes."""
+    dtype, c = df.schema[name].dataType, F.col(name)
     if isinstance(dtype, DateType):
-        v = F.datediff(c, F.lit("1970-01-01"))
-    elif isinstance(dtype, TimestampType):
-        v = F.datediff(F.to_date(c), F.lit("1970-01-01"))
-    elif isinstance(dtype, NumericType):
-        v = c.cast("long")
-    elif isinstance(dtype, StringType):
-        # The first two bytes of the UTF-8 text, which order like the text itself.
-        v = F.conv(F.hex(F.substring(F.encode(c, "UTF-8").cast("string"), 1, 2)), 16, 10).cast("long")
-        v = F.when(F.length(c) == 1, F.shiftleft(v, 8)).otherwise(v)
-    else:
-        v = F.xxhash64(c)
-    mask = (1 << BITS) - 1
-    return F.coalesce(F.greatest(F.least(v, F.lit(mask)), F.lit(0)), F.lit(0)).cast("long")
+        return F.datediff(c, F.lit("1970-01-01")).cast("double")
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c).cast("double")
+    if isinstance(dtype, NumericType):
+        return c.cast("double")
+    if isinstance(dtype, StringType):
+        first = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0")
+        return F.conv(first, 16, 10).cast("double")
+    return F.xxhash64(c).cast("double")
+
+
+def _buckets(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Each column's bucket number between its approximate quantiles; NULL falls into the first."""
+    numbers = [_number(df, c) for c in columns]
+    shares = [i / 2**BITS for i in range(1, 2**BITS)]
+    bounds = df.agg(*[F.percentile_approx(n, shares, 10000) for n in numbers]).first()
+    return [F.size(F.filter(F.array(*map(F.lit, sorted(set(b or [0.0])))), lambda bound, n=n: bound <= n)).cast("long")
+            for n, b in zip(numbers, bounds)]
 
 
 def z_value(df: DataFrame, columns: Sequence[str]) -> Column:
-    """Interleave the bits of each column's ordinal, most significant bit first."""
-    ordinals = [_ordinal(df, c) for c in columns]
+    """Interleave the bits of each column's bucket number, most significant bit first."""
+    ordinals = _buckets(df, columns)
     k = len(columns)
     z = F.lit(0).cast("long")
     for bit in range(BITS):

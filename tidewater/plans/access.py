@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import governance as gov
-from tidewater.plans.orders import silver_orders
+from tidewater.plans.orders import latest_orders
 from tidewater.session import read_table, run_dir
 from tidewater.sources.tables import TableStore
 
@@ -30,7 +30,7 @@ def persona_views(silver: DataFrame, mask: bool = True, row_filter: bool = True)
 
 def mask_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver order's email as engineers and as everyone else see it."""
-    silver = silver_orders(spark, data_dir)
+    silver = latest_orders(spark, data_dir)
     return silver.select("order_id", F.col("customer_email").alias("email_engineer"),
                          gov.masked_email("customer_email").alias("email_masked"))
 
@@ -38,7 +38,7 @@ def mask_email(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reader: whether the state filter lets them see all orders, and how many they see."""
     readers = gov.reader_memberships(read_table(spark, data_dir, "reader_groups"))
-    silver = silver_orders(spark, data_dir)
+    silver = latest_orders(spark, data_dir)
     # Both counts come from one scan of silver, used as a scalar subquery.
     counts = silver.agg(F.struct(F.count("*").alias("all"),
                                  F.count_if(F.col("customer_state").isin(*gov.EAST_COAST_STATES)).alias("east"))
@@ -51,12 +51,12 @@ def row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def governed_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders as an engineer and as an east-coast analyst see them."""
-    return persona_views(silver_orders(spark, data_dir))
+    return persona_views(latest_orders(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with the most visible orders for each persona."""
-    visible = persona_views(silver_orders(spark, data_dir), mask=False)
+    visible = persona_views(latest_orders(spark, data_dir), mask=False)
     counts = visible.groupBy("persona", "customer_state").agg(F.count("*").alias("orders"))
     # Ranks run over the per-state counts: at most one row per persona and state.
     w = Window.partitionBy("persona").orderBy(F.col("orders").desc(), F.col("customer_state").asc_nulls_last())

@@ -65,6 +65,25 @@ def cdc_first_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.first_change(usable_changes(spark, data_dir))
 
 
+def cdc_key_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, the gaps between consecutive changes in milliseconds and how many changes arrive out of order.
+
+    A replayed change counts once, at its first arrival.  A change is out of
+    order if a later change of the same order was loaded before it.
+    """
+    once = usable_changes(spark, data_dir).groupBy("order_id", "ts_ms").agg(F.min("_ingest_timestamp").alias("arrived"))
+    per_order = once.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("ts_ms", "arrived"))).alias("all"))
+    n, times = F.size("all"), F.col("all.ts_ms")
+    # From the newest change back: the earliest arrival so far, and how many came after it.
+    start = F.struct(F.lit(None).cast("timestamp").alias("earliest"), F.lit(0).cast("long").alias("late"))
+    late = F.aggregate(F.reverse("all"), start, lambda seen, change: F.struct(
+        F.least(seen["earliest"], change["arrived"]).alias("earliest"),
+        (seen["late"] + F.when(change["arrived"] > seen["earliest"], 1).otherwise(0)).alias("late")), lambda seen: seen["late"])
+    return per_order.select("order_id", n.cast("long").alias("changes"),
+                            F.zip_with(F.slice(times, 2, n - 1), F.slice(times, 1, n - 1), lambda b, a: b - a).alias("gaps_ms"),
+                            late.alias("out_of_order"))
+
+
 def scd2_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All applicable changes as one batch of type-2 version rows."""
     return cdc.versions(usable_changes(spark, data_dir)).select(*cdc.SCD2_COLUMNS)
@@ -293,3 +312,17 @@ WITH flat AS (
 SELECT from_status, status AS to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
 FROM log WHERE op = 'UPDATE' AND both_images GROUP BY ALL
 """
+
+CDC_KEY_TIMELINE_SQL = f"""
+WITH c AS (
+  SELECT order_id, ts_ms, min(_ingest_timestamp) AS arrived FROM ({FLATTEN_CHANGES_SQL})
+  WHERE op IN ('INSERT', 'UPDATE', 'DELETE') AND ts_ms IS NOT NULL AND order_id IS NOT NULL GROUP BY ALL
+), w AS (
+  SELECT *, lead(ts_ms) OVER (PARTITION BY order_id ORDER BY ts_ms) - ts_ms AS gap,
+    min(arrived) OVER (PARTITION BY order_id ORDER BY ts_ms ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS earliest
+  FROM c
+)
+SELECT order_id, count(*) AS changes, coalesce(list(gap ORDER BY ts_ms) FILTER (WHERE gap IS NOT NULL), []) AS gaps_ms,
+  count(*) FILTER (WHERE arrived > earliest) AS out_of_order
+FROM w GROUP BY order_id
+"""

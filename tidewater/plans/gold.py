@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -15,7 +15,7 @@ from tidewater.plans.catalog import build_silver_products, catalog
 from tidewater.operators.layout import cluster_by
 from tidewater.operators.merge import upsert
 from tidewater.operators.sketches import distinct_estimate
-from tidewater.plans.orders import SILVER_ORDERS_SQL, bronze_orders as orders_bronze, build_silver_orders, silver_orders
+from tidewater.plans.orders import SILVER_ORDERS_SQL, bronze_orders as orders_bronze, build_silver_orders, latest_orders, silver_orders
 from tidewater.session import run_dir
 from tidewater.sources.tables import TableStore
 
@@ -141,7 +141,7 @@ def _store(spark: SparkSession, name: str) -> TableStore:
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and replace the gold daily revenue table, stamped with the run time."""
     store = _store(spark, "gold_daily_revenue")
-    daily = build_daily_revenue(silver_orders(spark, data_dir))
+    daily = build_daily_revenue(latest_orders(spark, data_dir))
     store.overwrite("gold_daily_revenue", daily.withColumn("_gold_timestamp", F.current_timestamp()),
                     inputs=["silver_sales_orders"], partition_by=MONTH_PARTITIONS)
     return store.read("gold_daily_revenue").select(*DAILY_COLUMNS)
@@ -149,25 +149,25 @@ def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders, revenue, customers and fulfilment rate per channel group."""
-    return build_daily_revenue_by_channel(silver_orders(spark, data_dir))
+    return build_daily_revenue_by_channel(latest_orders(spark, data_dir))
 
 
 def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and in-category revenue rank per product and quarter."""
-    return build_product_rank(silver_orders(spark, data_dir))
+    return build_product_rank(latest_orders(spark, data_dir))
 
 
 def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and replace the gold product performance table."""
     store = _store(spark, "gold_product_performance")
-    perf = build_product_performance(silver_orders(spark, data_dir), build_silver_products(catalog(spark, data_dir)))
+    perf = build_product_performance(latest_orders(spark, data_dir), build_silver_products(catalog(spark, data_dir)))
     store.overwrite("gold_product_performance", perf, inputs=["silver_sales_orders", "silver_products"])
     return store.read("gold_product_performance")
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three products by revenue per category and quarter, ties included."""
-    perf = build_product_performance(silver_orders(spark, data_dir), build_silver_products(catalog(spark, data_dir)))
+    perf = build_product_performance(latest_orders(spark, data_dir), build_silver_products(catalog(spark, data_dir)))
     return (perf.filter(F.col("rank_in_category") <= 3)
             .orderBy("order_year", "order_quarter", "category", "rank_in_category", "product_id"))
 
@@ -175,31 +175,31 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and replace the RFM customer segments over fulfilled orders."""
     store = _store(spark, "gold_customer_segments")
-    segments = customer_segments(fulfilled(silver_orders(spark, data_dir)))
+    segments = customer_segments(fulfilled(latest_orders(spark, data_dir)))
     store.overwrite("gold_customer_segments", segments, inputs=["silver_sales_orders"])
     return store.read("gold_customer_segments")
 
 
 def customer_segments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM segments with recency measured to 2025-06-30; later orders still count."""
-    return customer_segments(fulfilled(silver_orders(spark, data_dir)), as_of=dt.date(2025, 6, 30))
+    return customer_segments(fulfilled(latest_orders(spark, data_dir)), as_of=dt.date(2025, 6, 30))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product-quarter's rounded revenue over its category-quarter total, 4 dp."""
-    perf = build_product_performance(silver_orders(spark, data_dir), build_silver_products(catalog(spark, data_dir)))
+    perf = build_product_performance(latest_orders(spark, data_dir), build_silver_products(catalog(spark, data_dir)))
     return perf.select(*PRODUCT_KEYS, "revenue", "category_share")
 
 
 def quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and monetary quintile (5 is best)."""
-    segments = customer_segments(fulfilled(silver_orders(spark, data_dir)))
+    segments = customer_segments(fulfilled(latest_orders(spark, data_dir)))
     return segments.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
 def recency_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from each customer's last fulfilled order to the latest one of all customers."""
-    per_customer = fulfilled(silver_orders(spark, data_dir)).groupBy("customer_id").agg(
+    per_customer = fulfilled(latest_orders(spark, data_dir)).groupBy("customer_id").agg(
         F.max(F.to_date("order_date")).alias("last_order_date"))
     anchor = per_customer.agg(F.max("last_order_date")).scalar()
     return per_customer.withColumn("recency_days", F.datediff(anchor, F.col("last_order_date")))
@@ -207,7 +207,7 @@ def recency_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per RFM segment, largest first."""
-    segments = customer_segments(fulfilled(silver_orders(spark, data_dir)))
+    segments = customer_segments(fulfilled(latest_orders(spark, data_dir)))
     return (segments.groupBy("customer_segment").agg(F.count("*").alias("customers"))
             .orderBy(F.col("customers").desc(), "customer_segment"))
 
@@ -223,7 +223,7 @@ def gold_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_quarter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and fulfilled share by channel group and quarter."""
-    silver = silver_orders(spark, data_dir)
+    silver = latest_orders(spark, data_dir)
     return (silver.groupBy("channel_group", "order_year", "order_quarter")
             .agg(F.count("*").alias("orders"),
                  money.round_half_up(money.exact_sum("total_amount")).alias("revenue"),
@@ -240,8 +240,7 @@ def refresh_latest_month(store: TableStore, silver: DataFrame, table: str = "gol
 
     The latest (year, month) is one small value brought to the driver, so the
     month filter is a literal: on a month-partitioned silver table only that
-    partition is read.  Keys match NULL to NULL.  Only the touched month
-    partitions of the gold table are rewritten; other months stay as stored.
+    partition is read.  Keys match NULL to NULL.  Other months of the gold table stay as stored.
     """
     latest = silver.agg(F.max(F.struct(*MONTH_PARTITIONS)).alias("m")).first()["m"]
     if latest is None:
@@ -252,8 +251,6 @@ def refresh_latest_month(store: TableStore, silver: DataFrame, table: str = "gol
     stored = store.read(table).filter((F.col("order_year") == latest["order_year"])
                                       & (F.col("order_month") == latest["order_month"]))
     merged = upsert(stored.select(*fresh.columns), fresh, keys)
-    # Write the merged month to a checkpoint first: its target partition is also being read.
-    merged = merged.checkpoint(eager=True)
     return store.replace_partitions(table, merged, MONTH_PARTITIONS, operation="MERGE",
                                     inputs=["silver_sales_orders"])
 
@@ -278,7 +275,7 @@ ROWS_PER_FILE_TARGET = 1_000_000
 def gold_cluster_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite gold daily revenue clustered on order date and channel group; rows do not change."""
     store = _store(spark, "gold_cluster_compact")
-    store.overwrite("gold_daily_revenue", build_daily_revenue(silver_orders(spark, data_dir)),
+    store.overwrite("gold_daily_revenue", build_daily_revenue(latest_orders(spark, data_dir)),
                     inputs=["silver_sales_orders"])
     rows = store.history("gold_daily_revenue").agg(F.max("rows")).first()[0] or 0
     current = store.read("gold_daily_revenue")
@@ -289,19 +286,35 @@ def gold_cluster_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct customers per order day (HyperLogLog++, exact for small days)."""
-    silver = silver_orders(spark, data_dir)
+    """Approximate distinct customers per order day (one mergeable sketch per day)."""
+    silver = latest_orders(spark, data_dir)
     est = distinct_estimate(silver, [F.to_date("order_date")], "customer_id", "approx_customers", "orders")
     return est.select(F.col("_k0").alias("order_date"), "orders", "approx_customers")
 
 
+def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers with a second fulfilled order within 30, 60 and 90 days, per month of their first.
+
+    Orders are counted per customer and day first, so a window holds at most
+    one row for each day, however many orders a customer has.
+    """
+    days = fulfilled(latest_orders(spark, data_dir)).groupBy("customer_id", F.to_date("order_date").alias("first")).count()
+    per_customer = Window.partitionBy("customer_id").orderBy("first")
+    firsts = (days.select("first", F.row_number().over(per_customer).alias("n"),
+                          F.when(F.col("count") > 1, F.col("first")).otherwise(F.lead("first").over(per_customer)).alias("second"))
+              .filter("n = 1").withColumn("gap", F.datediff("second", "first")))
+    return firsts.groupBy(F.trunc("first", "month").alias("first_order_month")).agg(
+        F.count("*").alias("customers"),
+        *[money.ratio_half_up(F.count_if(F.col("gap") <= d), F.count("*"), 4).alias(f"rate_{d}") for d in (30, 60, 90)])
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order value per category.
 
     The quantile sketch merges map-side, so a category holding most orders is
     summarised in parallel; rank error is about 1/10,000.
     """
-    silver = silver_orders(spark, data_dir)
+    silver = latest_orders(spark, data_dir)
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], 10000)
     return (silver.groupBy("category").agg(F.count("*").alias("orders"), q.alias("_q"))
             .select("category", "orders", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])]))
@@ -309,7 +322,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that gold daily revenue conserves silver's order count and revenue."""
-    silver = silver_orders(spark, data_dir)
+    silver = latest_orders(spark, data_dir)
     daily = build_daily_revenue(silver)
     s = silver.agg(F.count("*").alias("silver_orders"), money.exact_sum("total_amount").alias("_s"))
     g = daily.agg(F.struct(F.sum("order_count").alias("gold_orders"),
@@ -504,3 +517,18 @@ SELECT s.n AS silver_orders, t.n AS gold_orders, s.cents / 100.0 AS silver_reven
   abs(s.cents - t.cents) / 100.0 <= t.groups * 0.005 AS revenue_match
 FROM s, t
 """
+
+CUSTOMER_REPEAT_RATE_SQL = f"""
+WITH {_SILVER}, o AS (
+  SELECT customer_id, CAST(order_date AS DATE) AS d, row_number() OVER (PARTITION BY customer_id ORDER BY order_date) AS rn
+  FROM silver WHERE is_fulfilled
+), c AS (
+  SELECT min(d) FILTER (WHERE rn = 1) AS f, min(d) FILTER (WHERE rn = 2) AS s FROM o GROUP BY customer_id
+), m AS (
+  SELECT CAST(date_trunc('month', f) AS DATE) AS first_order_month, count(*) AS n, count(*) FILTER (WHERE s - f <= 30) AS a,
+    count(*) FILTER (WHERE s - f <= 60) AS b, count(*) FILTER (WHERE s - f <= 90) AS c FROM c GROUP BY ALL
+)
+SELECT first_order_month, n AS customers, ((20000 * a + n) // (2 * n)) / 10000.0 AS rate_30,
+  ((20000 * b + n) // (2 * n)) / 10000.0 AS rate_60, ((20000 * c + n) // (2 * n)) / 10000.0 AS rate_90
+FROM m
+"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.plans.orders import ORDER_COLUMNS, bronze_orders
 from tidewater.session import read_table, run_dir
 from tidewater.sources import schema
@@ -61,7 +60,7 @@ def bronze_snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Numbering runs over the distinct load times only: one row per load run.
     numbered = runs.withColumn("_run", F.row_number().over(Window.orderBy("_ingest_timestamp")))
     store = TableStore(spark, run_dir(spark, "bronze_snapshot_versions"))
-    store.append_runs("bronze_sales_orders", bronze.join(broadcast_if_small(numbered), "_ingest_timestamp"), "_run",
+    store.append_runs("bronze_sales_orders", bronze.join(numbered, "_ingest_timestamp"), "_run",
                       operation="STREAMING UPDATE", inputs=["landing/orders"])
     log = store.history("bronze_sales_orders").select(F.col("version"), F.col("rows").alias("rows_added"))
     # Running totals over the write log: one row per version.

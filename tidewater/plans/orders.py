@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import parse
 from tidewater.operators.dedup import latest_per_key
-from tidewater.session import read_table
+from tidewater.session import read_table, run_dir
+from tidewater.sources.tables import TableStore
 
 # The sixteen data columns of an order landing file, in table order.
 ORDER_COLUMNS = [
@@ -113,11 +114,19 @@ def build_silver_orders(bronze: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver orders: one typed, valid, newest line per order with business columns."""
+def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of silver orders, computed where they are used."""
     return build_silver_orders(bronze_orders(spark, data_dir))
 
 
+def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and replace silver orders: one typed, valid, newest line per order, stamped with the run time."""
+    store = TableStore(spark, run_dir(spark, "silver_orders"))
+    store.overwrite("silver_sales_orders", latest_orders(spark, data_dir).withColumn("_silver_timestamp", F.current_timestamp()),
+                    inputs=["bronze_sales_orders"])
+    return store.read("silver_sales_orders").select(*SILVER_COLUMNS)
+
+
 def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze line with quantity, discount, prices and order date converted; none is lost."""
     return cast_orders(bronze_orders(spark, data_dir)).select(*ORDER_COLUMNS, *PROVENANCE)
@@ -170,8 +179,10 @@ def quarantine(bronze: DataFrame) -> DataFrame:
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines set aside with the reasons they fail the silver contract."""
-    return quarantine(bronze_orders(spark, data_dir))
+    """Order lines set aside in their own table with the reasons they fail the silver contract."""
+    store = TableStore(spark, run_dir(spark, "order_quarantine"))
+    store.overwrite("order_quarantine", quarantine(bronze_orders(spark, data_dir)), inputs=["bronze_sales_orders"])
+    return store.read("order_quarantine")
 
 
 def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,14 +201,12 @@ def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_limit(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Any ten whole rows of silver orders."""
-    return silver_orders(spark, data_dir).select(
+    return latest_orders(spark, data_dir).select(
         "order_id", "customer_id", "status", "total_amount", "order_date").limit(n)
 
 
 def table_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver orders as a table, then read that table as a stream of its files into a copy."""
-    from tidewater.session import run_dir
-    from tidewater.sources.tables import TableStore
     from tidewater.streaming.declarative import stream_table
 
     root = run_dir(spark, "table_stream_read")

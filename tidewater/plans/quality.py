@@ -96,7 +96,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the bronze and silver tables after a full run."""
     tables = {
         "bronze_sales_orders": orders.bronze_orders(spark, data_dir),
-        "silver_sales_orders": orders.silver_orders(spark, data_dir),
+        "silver_sales_orders": orders.latest_orders(spark, data_dir),
         "bronze_customer_events": events.raw_events(spark, data_dir),
         "silver_customer_events": events.build_silver_events(events.raw_events(spark, data_dir)),
         "silver_products": build_silver_products(catalog(spark, data_dir)),

@@ -54,7 +54,11 @@ def infer_text_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         aggs.append(F.count_if(filled).alias(f"{c}|filled"))
         aggs.append(F.count_if(~filled).alias(f"{c}|missing"))
         for t in INFERENCE_ORDER:
-            aggs.append(F.count_if(filled & CONVERTERS[t](c).isNotNull()).alias(f"{c}|{t}"))
+            fits = CONVERTERS[t](c).isNotNull()
+            if t == "timestamp":
+                # A T between date and time converts, but such a column is kept as text.
+                fits &= ~F.col(c).contains("T")
+            aggs.append(F.count_if(filled & fits).alias(f"{c}|{t}"))
     counts = df.agg(*aggs)
     rows = []
     for c in columns:

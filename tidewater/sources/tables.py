@@ -8,9 +8,9 @@ list, so earlier versions stay readable (``read(name, version)``) and a reader
 never sees a half-written version: a version exists only once its log row is
 written.  Bucketed tables (``write_buckets``) keep one part per hash bucket and
 a write replaces only the buckets it touches (copy-on-write).
-Partition replacement (``replace_partitions``) rewrites only the touched
-partitions of the current folder in place, so it keeps no copy of the rows it
-replaces.  The store assumes one writer per table at a time.
+Partition replacement (``replace_partitions``) writes a new version as well, so
+an earlier version never shows new rows.  The store assumes one writer per table
+at a time.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = ("table_name string, version int, operation string, parts array<string>, rows long, "
-              "inputs array<string>, written_at timestamp")
+              "inputs array<string>, written_at timestamp, partition_by array<string>")
 BUCKET = "_bucket"
 
 
@@ -35,6 +37,7 @@ class TableStore:
         spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self._log_path)
         # The single writer keeps the log's version lists in memory after one read.
         self._cache: dict[str, list[tuple[int, list[str]]]] | None = None
+        self._partitioning: dict[tuple[str, int], list[str]] = {}
 
     @property
     def _log_path(self) -> str:
@@ -51,8 +54,9 @@ class TableStore:
     def _versions(self, name: str) -> list[tuple[int, list[str]]]:
         if self._cache is None:
             cache: dict[str, list[tuple[int, list[str]]]] = {}
-            for r in self.history().select("table_name", "version", "parts").collect():
+            for r in self.history().select("table_name", "version", "parts", "partition_by").collect():
                 cache.setdefault(r["table_name"], []).append((r["version"], list(r["parts"])))
+                self._partitioning[r["table_name"], r["version"]] = list(r["partition_by"] or [])
             self._cache = {k: sorted(v) for k, v in cache.items()}
         return list(self._cache.get(name, []))
 
@@ -68,11 +72,13 @@ class TableStore:
         row = self.history(name).filter(F.col("version") == version).agg(F.max("rows")).first()
         return int(row[0] or 0)
 
-    def record(self, entries: Sequence[tuple]) -> None:
-        """Append log rows ``(table, version, operation, folders, rows, inputs)``."""
+    def record(self, entries: Sequence[tuple], partition_by: Sequence[str] = ()) -> None:
+        """Append log rows ``(table, version, operation, folders, rows, inputs)`` of tables with these partition columns."""
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(t, v, op, list(f), int(n), list(i), now) for t, v, op, f, n, i in entries]
+        rows = [(t, v, op, list(f), int(n), list(i), now, list(partition_by)) for t, v, op, f, n, i in entries]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        for t, v, *_ in entries:
+            self._partitioning[t, v] = list(partition_by)
         if self._cache is not None:
             for t, v, _, f, _, _ in entries:
                 self._cache[t] = sorted(self._cache.get(t, []) + [(v, list(f))])
@@ -90,17 +96,20 @@ class TableStore:
         if version is None:
             version = (versions[-1][0] if versions else 0) + 1
         folders = (versions[-1][1] if versions and keep_previous else []) + [f"_v={version}"]
+        if versions and keep_previous:
+            # All folders of a table are read together, so they share their partition columns.
+            partition_by = self._partitioning[name, versions[-1][0]]
         obs = Observation(f"{name}_v{version}_{id(df)}")
         if partition_by:
-            # One writer per partition value keeps the file count to the partition count.
-            df = df.repartition(*partition_by)
+            # Few files for each partition value, while a large partition is split over several tasks.
+            df = df.hint("rebalance", *partition_by)
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._folder(name, version))
         rows = obs.get.get("rows", 0)
         self._last_rows = rows
-        self.record([(name, version, operation, folders, rows, inputs)])
+        self.record([(name, version, operation, folders, rows, inputs)], partition_by)
         return version
 
     def overwrite(self, name: str, df: DataFrame, operation: str = "CREATE OR REPLACE",
@@ -153,21 +162,13 @@ class TableStore:
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
                            operation: str = "MERGE", inputs: Sequence[str] = ()) -> int:
-        """Rewrite only the partitions present in ``df`` inside the current version, in place."""
-        versions = self._versions(name)
-        if not versions:
+        """A new version in which ``df`` takes the place of all rows in the partitions it holds."""
+        if not self.exists(name):
             return self.overwrite(name, df, operation, inputs, partition_by)
-        version, folders = versions[-1]
-        obs = Observation(f"{name}_merge_{version}_{id(df)}")
-        mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (df.repartition(*partition_by).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-             .partitionBy(*partition_by).parquet(f"{self.root}/{name}/{folders[-1]}"))
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-        self.record([(name, version + 1, operation, folders, obs.get.get("rows", 0), inputs)])
-        return version + 1
+        stored, replaced = self.read(name), df.select(*partition_by).distinct()
+        same = reduce(and_, [stored[c].eqNullSafe(replaced[c]) for c in partition_by])
+        kept = stored.join(replaced, same, "left_anti")
+        return self.overwrite(name, kept.unionByName(df), operation, inputs, partition_by)
 
     def write_buckets(self, name: str, df: DataFrame, touched: Sequence[int], operation: str = "MERGE",
                       inputs: Sequence[str] = (), version: int | None = None) -> int:
@@ -184,22 +185,17 @@ class TableStore:
             version = (versions[-1][0] if versions else 0) + 1
         folder = self._folder(name, version)
         obs = Observation(f"{name}_b{version}_{id(df)}")
-        (df.repartition(BUCKET).observe(obs, F.count(F.lit(1)).alias("rows"))
+        (df.hint("rebalance", BUCKET).observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").partitionBy(BUCKET).parquet(folder))
+        rows = obs.get.get("rows", 0)
         written = sorted({int(m) for m in re.findall(r"/_bucket=(\d+)/", " ".join(
-            self.spark.read.parquet(folder).inputFiles()))}) if self._has_files(folder) else []
+            self.spark.read.parquet(folder).inputFiles()))}) if rows else []
         replaced = set(int(b) for b in touched) | set(written)
         previous = versions[-1][1] if versions else []
         parts = [p for p in previous if _bucket_of(p) not in replaced] + [f"_v={version}/{BUCKET}={b}" for b in written]
-        self.record([(name, version, operation, parts, obs.get.get("rows", 0), inputs)])
+        self.record([(name, version, operation, parts, rows, inputs)])
         return version
 
-    def _has_files(self, folder: str) -> bool:
-        try:
-            return bool(self.spark.read.parquet(folder).inputFiles())
-        except Exception:
-            return False
-
     # ----------------------------------------------------------------- read
     def read(self, name: str, version: int | None = None, buckets: Sequence[int] | None = None,
              keep_bucket: bool = False) -> DataFrame:
@@ -215,8 +211,8 @@ class TableStore:
         if not parts:
             return None
         paths = [f"{self.root}/{name}/{p}" for p in parts]
-        # Bucket folders of one table share its schema; other versions may have widened it.
-        merge = "false" if all(_bucket_of(p) is not None for p in parts) else "true"
+        # One write has one schema, and so have the buckets of a table; other versions may have widened it.
+        merge = "false" if len(parts) == 1 or all(_bucket_of(p) is not None for p in parts) else "true"
         df = (self.spark.read.option("mergeSchema", merge).option("basePath", f"{self.root}/{name}")
               .parquet(*paths).drop("_v"))
         return df if keep_bucket or BUCKET not in df.columns else df.drop(BUCKET)
