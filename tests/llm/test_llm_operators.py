@@ -50,6 +50,17 @@ def test_lines_stay_where_they_first_occur(spark):
     assert spared[2] == rows[1][1]
 
 
+def test_allowed_edits_grow_with_the_line(spark):
+    words = prose(31, 100).replace("\n", " ").split()
+    edited = list(words)
+    for at in (3, 40, 77):
+        edited[at] = "exchanged"
+    third = words[:50] + ["different"] * 50
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate((words, edited, third))], "doc_id long, text string")
+    got = dict(line_duplicates.drop_repeated_lines(frame).collect())
+    assert got == {0: " ".join(words), 1: "", 2: " ".join(third)}
+
+
 def test_encoding_equals_the_library_and_decodes_back(spark):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

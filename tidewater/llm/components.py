@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                      refine: Callable[[DataFrame], DataFrame] | None = None, every_hub: bool = False) -> DataFrame:
+                      refine: Callable[[DataFrame], DataFrame] | None = None, every_hub: bool = False, small: int = 0) -> DataFrame:
     """``node``, ``root`` of all nodes linked with another; ``members`` (``bucket``, ``node``) says who may be linked.
 
     ``verify`` keeps the true links of pairs (``a``, ``b``).  Every node is first
@@ -40,7 +40,8 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     components there.  So all links count, but the pairs inside a component
     aren't listed, and a large group of near copies costs time in proportion
     to its size.  ``refine`` may deal the nodes of unsettled buckets into smaller
-    ones first, in which all links still meet.
+    ones first, in which all links still meet; buckets of up to ``small`` nodes
+    stay as they are.
 
     A node is first compared with the smallest node that most of its buckets
     name, or with ``every_hub`` with those of all its buckets.  That suits nodes
@@ -57,8 +58,10 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
 
     placed = _placed(members, roots)
     if refine:
-        unsettled = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-        placed = _placed(refine(placed.join(unsettled, "bucket").select("node").distinct()), roots)
+        unsettled = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n")).where("least < most")
+        unsettled = placed.join(unsettled, "bucket")
+        finer = _placed(refine(unsettled.where(F.col("n") > small).select("node").distinct()), roots)
+        placed = finer.union(unsettled.where(F.col("n") <= small).select("bucket", "node", "root")) if small else finer
     largest = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest")))
     strays = placed.join(largest, "bucket").where("root != largest").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))

@@ -1,10 +1,16 @@
 """Lines that repeat across a corpus, also with small edits, kept once.
 
-A line cut into one segment more than the allowed edits shares at least one
-whole segment with any line that near.  So lines meet in buckets of equal
-segments: each line's own, and the substrings of it that may be a segment of a
-shorter line, at the few places where one can lie.  The edit distance of those
-that meet is computed in a band as wide as the allowed edits.
+Lines are near if they differ by one character, or by one word for every
+WORDS_PER_EDIT they have: the allowed edits grow with the line, and an exchanged
+word is one edit however long it is.
+
+Near lines meet in buckets.  A short line is cut into one segment more than the
+allowed characters, so it shares a whole segment with any line that near: the
+buckets are each line's own segments, and the substrings of it that may be a
+segment of a shorter line.  Of a longer line, an edited word changes at most RUN
+of its runs of RUN words.  So if all runs are put in one order, whatever it is,
+near lines share one of their first RUN * edits + 1.  The distance of those that
+meet is computed in a band as wide as the allowed edits.
 """
 
 from __future__ import annotations
@@ -15,7 +21,15 @@ from tidewater.llm.components import linked_in_buckets
 from tidewater.llm.membership import may_contain
 from tidewater.session import read_table, written
 
+#: Edited characters allowed in any line.
 MAX_EDITS = 1
+#: One word may be exchanged, added or left out for each so many of the shorter line.
+WORDS_PER_EDIT = 16
+RUN = 3
+#: Lines of buckets up to this size are compared without dealing them into finer ones.
+SMALL_BUCKET = 16
+#: Words end at spaces and tabs; in scripts written without it, each character is a word.
+_BETWEEN = r"[ \t]|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF])"
 #: Shorter lines repeat by chance and stay.
 MIN_CHARACTERS = 20
 #: Lines that share a segment but differ otherwise are compared only if they agree outside one of so many pieces.
@@ -49,6 +63,52 @@ def _all_but_one_piece(line: str) -> Column:
     return F.expr(f"array({', '.join(found)})")
 
 
+def _word_hashes(line: str) -> Column:
+    """A hash for each word, with the word's length in the last six bits."""
+    # A single space is much faster to split at than a pattern.
+    plain = (F.octet_length(line) == F.length(line)) & ~F.contains(F.col(line), F.lit("\t"))
+    return F.transform(F.when(plain, F.split(line, " ")).otherwise(F.split(line, _BETWEEN)), lambda word: (
+        F.xxhash64(word).bitwiseAND(F.lit(-64)).bitwiseOR(F.least(F.length(word), F.lit(63)))))
+
+
+def _runs(words: str) -> Column:
+    """Hashes of all runs of RUN words, each once.  Those of longer words are smaller, because they are rarer."""
+    run = [f"get({words}, i + {k})" for k in range(RUN)]
+    longer = " - ".join(["255", *(f"({word} & 63)" for word in run)])
+    value = f"shiftleft({longer}, 55) | (xxhash64({', '.join(run)}) & {2**55 - 1}L)"
+    return F.expr(f"array_distinct(slice(transform({words}, (w, i) -> {value}), 1, greatest(0, size({words}) - {RUN - 1})))")
+
+
+def _buckets(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``node``, ``bucket``: lines within the allowed edits share a bucket."""
+    words = lines.select("node", "line", _word_hashes("line").alias("words"))
+    # An edited character changes two words at most, so longer lines need no segments.
+    segments = F.when(F.size("words") <= 2 * max_edits * WORDS_PER_EDIT, _segments("line", max_edits)).otherwise(F.array())
+    first = F.when(F.size("words") >= WORDS_PER_EDIT, F.slice(
+        F.sort_array(_runs("words")), 1, F.expr(f"{RUN} * (size(words) div {WORDS_PER_EDIT}) + 1").cast("int"))).otherwise(F.array())
+    return words.select("node", F.explode(F.array_distinct(F.concat(segments, first))).alias("bucket"))
+
+
+def _finer_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
+    """As ``_buckets``, with the rarest runs first: a passage that many lines hold brings together only those with little else."""
+    words = written(lines.select("node", "line", _word_hashes("line").alias("words")), "line-words")
+    short = words.where(F.size("words") <= 2 * max_edits * WORDS_PER_EDIT)
+    pieces = _all_but_one_piece("line") if max_edits == 1 else _segments("line", max_edits)
+    runs = (words.where(F.size("words") >= WORDS_PER_EDIT)
+            .select("node", F.expr(f"{RUN} * (size(words) div {WORDS_PER_EDIT}) + 1").alias("needed"), F.explode(_runs("words")).alias("bucket")))
+    times = runs.groupBy("bucket").agg(F.count("*").alias("times"))
+    # A line's runs are as many as its words, so its group is no larger than the line.
+    rarest = (runs.join(times, "bucket").groupBy("node", "needed").agg(F.sort_array(F.collect_list(F.struct("times", "bucket"))).alias("runs"))
+              .select("node", F.explode(F.expr("slice(runs, 1, cast(needed as int)).bucket")).alias("bucket")))
+    return short.select("node", F.explode(F.array_distinct(pieces)).alias("bucket")).union(rarest)
+
+
+def _as_characters(line: str) -> Column:
+    """A line with each word as one of a million characters, chosen by its hash."""
+    return F.decode(F.unhex(F.array_join(F.transform(
+        _word_hashes(line), lambda h: F.lpad(F.hex(F.pmod(F.shiftright(h, 6), F.lit(1 << 20)) + (1 << 16)), 8, "0")), "")), "UTF-32")
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """Every line long enough to count, with its place."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -65,8 +125,10 @@ def _near(pairs: DataFrame, documents: DataFrame, max_edits: int) -> DataFrame:
     pairs = written(pairs, "line-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     lines = _texts(needed, documents)
-    both = pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
-    return both.where(F.levenshtein("line_a", "line_b", max_edits) >= 0).select("a", "b")
+    lines = lines.withColumn("words", _as_characters("line"))
+    both = pairs.join(lines.toDF("a", "line_a", "words_a"), "a").join(lines.toDF("b", "line_b", "words_b"), "b")
+    words = F.expr(f"levenshtein(words_a, words_b, cast(least(length(words_a), length(words_b)) div {WORDS_PER_EDIT} as int))")
+    return both.where((words >= 0) | (F.levenshtein("line_a", "line_b", max_edits) >= 0)).select("a", "b")
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -77,13 +139,15 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     texts have no lines.
     """
     lines = _lines(documents)
-    segments = lines.select("node", F.explode(F.array_distinct(_segments("line", max_edits))).alias("bucket")).distinct()
 
     def refine(nodes: DataFrame) -> DataFrame:
-        lines = _texts(written(nodes, "unsettled-lines"), documents)
-        return lines.select("node", F.explode(F.array_distinct(_all_but_one_piece("line"))).alias("bucket"))
+        return _finer_buckets(_texts(written(nodes, "unsettled-lines"), documents), max_edits)
 
-    roots = linked_in_buckets(segments, lambda pairs: _near(pairs, documents, max_edits), refine if max_edits == 1 else None)
+    buckets = _buckets(lines, max_edits)
+    # Most buckets hold one line only; they are left out before anything else is done with them.
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("bucket")
+    members = written(buckets.join(shared, "bucket").select("bucket", "node").distinct(), "shared-buckets")
+    roots = linked_in_buckets(members, lambda pairs: _near(pairs, documents, max_edits), refine, small=SMALL_BUCKET)
 
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), "text_key", "at")
     firsts = (lines.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "node", "left"))
