@@ -45,11 +45,16 @@ def test_lines_stay_where_they_first_occur(spark):
     rows = [(1, f"{line}\nshort\n{other}"), (2, f"{line[:-1]}2\nshort"), (3, f"own words of this document here\n{other}"), (4, None), (5, "")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     got = dict(line_duplicates.drop_repeated_lines(frame).collect())
-    assert got == {1: rows[0][1], 2: "short", 3: "own words of this document here", 4: None, 5: ""}
+    assert got == {1: rows[0][1], 2: "", 3: "own words of this document here", 4: None, 5: ""}
     spared = dict(line_duplicates.drop_repeated_lines(frame, spared_share=0.5).collect())
     assert spared[2] == rows[1][1]
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    frame = spark.createDataFrame([(1, "Read more\n\nPage 1"), (2, "Read more\n\nPage 2")], "doc_id long, text string")
+    assert dict(line_duplicates.drop_repeated_lines(frame).collect()) == {1: "Read more\n\nPage 1", 2: "\nPage 2"}
+
+
 def test_allowed_edits_grow_with_the_line(spark):
     words = prose(31, 100).replace("\n", " ").split()
     edited = list(words)

@@ -30,7 +30,7 @@ RUN = 3
 SMALL_BUCKET = 16
 #: Words end at spaces and tabs; in scripts written without it, each character is a word.
 _BETWEEN = r"[ \t]|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF])"
-#: Shorter lines repeat by chance and stay.
+#: Shorter lines are repeated only if they are equal: one edit can make another line of them.
 MIN_CHARACTERS = 20
 #: Lines that share a segment but differ otherwise are compared only if they agree outside one of so many pieces.
 PIECES = 16
@@ -110,9 +110,9 @@ def _as_characters(line: str) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line long enough to count, with its place."""
+    """Every line that isn't blank, with its place."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.where(F.length("line") >= MIN_CHARACTERS).withColumn("node", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
 
 
 def _texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     def refine(nodes: DataFrame) -> DataFrame:
         return _finer_buckets(_texts(written(nodes, "unsettled-lines"), documents), max_edits)
 
-    buckets = _buckets(lines, max_edits)
+    buckets = _buckets(lines.where(F.length("line") >= MIN_CHARACTERS), max_edits)
     # Most buckets hold one line only; they are left out before anything else is done with them.
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("bucket")
     members = written(buckets.join(shared, "bucket").select("bucket", "node").distinct(), "shared-buckets")
