@@ -17,8 +17,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts made mostly of repeated lines are copies; they stay whole for the next stage."""
-    return line_duplicates.drop_repeated_lines(docs, spared_share=0.5)
+    """Near copies of one other text stay whole, so that the next stage finds them."""
+    return line_duplicates.drop_repeated_lines(docs, spared_similarity=0.9)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tidewater.llm import (chat, contamination, language_model, line_duplicates,
                            secrets, tokens, toxicity)
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ra", "tu", "ves") for b in ("n", "rt", "sel", "dor", "ph", "qui", "zem", "bol")]
+BASE62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 DOCS = "doc_id long, text string, lang string, id long, node string"
 
 
@@ -46,8 +47,13 @@ def test_lines_stay_where_they_first_occur(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     got = dict(line_duplicates.drop_repeated_lines(frame).collect())
     assert got == {1: rows[0][1], 2: "", 3: "own words of this document here", 4: None, 5: ""}
-    spared = dict(line_duplicates.drop_repeated_lines(frame, spared_share=0.5).collect())
-    assert spared[2] == rows[1][1]
+
+
+def test_only_near_copies_of_one_text_are_spared(spark):
+    passage, lines = prose(41, 60), [prose(i, 12) for i in range(50, 70)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines, "one line of its own"])), (3, f"{prose(42, 80)}\n{passage}"), (4, f"{passage}\nshort end")]
+    got = dict(line_duplicates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), spared_similarity=0.9).collect())
+    assert got == dict(rows) | {4: "short end"}
 
 
 def test_short_lines_repeat_only_if_equal(spark):

@@ -134,6 +134,9 @@ def _near(pairs: DataFrame, documents: DataFrame, max_edits: int) -> DataFrame:
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``doc_id``, ``text_key``, ``repeated``: which lines of a text occur in an earlier place, by number from 0.
 
+    ``source`` is the other text that most of its characters come from in equal
+    lines, and ``shared`` how many, line ends included.
+
     Places are ordered by ``doc_id``, text and line.  Texts without such lines
     are left out.  Rows that repeat as a whole count as one text; null and empty
     texts have no lines.
@@ -153,22 +156,33 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     firsts = (lines.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "node", "left"))
     linked = firsts.where("root is not null").groupBy("root").agg(F.min("first").alias("of_root"))
     firsts = (firsts.where("first != last or root is not null").join(linked, "root", "left")
-              .select("node", F.coalesce("of_root", "first").alias("first")))
-    return (lines.select("doc_id", "text_key", "at", "node", place.alias("place")).join(firsts, "node").where("place != first")
-            .groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("repeated")))
+              .select("node", F.coalesce("of_root", "first").alias("first"), F.struct("first.doc", "first.text_key").alias("source")))
+    repeated = (lines.select("doc_id", "text_key", "at", "node", place.alias("place"), (F.length("line") + 1).alias("size"))
+                .join(firsts, "node").where("place != first")
+                .groupBy("doc_id", "text_key", "source").agg(F.collect_set(F.struct("at", "size")).alias("lines")))
+    other = F.expr("source != struct(coalesce(doc_id, 9223372036854775807L) as doc, text_key)")
+    shared = F.when(other, F.expr("aggregate(lines.size, 0L, (sum, size) -> sum + size)")).otherwise(0)
+    return (repeated.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("lines.at")).alias("repeated"), F.max(F.struct(shared.alias("shared"), "source")).alias("most"))
+            .select("doc_id", "text_key", "repeated", "most.source", "most.shared"))
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, spared_share: float = 1.0) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, spared_similarity: float | None = None) -> DataFrame:
     """``documents`` with every repeated line removed from ``text``, except where it first occurs.
 
-    A text keeps all its lines if more than ``spared_share`` of its characters
-    are in repeated ones: then it is a copy, and deleting copies is for document
-    deduplication.  Other columns stay as they are; no row is dropped.
+    With ``spared_similarity``, a text keeps all its lines if it is a near copy of
+    one other text: the characters in lines they share are at least that part of
+    the characters in either.  Deleting copies is for document deduplication.
+    Other columns stay as they are; no row is dropped.
     """
-    found = repeated_lines(documents, max_edits).toDF("_doc", "_key", "_repeated")
+    found = repeated_lines(documents, max_edits).toDF("_doc", "_key", "_repeated", "_source", "_shared")
+    if spared_similarity is not None:
+        source = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64("text").alias("text_key"))
+        lengths = documents.select(source.alias("_source"), F.length("text").alias("_length")).distinct()
+        found = found.join(lengths, "_source", "left")
     rows = documents.join(found, documents["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(documents["text"]) == found["_key"]), "left")
     kept = F.expr("array_join(filter(split(text, '\n'), (line, i) -> not array_contains(_repeated, i)), '\n')")
-    copied = F.length("text") - F.length(kept) > spared_share * F.length("text")
+    copied = F.lit(False) if spared_similarity is None else (
+        F.col("_shared") >= spared_similarity * (F.length("text") + F.col("_length") + 2 - F.col("_shared")))
     text = F.when(F.col("_repeated").isNull() | copied, F.col("text")).otherwise(kept)
     return rows.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns))
 
