@@ -117,6 +117,17 @@ def test_page_text_is_the_article():
     assert [page_text.main_text(x) for x in (None, "", "<p>", "plain", "<b")] == ["", "", "", "plain", "<b"]
 
 
+def test_short_keys_and_keys_of_letters_are_random(spark):
+    # The keys are drawn for this test.
+    draw = random.Random(8)
+    keys = ["".join(draw.choice(letters) for _ in range(n)) for letters, n in
+            ((BASE62, 16), (BASE62, 19), (BASE62[:52], 20), (BASE62[:52], 32))]
+    rows = [(i, f"{prose(i, 300)} {key} {prose(i, 9)}") for i, key in enumerate(keys)]
+    rows += [(i, prose(i, 3000)) for i in range(4, 30)]
+    got = [r for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r["spans"]]
+    assert {r["id"]: [rows[r["id"]][1][s["start"]:s["end"]] for s in r["spans"]] for r in got} == {i: [key] for i, key in enumerate(keys)}
+
+
 def test_secrets_by_form_and_by_model(spark):
     # Invented keys, drawn with fixed seeds.
     drawn = lambda seed, letters: "".join(random.Random(seed).choices(letters, k=40))

@@ -21,8 +21,8 @@ from tidewater.session import read_table, written
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Runs that the models judge: they hold a letter and a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: Runs that the models judge: they hold a letter, as numbers alone look random everywhere.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
 KINDS = ("assign", "access", "hex", "random")
 #: Least log-likelihood ratio for each character of a run.
 MIN_RATIO = 1.0
@@ -88,7 +88,7 @@ def _with_identifiers(pairs: np.ndarray) -> np.ndarray:
 
 
 def random_runs(text: str, ratios: np.ndarray) -> list[tuple[str, int, int]]:
-    """Runs of key characters, mixed of letters and digits, whose ratio is at least MIN_RATIO for each character."""
+    """Runs of key characters with a letter whose ratio is at least MIN_RATIO for each character."""
     found = []
     for m in CANDIDATE.finditer(text):
         codes = _CODE[np.frombuffer(m[0].encode(), np.uint8)]
