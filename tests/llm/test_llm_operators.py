@@ -92,6 +92,13 @@ def test_language_model_base_scores_and_unseen_texts(spark):
     assert got[3]["n_tokens"] == 1 and got[1]["score"] > got[1]["base_score"]
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    from pyspark.sql import functions as F
+    rows = [(i, "one then here" if i % 2 else "two then there") for i in range(20)] + [(20, "one then here"), (21, "one then there")]
+    scores = {r["id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 20).collect()}
+    assert scores[20] > scores[21] + 0.2
+
+
 def test_leaks_survive_exchanged_words(spark):
     item = prose(5, 30).split()
     changed = [*item[:12], "other", *item[13:]]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tidewater.llm.words import mix, texts_as_words
 from tidewater.session import read_table, written
 
-ORDER = 2
+ORDER = 3
 STRENGTH, GROWTH = 3.0, 0.8
 BLOCK_BYTES = 8 << 20
 _BEGIN, _END, _STEP = np.uint64(1), np.uint64(2), np.uint64(0x9E3779B97F4A7C15)
@@ -55,6 +55,16 @@ def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray,
     return row, place, grams
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """Ascending hashes as their differences, highest bytes first: those are mostly zero, so they compress."""
+    return np.diff(grams, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+
+
 def _count_block(order: int, buckets: int):
     """The distinct n-grams of a block with their counts in its training texts, packed by hash range."""
     def run(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
@@ -70,7 +80,7 @@ def _count_block(order: int, buckets: int):
                 out["n"].append(n)
                 out["bucket"].append(int(bucket[first]))
                 out["block"].append(key[0].as_py())
-                out["grams"].append(found[first:last].tobytes())
+                out["grams"].append(_packed(found[first:last]))
                 out["counts"].append(counts[first:last].tobytes())
         return pa.table(out, _COUNTS)
     return run
@@ -81,14 +91,14 @@ _COUNTS = pa.schema([("n", pa.int32()), ("bucket", pa.int64()), ("block", pa.int
 
 def _total(sent: pa.Table) -> pa.Table:
     """For each block that named n-grams of this hash range, their counts in all blocks, in the order it named them."""
-    grams = [np.frombuffer(x, np.uint64) for x in sent["grams"].to_pylist()]
+    grams = [_unpacked(x) for x in sent["grams"].to_pylist()]
     counts = np.concatenate([np.frombuffer(x, np.uint32) for x in sent["counts"].to_pylist()])
     found, at = np.unique(np.concatenate(grams), return_inverse=True)
     total = np.bincount(at, counts, len(found)).astype(np.int64)
     back = np.split(total[at], np.cumsum([len(x) for x in grams])[:-1])
     words = total[found != _BEGIN] if sent["n"][0].as_py() == 1 else total[:0]
     once = np.arange(len(grams)) == 0
-    return pa.table({"n": sent["n"], "bucket": sent["bucket"], "block": sent["block"], "totals": [x.tobytes() for x in back],
+    return pa.table({"n": sent["n"], "bucket": sent["bucket"], "block": sent["block"], "totals": [x.astype(">i8").view(np.uint8).reshape(-1, 8).T.tobytes() for x in back],
                      "tokens": once * words.sum(), "known": once * (words > 0).sum()})
 
 
@@ -99,7 +109,8 @@ def _score_block(order: int, tokens: int, known: int):
         n_of, totals = counted["n"].to_numpy(), counted["totals"].to_pylist()
         p = base = history = n_known = None
         for n, gram in enumerate(grams, 1):
-            own = np.frombuffer(b"".join(x for x, k in zip(totals, n_of) if k == n), np.int64)
+            own = np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(">i8").ravel()
+                                  for x, k in zip(totals, n_of) if k == n])
             seen = own[np.unique(gram, return_inverse=True)[1]].astype(float)
             if n == 1:
                 p = base = (seen + 1) / (tokens + known + 1)
