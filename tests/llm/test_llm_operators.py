@@ -120,10 +120,16 @@ def test_quality_counts_and_verdicts(docs, spark):
 def test_page_text_is_the_article():
     page = """<body><div class="cookie-notice"><p>We use cookies</p></div><nav><a href=x>Home</a></nav><div id=content><h1>A &amp; B</h1>
         <p>Some <b>bold</b>ly&nbsp; written<br>text.<p>More text.</div><div class=comments><p>First!</p></div><script>"</p>"</script></body>"""
-    assert page_text.main_text(page) == "A & B\nSome boldly written text.\nMore text."
+    assert page_text.main_text(page) == "A & B\n\nSome boldly written text.\n\nMore text."
     assert [page_text.main_text(x) for x in (None, "", "<p>", "plain", "<b")] == ["", "", "", "plain", "<b"]
 
 
+def test_labels_count_as_whole_names_and_never_hide_most_of_a_page():
+    text = f"<p>{prose(5, 40)}</p><p>{prose(6, 40)}</p>"
+    for label in ("content has-sidebar", "layout no-sidebar", "widget"):
+        assert page_text.main_text(f'<div class="{label}">{text}</div><div class="site-footer">Imprint</div>') == f"{prose(5, 40)}\n\n{prose(6, 40)}"
+
+
 def test_short_keys_and_keys_of_letters_are_random(spark):
     # The keys are drawn for this test.
     draw = random.Random(8)

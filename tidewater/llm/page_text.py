@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from tidewater.session import read_table
 
 #: Elements whose content is never part of an article's text.
-SKIPPED = frozenset("head script style noscript template nav header footer aside form button select option textarea iframe svg canvas "
+SKIPPED = frozenset("head script style noscript template nav header footer aside button select option textarea iframe svg canvas "
                     "object dialog menu".split())
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title noscript iframe template xmp".split())
@@ -27,20 +27,22 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that stay inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
-#: Words in an element's class, id or role that mark what surrounds an article.
-ASIDE = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|gdpr|popup|modal|nav\w*|menu|breadcrumbs?|"
-                   r"side-?bar|widget|related|recommend\w*|newsletter|subscri\w*|share|sharing|social|comments?|replies|respond|disqus|"
-                   r"footer|header|masthead|pagination|pager|login|search|complementary|contentinfo|hidden)(?![a-z])", re.I)
+#: Names in an element's class, id or role that mark what surrounds an article.
+_ASIDE = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|gdpr|popup|modal|nav\w*|menu|breadcrumbs?|"
+          r"side-?bar|widget|related|recommend\w*|newsletter|subscri\w*|share|sharing|social|comments?|replies|respond|disqus|"
+          r"footer|header|masthead|pagination|pager|login|search|complementary|contentinfo|hidden)")
+#: A name counts as a whole: site-header and ad-banner do, has-sidebar and no-comments don't.
+ASIDE = re.compile(rf"(?<!\S)(?:(?:site|page|main|global|top|bottom|left|right)[-_])*{_ASIDE}(?:[-_]{_ASIDE})*(?!\S)", re.I)
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WHITE = re.compile(r"\s+")
 
 
 class _Node:
-    __slots__ = ("name", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "parts", "skipped", "around", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, name: str, parent: _Node | None, skipped: bool):
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: _Node | None, skipped: bool, around: bool = False):
+        self.name, self.parent, self.skipped, self.around = name, parent, skipped, around
         self.parts: list[_Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -70,7 +72,8 @@ def _tree(page: str) -> list[_Node]:
             if node.name == "p" or node.name == name == "li":
                 open_ = node.parent
         label = " ".join("".join(x) for x in _LABEL.findall(found[3]))
-        node = _Node(name, open_, open_.skipped or name in SKIPPED or bool(label and name != "article" and ASIDE.search(label)))
+        node = _Node(name, open_, open_.skipped or name in SKIPPED,
+                     name == "form" or bool(label and name != "article" and ASIDE.search(label)))
         open_.parts.append(node)
         nodes.append(node)
         if name in RAW:
@@ -82,6 +85,18 @@ def _tree(page: str) -> list[_Node]:
     return nodes
 
 
+def _skip_surroundings(nodes: list[_Node]) -> None:
+    """Skips what surrounds an article, but no container with more than half of the page's text outside links."""
+    plain = dict.fromkeys(nodes, 0)
+    for node in reversed(nodes):
+        if not node.skipped and node.name != "a":
+            plain[node] = sum(len(x.strip()) if isinstance(x, str) else plain[x] for x in node.parts)
+    for node in nodes[1:]:
+        # On a page with little text, a single block of advertising can be most of it.
+        container = any(isinstance(x, _Node) and x.name not in INLINE for x in node.parts)
+        node.skipped = node.skipped or node.parent.skipped or node.around and not (container and 2 * plain[node] > plain[nodes[0]])
+
+
 def _measure(nodes: list[_Node]) -> None:
     for node in reversed(nodes):
         for part in node.parts:
@@ -117,10 +132,11 @@ def _article(nodes: list[_Node]) -> _Node:
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page, one line for each block of text; empty for a null, empty or textless page."""
+    """The article of a page, its blocks of text separated by blank lines; empty for a null, empty or textless page."""
     if not page:
         return ""
     nodes = _tree(page)
+    _skip_surroundings(nodes)
     _measure(nodes)
     blocks: list[list[str]] = [[]]
     stack: list = [_article(nodes)]
@@ -136,7 +152,7 @@ def main_text(page: str | None) -> str:
             border = [] if part.name in INLINE else [None]
             stack.extend([*border, *reversed(part.parts), *border])
     lines = (_WHITE.sub(" ", html.unescape("".join(b))).strip() for b in blocks)
-    return "\n".join(line for line in lines if line)
+    return "\n\n".join(line for line in lines if line)
 
 
 def extract(pages: DataFrame, html_column: str = "html", output_column: str = "text") -> DataFrame:
