@@ -65,10 +65,13 @@ def portions(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.Recor
         row = upto
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and past-the-end byte of every word; words never cross the border of two texts."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First and past-the-end byte of every word; words never cross the border of two texts.
+
+    ``between`` tells for each byte value whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = offsets[1:-1]
@@ -120,3 +123,19 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(width):
         total = total * np.uint64(_BASE) + words[i:len(words) - width + 1 + i]
     return mix(total + np.uint64(width))
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of exactly ``width`` words, put together from runs of 1, 2, 4, .. words."""
+    out, done, part, size = None, 0, words, 1
+    while size <= width:
+        if width & size:
+            out, done = (part if out is None else _joined(out, done, part, size)), done + size
+        part, size = _joined(part, size, part, size), 2 * size
+    return mix(out + np.uint64(width))
+
+
+def _joined(a: np.ndarray, length_a: int, b: np.ndarray, length_b: int) -> np.ndarray:
+    """Unmixed hashes of runs of ``length_a`` words followed by ``length_b`` more, from those of both parts."""
+    b = b[length_a:]
+    return a[:len(b)] * np.uint64(pow(_BASE, length_b, 2**64)) + b[:len(a)]
