@@ -26,7 +26,7 @@ from tidewater.session import read_table, written
 MIN_DOCUMENTS, TOP_TERMS = 30, 50
 #: Added to each count, and the unit of shares.
 SMOOTHING, UNIT = 5, 1_000_000_000
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
