@@ -70,7 +70,8 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Nested values may hold NULL, so they are ordered by their text.
+    return tuple((x is None, str(type(x)), 0 if x is None else str(x) if isinstance(x, tuple) else x) for x in row)
 
 
 def assert_same(df, con, sql: str, ordered: bool = False):

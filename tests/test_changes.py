@@ -1,12 +1,14 @@
 """Change-feed operators against brute-force replays and small hand-made feeds."""
 
 import datetime as dt
+import tempfile
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from tidewater.operators import cdc
 from tidewater.plans import changes
+from tidewater.sources.tables import TableStore
 
 ENVELOPE = ("op string, ts_ms long, before struct<order_id:string,customer_id:string,status:string,"
             "total_amount:double,updated_at:string>, after struct<order_id:string,customer_id:string,"
@@ -121,17 +123,15 @@ def test_scd2_small_case(spark):
 
 def test_auto_cdc_ignores_batch_split_order_and_replay(spark, sf001):
     usable = changes.with_load_batch(changes.usable_changes(spark, sf001))
-    expected1 = canon(cdc.auto_scd1_view(cdc.auto_scd1_state(usable.drop("_batch"))))
-    expected2 = canon(cdc.auto_scd2_from_log(cdc.change_log(usable.drop("_batch"))))
+    want = {True: changes.auto_cdc_scd2(spark, sf001), False: changes.auto_cdc_scd1(spark, sf001)}
     # Three arriving batches in reverse order, the last one replayed.
     parts = [usable.filter(F.col("_batch") % 3 == i).drop("_batch") for i in (2, 1, 0, 0)]
-    state, log, history = None, None, None
-    for part in parts:
-        state = cdc.auto_scd1_apply(state, part).checkpoint()
-        log, history = cdc.auto_scd2_apply(log, history, part)
-        log, history = log.checkpoint(), history.checkpoint()
-    assert canon(cdc.auto_scd1_view(state)) == expected1
-    assert canon(history) == expected2
+    for history, expected in want.items():
+        table = cdc.auto_table(TableStore(spark, tempfile.mkdtemp()), "t", history)
+        for i, part in enumerate(parts, 1):
+            table.apply(part, version=i)
+        table.apply(parts[0], version=4)
+        assert canon(table.read().select(*expected.columns)) == canon(expected)
 
 
 def test_latest_change_and_first_change(spark):

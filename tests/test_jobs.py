@@ -1,13 +1,14 @@
 """Shop jobs whose results have no single exact statement: tolerances, brute force, retries."""
 
 import os
+import random
 import re
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.plans import changes, events, gold, landing, orders
+from tidewater.plans import changes, events, gold, landing, orders, reports
 from tidewater.session import read_table
 from tidewater.sources.tables import TableStore
 from tidewater.streaming.changes import ChangeTablesStream
@@ -112,3 +113,21 @@ def test_cluster_compact_and_incremental_refresh_keep_rows(spark, sf001):
     key = lambda t: tuple((x is None, str(x)) for x in t)
     assert sorted(map(tuple, gold.gold_cluster_compact(spark, sf001).collect()), key=key) == \
         sorted(map(tuple, daily.collect()), key=key)
+
+
+def test_forecast_beats_last_months_value_and_ignores_later_orders(spark, sf001):
+    # Made-up sales: products sell around a level of their own, some months nothing.
+    draw = random.Random(4)
+    sold = {(f"P{p}", m): max(0, round(draw.gauss(p % 7, 2))) for p in range(200) for m in range(100, 112)}
+    frame = lambda rows: spark.createDataFrame([(p, m, n) for (p, m), n in rows.items() if n], "product_id string, month int, units long")
+    months = spark.createDataFrame([(m,) for m in range(109, 113)], "month int")
+    got = {(r["product_id"], r["month"]): r for r in reports.forecast_units(frame(sold), months).collect()}
+    assert len({p for p, _ in got}) == len({p for (p, m), n in sold.items() if n and m < 112})
+    past = [k for k in got if k[1] < 112]
+    assert all(got[k]["actual_units"] == sold[k] for k in past)
+    error = sum(abs(got[k]["forecast_units"] - sold[k]) for k in past)
+    assert error < sum(abs(sold[k[0], k[1] - 1] - sold[k]) for k in past)
+    early = {r["product_id"]: r["forecast_units"] for r in reports.forecast_units(frame({k: n for k, n in sold.items() if k[1] < 110}), months).filter("month = 110").collect()}
+    assert all(abs(got[p, 110]["forecast_units"] - f) < 1e-9 for p, f in early.items())
+    rows = reports.product_demand_forecast(spark, sf001).toPandas()
+    assert rows["month"].nunique() == 4 and (rows["actual_units"].isna() == (rows["month"] == rows["month"].max())).all()

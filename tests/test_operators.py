@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from tidewater.functions import money, parse
 from tidewater.operators import governance as gov
 from tidewater.operators.dedup import latest_per_key
 from tidewater.operators.layout import cluster_by
+from tidewater.operators.merge import merge_when
 from tidewater.operators.quality import Expectation, dq_metrics, expectation_report, keep_expected
 from tidewater.operators.sequence import next_in_key
 from tidewater.operators.tiles import global_rank, ntile
@@ -44,9 +46,10 @@ def test_next_in_key_equals_lead_with_a_hot_key(spark):
     rows = [("hot" if rnd.random() < 0.7 else f"k{rnd.randint(0, 20)}", i, rnd.randint(0, 50)) for i in range(600)]
     rows.append((None, 1, 5))
     df = spark.createDataFrame(rows, "key string, seq int, val int")
-    got = next_in_key(df, ["key"], [F.col("seq").asc()], {"next_val": "val"})
+    df = df.withColumn("time", F.expr("timestamp'2024-01-01' + make_interval(0, 0, 0, seq div 3)"))
+    got = next_in_key(df, ["key"], ["time", "seq"], "val", "next_val", "time")
     want = df.withColumn("next_val", F.lead("val").over(Window.partitionBy("key").orderBy("seq")))
-    assert canon(got.select("key", "seq", "val", "next_val").collect()) == canon(want.collect())
+    assert canon(got.collect()) == canon(want.collect())
 
 
 def test_latest_per_key_prefers_greatest_and_null_lowest(spark):
@@ -139,3 +142,15 @@ def test_rank_within_equals_window_rank(spark):
     got = rank_within(df, ["g"], "v", out="r")
     want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
     assert canon(got.select("g", "v", "id", "r").collect()) == canon(want.collect())
+
+
+def test_merge_clauses_act_in_order_and_ambiguous_rows_fail(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (4, "d")], "k int, v string")
+    source = spark.createDataFrame([(1, "x"), (2, "gone"), (None, "z"), (5, "new"), (6, "gone")], "k int, v string")
+    s = {c: F.col(f"`s.{c}`") for c in ("k", "v")}
+    clauses = dict(matched=[(s["v"] == "gone", None), (s["k"].isNull(), {"v": F.lit("null key")}), (None, {"v": s["v"]})],
+                   not_matched=[(s["v"] != "gone", s)])
+    got = merge_when(target, source, ["k"], **clauses).collect()
+    assert canon(got) == canon([(1, "x"), (None, "null key"), (4, "d"), (5, "new")])
+    with pytest.raises(ValueError, match="several rows"):
+        merge_when(target, source.union(source.limit(1)), ["k"], **clauses)

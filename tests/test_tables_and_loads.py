@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -39,6 +40,9 @@ def test_replace_partitions_touches_only_given_months(spark):
                              ["y", "m"])
     assert sorted((r["m"], r["v"]) for r in store.read("g").collect()) == [(1, "a"), (2, "c"), (3, "d")]
     assert sorted((r["m"], r["v"]) for r in store.read("g", version=1).collect()) == [(1, "a"), (2, "b")]
+    # Only the given months were written, and only their rows count.
+    assert sorted(p.name for p in Path(store.root, "g/_v=2/y=2024").iterdir() if p.is_dir()) == ["m=2", "m=3"]
+    assert store.rows_written("g", 2) == 2
     # An append keeps the table's partition columns, also through a new store object.
     TableStore(spark, store.root).append("g", spark.createDataFrame([(2025, 1, "e")], base.schema))
     assert TableStore(spark, store.root).read("g").count() == 4
@@ -76,13 +80,47 @@ def test_csv_landing_maps_by_header_and_widens(spark):
     assert again.count() == 4
 
 
+def test_no_cell_is_lost_and_no_record_split(spark):
+    root = fresh("landing-")
+    # Made-up order lines: a line break and quotes inside a cell, cells beyond the header, a line that ends early.
+    write(f"{root}/in/1.csv", 'id|city|note\nO1|"Ulm|""x""\n y"|a\nO2|Bonn|b|late|"a|b"\nO3|Kiel\n', 1000)
+    write(f"{root}/in/2.csv", 'id|city|note|more\nO4|"Rom"|c|d\nO5|Rom|c|d|"e\nf"\n', 1001)
+    write(f"{root}/in/3.csv", "city|id\nOslo|O6\nOslo|O7|beyond\n", 1002)
+    rows = {r["id"]: r for r in landing.read_delimited(spark, f"{root}/in").collect()}
+    assert sorted(rows) == ["O1", "O2", "O3", "O4", "O5", "O6", "O7"]
+    assert rows["O1"]["city"] == 'Ulm|"x"\n y' and rows["O1"]["note"] == "a"
+    assert [rows[k]["_surplus"] for k in sorted(rows)] == [[], ["late", "a|b"], [], [], ["e\nf"], [], ["beyond"]]
+    assert rows["O3"]["note"] is None and rows["O4"]["more"] == "d" and rows["O6"]["city"] == "Oslo"
+
+
+def test_json_table_is_the_same_for_any_division_into_runs(spark):
+    # Made-up records: later files bring fields at two depths, a wider number and an object where there was none.
+    files = ['{"id":"A","n":1,"user":{"name":"x"},"gone":null}\n', '{"id":"B","n":2.5,"user":{"name":"y","at":{"zip":"1"}}}\n',
+             '{"id":"C","extra":[{"k":1}],"user":null}\n{"id":"C","extra":[{"k":2,"l":"z"}]}\n']
+    seen = []
+    for division in ([[0, 1, 2]], [[0], [1, 2]], [[2], [0], [], [1]]):
+        root = fresh("landing-")
+        store = TableStore(spark, f"{root}/tables")
+        os.makedirs(f"{root}/in")
+        for run in division:
+            for i in run:
+                write(f"{root}/in/{i}.json", files[i], 1000 + i)
+            table = landing.JsonLanding(spark, f"{root}/in", store, "t", f"{root}/ck", path_root=root).run() if store.exists("t") or run else None
+        table = table.drop("_ingest_timestamp")
+        seen.append((table.select(*sorted(table.columns)).schema.simpleString(), sorted(table.select(F.to_json(F.struct(*sorted(table.columns)))).toPandas().iloc[:, 0])))
+        # Each file was written once.
+        assert store.history("t").agg(F.sum("rows")).first()[0] == 4
+    assert seen[0] == seen[1] == seen[2]
+    assert "at:struct<zip:string>" in seen[0][0] and "n:double" in seen[0][0] and "extra:array<struct<k:bigint,l:string>>" in seen[0][0]
+
+
 def test_retried_batch_adds_nothing(spark):
     root = fresh("landing-")
     land = f"{root}/in"
     write(f"{land}/1.csv", "order_id|status\nO1|a\nO2|b\n", 1000)
     store = TableStore(spark, f"{root}/tables")
     loader = landing.CsvLanding(spark, land, store, "bronze", f"{root}/ck")
-    batch = spark.read.text(land).select("value", "_metadata")
+    batch = spark.read.format("binaryFile").load(land).select("path")
     loader._batch(batch, 0)
     loader._batch(batch, 0)  # the same micro-batch delivered again after a failure
     assert store.read("bronze").count() == 2

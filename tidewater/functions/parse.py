@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z is the very end of the text; $ would also match before a final line break.
 # Whole-number text, white space around it ignored.
-WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)\s*$"
+WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)\s*\z"
 # Plain decimal text: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # 'yyyy-MM-dd HH:mm:ss', or the same with 'T' between date and time.
-LOCAL_DATETIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+LOCAL_DATETIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 # ISO-8601 date-time with optional fraction and optional zone (Z or +hh:mm / -hh:mm).
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -51,6 +52,3 @@ def iso_timestamp(c: Column | str) -> Column:
     c = _col(c)
     return F.when(c.rlike(ISO_DATETIME), c.try_cast("timestamp"))
 
-
-def is_whole_number_text(c: Column | str) -> Column:
-    return _col(c).rlike(WHOLE_NUMBER)

@@ -9,8 +9,8 @@ Two families live here:
 * batch-ordered merges (``scd1_from_batches``, ``scd2_from_batches`` and the
   one-batch ``scd2_apply_batch``) reproduce applying load runs one after the
   other to a table, including their known blind spots;
-* order-independent forms (``auto_scd1``, ``auto_scd2`` and their incremental
-  ``*_apply`` steps) give the same result for any batch split, order or replay.
+* order-independent tables (``auto_table``) end the same for any batch split, order
+  or replay.
 
 Per-key work is either a max-of-struct aggregate (partial aggregation keeps
 hot keys cheap) or runs over rows already reduced to one per key and batch.
@@ -26,8 +26,11 @@ from pyspark.sql.types import (BooleanType, DoubleType, StringType, StructField,
                                TimestampType)
 
 from tidewater.functions.parse import iso_timestamp
+from tidewater.operators.apply_changes import ChangeTable
 from tidewater.operators.dedup import latest_per_key
+from tidewater.operators.merge import merge_when
 from tidewater.operators.sequence import next_in_key
+from tidewater.sources.tables import TableStore
 
 OPERATIONS = ["INSERT", "UPDATE", "DELETE"]
 PAYLOAD = ["customer_id", "status", "total_amount", "updated_at"]
@@ -87,11 +90,6 @@ def preference() -> list[Column]:
     return [F.col("ts_ms")] + [F.col(c) for c in TIE_BREAK]
 
 
-def ascending_preference() -> list[Column]:
-    """The same order as ``preference`` ascending, so the preferred row comes last."""
-    return [F.col(c).asc_nulls_first() for c in ["ts_ms"] + TIE_BREAK]
-
-
 def latest_change(changes: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """The newest change per key, deletes included."""
     return latest_per_key(changes, list(keys), preference())
@@ -102,19 +100,10 @@ def first_change(changes: DataFrame, key: str = "order_id") -> DataFrame:
     return changes.groupBy(key).agg(F.min("event_ts").alias("first_change_ts"))
 
 
-def versions(changes: DataFrame, keys: Sequence[str] = ("order_id",), bounded: bool = False) -> DataFrame:
+def versions(changes: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """Type-2 version rows: each INSERT or UPDATE is valid from its commit time to the key's
-    next change (deletes included); the last one stays open.
-
-    ``bounded`` input (one micro-batch) may chain with a per-key ``lead``
-    window, as no key can hold more rows than the batch; unbounded input is
-    chained through a global ordering so a hot key is spread over many tasks.
-    """
-    if bounded:
-        w = Window.partitionBy(*keys).orderBy(*ascending_preference())
-        chained = changes.withColumn("effective_end", F.lead("event_ts").over(w))
-    else:
-        chained = next_in_key(changes, keys, ascending_preference(), {"effective_end": "event_ts"})
+    next change (deletes included); the last one stays open."""
+    chained = next_in_key(changes, keys, ["ts_ms"] + TIE_BREAK, "event_ts", "effective_end", "event_ts")
     return (chained.filter(F.col("op") != "DELETE")
             .withColumns({"effective_start": F.col("event_ts"),
                           "is_current": F.col("effective_end").isNull(),
@@ -163,9 +152,8 @@ def scd1_from_batches(changes: DataFrame, state: DataFrame | None = None, key: s
         F.col("_last._last_updated").alias("_last_updated"))
 
 
-def _batch_versions(changes: DataFrame, key: str, batch: str,
-                    bounded: bool = False) -> tuple[DataFrame, DataFrame]:
-    local = versions(changes, [key, batch], bounded=bounded)
+def _batch_versions(changes: DataFrame, key: str, batch: str) -> tuple[DataFrame, DataFrame]:
+    local = versions(changes, [key, batch])
     touched = changes.groupBy(key, batch).agg(F.min("event_ts").alias("_close_at"))
     return local, touched
 
@@ -190,7 +178,7 @@ def scd2_from_batches(changes: DataFrame, key: str = "order_id", batch: str = "_
 def scd2_apply_batch(state: DataFrame | None, batch_changes: DataFrame, key: str = "order_id") -> DataFrame:
     """One batch onto a stored type-2 table: close current rows of touched keys, append versions."""
     staged = batch_changes.withColumn("_one_batch", F.lit(0))
-    local, touched = _batch_versions(staged, key, "_one_batch", bounded=True)
+    local, touched = _batch_versions(staged, key, "_one_batch")
     new_rows = local.select(*SCD2_COLUMNS)
     if state is None:
         return new_rows
@@ -207,52 +195,15 @@ def scd2_apply_batch(state: DataFrame | None, batch_changes: DataFrame, key: str
 # ----------------------------------------------------------- order-independent
 
 
-def auto_scd1_state(changes: DataFrame, key: str = "order_id") -> DataFrame:
-    """Newest change per key with tombstones kept: the state of the order-independent type-1 table."""
-    return latest_change(changes, [key]).select(key, "op", "ts_ms", "event_ts", *PAYLOAD, *TIE_BREAK[:2])
-
-
-def auto_scd1_apply(state: DataFrame | None, batch_changes: DataFrame, key: str = "order_id") -> DataFrame:
-    """Merge one arriving batch into the tombstoned state; the newest change per key wins."""
-    incoming = auto_scd1_state(batch_changes, key)
-    if state is None:
-        return incoming
-    touched = incoming.select(key)
-    untouched = state.join(touched, key, "left_anti")
-    contested = state.join(touched, key, "left_semi").unionByName(incoming)
-    return untouched.unionByName(latest_change(contested, [key]))
-
-
-def auto_scd1_view(state: DataFrame, key: str = "order_id") -> DataFrame:
-    """What readers see: live rows only, without the change columns."""
-    return state.filter(F.col("op") != "DELETE").select(key, *PAYLOAD)
-
-
 def change_log(changes: DataFrame, key: str = "order_id") -> DataFrame:
     """Usable changes reduced to one per key and commit time, the preferred one; replays vanish."""
     return latest_change(changes, [key, "ts_ms"])
 
 
-def auto_scd2_from_log(log: DataFrame, key: str = "order_id") -> DataFrame:
-    """Full version history from a deduplicated change log."""
-    cols = [key] + PAYLOAD + ["effective_start", "effective_end", "is_current"]
-    return versions(log, [key]).select(*cols)
-
-
-def auto_scd2_apply(log: DataFrame | None, history: DataFrame | None, batch_changes: DataFrame,
-                    key: str = "order_id") -> tuple[DataFrame, DataFrame]:
-    """Merge one arriving batch: update the change log, rebuild only the touched keys' versions."""
-    incoming = change_log(batch_changes, key)
-    if log is None or history is None:
-        return incoming, auto_scd2_from_log(incoming, key)
-    touched = incoming.select(key).distinct()
-    new_log = (log.join(incoming.select(key, "ts_ms"), [key, "ts_ms"], "left_anti")
-               .unionByName(latest_change(
-                   log.join(incoming.select(key, "ts_ms"), [key, "ts_ms"], "left_semi").unionByName(incoming),
-                   [key, "ts_ms"])))
-    rebuilt = auto_scd2_from_log(new_log.join(touched, key, "left_semi"), key)
-    kept = history.join(touched, key, "left_anti")
-    return new_log, kept.unionByName(rebuilt)
+def auto_table(store: TableStore, name: str, history: bool) -> ChangeTable:
+    """The orders table, or its history, that doesn't depend on how the change feed arrives."""
+    return ChangeTable(store, name, ["order_id"], "event_ts", "op = 'DELETE'", TIE_BREAK,
+                       left_out=["op", "ts_ms", "event_ts", "_source_file", "_ingest_timestamp"], history=history)
 
 
 def scd1_merge_batch(target: DataFrame | None, batch_changes: DataFrame, key: str = "order_id") -> DataFrame:
@@ -262,8 +213,6 @@ def scd1_merge_batch(target: DataFrame | None, batch_changes: DataFrame, key: st
     a DELETE sets the flag and time, anything else replaces the values.  Keys
     not in the table are inserted unless the change is a DELETE.
     """
-    from tidewater.operators.merge import merge_when
-
     latest = latest_change(batch_changes, [key]).select(key, "op", "event_ts", *PAYLOAD)
     now = F.current_timestamp()
     if target is None:
@@ -276,9 +225,7 @@ def scd1_merge_batch(target: DataFrame | None, batch_changes: DataFrame, key: st
 
     newer = s("event_ts") > F.col("`t._event_ts`")
     is_delete = s("op") == "DELETE"
-    matched_set = {c: F.when(is_delete, F.col(f"`t.{c}`")).otherwise(s(c)) for c in PAYLOAD}
-    matched_set.update({"_is_deleted": is_delete, "_event_ts": s("event_ts"), "_last_updated": now})
-    insert_values = {key: s(key), **{c: s(c) for c in PAYLOAD}, "_is_deleted": F.lit(False),
-                     "_event_ts": s("event_ts"), "_last_updated": now}
-    return merge_when(target, latest, [key], matched_condition=newer, matched_set=matched_set,
-                      insert_condition=~is_delete, insert_values=insert_values, check_unique=False)
+    stamp = {"_is_deleted": is_delete, "_event_ts": s("event_ts"), "_last_updated": now}
+    values = {c: s(c) for c in PAYLOAD}
+    return merge_when(target, latest, [key], matched=[(newer & is_delete, stamp), (newer, values | stamp)],
+                      not_matched=[(~is_delete, {key: s(key)} | values | stamp)], check_unique=False)

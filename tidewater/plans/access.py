@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import governance as gov
+from tidewater.operators.apply_changes import ChangeTable, arrivals
 from tidewater.plans.orders import latest_orders
 from tidewater.session import read_table, run_dir
 from tidewater.sources.tables import TableStore
@@ -83,6 +84,17 @@ def pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("table_name", "column_name"))
 
 
+def tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tag each table or column carried, from when until when, kept up to date as commands arrive."""
+    commands = (read_table(spark, data_dir, "tag_commands").filter(F.col("action").isin("SET", "UNSET"))
+                .withColumn("table_name", gov.ascii_lower("table_name")))
+    history = ChangeTable(TableStore(spark, run_dir(spark, "tag_history")), "tag_history", ["securable", "table_name", "column_name", "tag_key"],
+                          "issued_at", "action = 'UNSET'", ["command_id"], left_out=["action", "command_id"], history=True)
+    for batch in arrivals(commands, "issued_at"):
+        history.apply(batch, inputs=["tag_commands"])
+    return history.read().select("securable", "table_name", "column_name", "tag_key", "tag_value", "effective_start", "effective_end", "is_current")
+
+
 # ------------------------------------------------------------- reference SQL
 
 _TAG_REPLAY = """
@@ -147,3 +159,16 @@ SELECT persona, CAST(rank AS INTEGER) AS rank, customer_state, orders FROM (
   SELECT *, row_number() OVER (PARTITION BY persona ORDER BY orders DESC, customer_state NULLS LAST) AS rank FROM c)
 WHERE rank <= 10
 """)
+
+TAG_HISTORY_SQL = """
+WITH kept AS (
+  SELECT securable, lower(table_name) AS table_name, column_name, tag_key, tag_value, action, issued_at FROM tag_commands
+  WHERE action IN ('SET', 'UNSET')
+  QUALIFY row_number() OVER (PARTITION BY securable, lower(table_name), column_name, tag_key, issued_at ORDER BY command_id DESC) = 1
+), chained AS (
+  SELECT *, lead(issued_at) OVER (PARTITION BY securable, table_name, column_name, tag_key ORDER BY issued_at) AS effective_end FROM kept
+)
+SELECT securable, table_name, column_name, tag_key, tag_value, issued_at AS effective_start, effective_end,
+  effective_end IS NULL AS is_current
+FROM chained WHERE action = 'SET'
+"""

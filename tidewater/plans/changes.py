@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parse import iso_timestamp
 from tidewater.operators import cdc
+from tidewater.operators.apply_changes import arrivals
 from tidewater.operators.merge import conform
 from tidewater.session import read_table, run_dir
 from tidewater.sources.tables import TableStore
@@ -42,8 +43,13 @@ def build_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.scd2_from_batches(with_load_batch(usable_changes(spark, data_dir)))
 
 
-def build_auto_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.auto_scd2_from_log(cdc.change_log(usable_changes(spark, data_dir)))
+def build_auto(spark: SparkSession, data_dir: str, history: bool) -> DataFrame:
+    """The order-independent orders table, or its history, after every arriving batch is applied."""
+    name = "silver_orders_history" if history else "silver_orders_current"
+    table = cdc.auto_table(TableStore(spark, run_dir(spark, name)), name, history)
+    for batch in arrivals(usable_changes(spark, data_dir), "_ingest_timestamp"):
+        table.apply(batch, inputs=["bronze_orders_cdc"])
+    return table.read()
 
 
 # ---------------------------------------------------------------- queries
@@ -112,12 +118,12 @@ def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auto_cdc_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state per order, independent of arrival order; deleted orders are absent."""
-    return cdc.auto_scd1_view(cdc.auto_scd1_state(usable_changes(spark, data_dir)))
+    return build_auto(spark, data_dir, history=False).select("order_id", *cdc.PAYLOAD)
 
 
 def auto_cdc_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full version history per order, independent of arrival order and replays."""
-    return build_auto_scd2(spark, data_dir)
+    return build_auto(spark, data_dir, history=True).select("order_id", *cdc.PAYLOAD, "effective_start", "effective_end", "is_current")
 
 
 def cdc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +170,7 @@ def scd2_single_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_as_of_snapshot(spark: SparkSession, data_dir: str, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
     """Every order's state at a past instant, read from the type-2 history as [start, end)."""
     t = F.lit(instant).cast("timestamp")
-    history = build_auto_scd2(spark, data_dir)
+    history = build_auto(spark, data_dir, history=True)
     alive = (F.col("effective_start") <= t) & (F.col("effective_end").isNull() | (F.col("effective_end") > t))
     return history.filter(alive).select("order_id", *cdc.PAYLOAD, "effective_start")
 

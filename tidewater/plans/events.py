@@ -53,12 +53,17 @@ def flatten(events: DataFrame) -> DataFrame:
 
 
 def build_silver_events(events: DataFrame) -> DataFrame:
-    """Flattened events with id, user and time present, one row per event id (newest load wins)."""
-    flat = flatten(events).filter(
-        F.col("event_id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    # Rows still tied after load time and file should be copies; if not, the greatest row wins.
-    latest = latest_per_key(flat, ["event_id"], ["_ingest_timestamp", "_source_file"])
-    return latest.select(*SILVER_COLUMNS)
+    """Flattened events with id, user and time present, one row per event id (newest load wins).
+
+    Rows that tie on load time and file are ranked by their values as given, in
+    the order of the raw columns, so the choice doesn't depend on how they are typed.
+    """
+    time = F.col("event_time") if isinstance(events.schema["event_time"].dataType, TimestampType) else iso_timestamp("event_time")
+    usable = events.filter(F.col("event_id").isNotNull() & F.col("user.user_id").isNotNull() & time.isNotNull())
+    # A missing struct ranks as one whose fields are all missing.
+    user, product = (F.struct(*[F.col(f"{c}.{f}") for f in events.schema[c].dataType.names]) for c in ("user", "product"))
+    order = ["_ingest_timestamp", "_source_file", "event_type", "event_time", "platform", user, product, "search_query", "referrer"]
+    return flatten(latest_per_key(usable, ["event_id"], order)).select(*SILVER_COLUMNS)
 
 
 def streaming_silver_events(events: DataFrame) -> DataFrame:
@@ -140,6 +145,27 @@ def approx_event_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return est.select(F.col("_k0").alias("event_date"), F.col("_k1").alias("device_type"), "events", "approx_users")
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart additions that the user followed with no purchase, at the same time or up to 24 hours later.
+
+    A purchase that settles an addition is on the same day, not before it, or on
+    the next day, no later than a day after it.  So of each user's day only the last
+    purchase, and of the day after it the first, need to be known: one row for
+    each user and day, however busy the user is.
+    """
+    silver = build_silver_events(raw_events(spark, data_dir))
+    day = F.to_date("event_time")
+    bought = (silver.filter(F.col("event_type") == "purchase").groupBy("user_id", day.alias("day"))
+              .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")))
+    around = bought.select("user_id", F.explode(F.array(
+        F.struct("day", "last", F.lit(None).cast("timestamp").alias("next")),
+        F.struct(F.date_sub("day", 1).alias("day"), F.lit(None).cast("timestamp").alias("last"), F.col("first").alias("next")))).alias("p"))
+    around = around.groupBy("user_id", "p.day").agg(F.max("p.last").alias("last"), F.min("p.next").alias("next"))
+    carts = silver.filter(F.col("event_type") == "add_to_cart").withColumn("day", day).join(around, ["user_id", "day"], "left")
+    settled = (F.col("last") >= F.col("event_time")) | (F.col("next") <= F.col("event_time") + F.expr("INTERVAL 24 HOURS"))
+    return carts.filter(~F.coalesce(settled, F.lit(False))).select("event_id", "user_id", "product_id", "event_time", "unit_price")
+
+
 # ------------------------------------------------------------- reference SQL
 
 ISO = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?'"
@@ -156,7 +182,8 @@ FROM click_events
 
 SILVER_EVENTS_SQL = f"""
 WITH f AS (
-  SELECT event_id, event_type, {_EVENT_TIME} AS event_time, platform, search_query, referrer, _source_file,
+  SELECT event_id, event_type, {_EVENT_TIME} AS event_time, event_time AS time_text, platform, search_query, referrer,
+    _source_file,
     _ingest_timestamp,
     "user".user_id AS user_id, "user".session_id AS session_id, "user".device_type AS device_type,
     "user".browser AS browser, "user".country AS country, "user".city AS city,
@@ -164,12 +191,12 @@ WITH f AS (
     CAST(product.price AS DOUBLE) AS unit_price, product.in_stock AS in_stock
   FROM click_events
 )
-SELECT * FROM f WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_time IS NOT NULL
+SELECT * EXCLUDE (time_text) FROM f WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _ingest_timestamp DESC, _source_file DESC,
-  event_type DESC NULLS LAST, event_time DESC NULLS LAST, platform DESC NULLS LAST, search_query DESC NULLS LAST,
-  referrer DESC NULLS LAST, user_id DESC NULLS LAST, session_id DESC NULLS LAST, device_type DESC NULLS LAST,
-  browser DESC NULLS LAST, country DESC NULLS LAST, city DESC NULLS LAST, product_id DESC NULLS LAST,
-  product_name DESC NULLS LAST, category DESC NULLS LAST, unit_price DESC NULLS LAST, in_stock DESC NULLS LAST) = 1
+  event_type DESC NULLS LAST, time_text DESC NULLS LAST, platform DESC NULLS LAST, user_id DESC NULLS LAST,
+  session_id DESC NULLS LAST, device_type DESC NULLS LAST, browser DESC NULLS LAST, country DESC NULLS LAST,
+  city DESC NULLS LAST, product_id DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST,
+  unit_price DESC NULLS LAST, in_stock DESC NULLS LAST, search_query DESC NULLS LAST, referrer DESC NULLS LAST) = 1
 """
 
 EVENT_DEVICE_ACTIVITY_SQL = f"""
@@ -221,3 +248,11 @@ FROM c, (VALUES ('not_null:event_id'), ('not_null:user_id'), ('not_null:event_ti
 LATERAL (SELECT CASE "check" WHEN 'not_null:event_id' THEN a WHEN 'not_null:user_id' THEN b
   WHEN 'not_null:event_time' THEN c WHEN 'positive:unit_price' THEN d ELSE e END AS bad_rows)
 """
+
+ABANDONED_CARTS_SQL = f"""
+WITH s AS ({SILVER_EVENTS_SQL})
+SELECT event_id, user_id, product_id, event_time, unit_price FROM s AS c
+WHERE event_type = 'add_to_cart' AND NOT EXISTS (
+  SELECT 1 FROM s AS p WHERE p.event_type = 'purchase' AND p.user_id = c.user_id
+    AND p.event_time BETWEEN c.event_time AND c.event_time + INTERVAL 24 HOURS)
+"""

@@ -1,32 +1,43 @@
 """A small store of Parquet tables with numbered versions and a write log.
 
-Each write lands in a folder ``<root>/<table>/_v=<n>``; the write log
-``<root>/_log`` records, per version, the operation, the rows written, the
-input tables and the folders ("parts") that make up the version.  An
-overwrite starts a new part list, an append adds its folder to the previous
-list, so earlier versions stay readable (``read(name, version)``) and a reader
-never sees a half-written version: a version exists only once its log row is
-written.  Bucketed tables (``write_buckets``) keep one part per hash bucket and
-a write replaces only the buckets it touches (copy-on-write).
-Partition replacement (``replace_partitions``) writes a new version as well, so
-an earlier version never shows new rows.  The store assumes one writer per table
-at a time.
+Each write lands in a folder of its own, ``<root>/<table>/_v=<n>``, and is never
+changed.  The log ``<root>/_log`` gets one small row for each write: operation,
+rows, input tables, schema, and whether the write starts the table anew, adds to
+it, or takes the place of some partitions.  A version exists only once its log row
+is written, so readers never see half of one, and earlier versions stay readable.
+
+A folder is read with the schema it was written with and fitted to the table's
+current one, so files are never opened to find out their columns.  The store
+assumes one writer per table at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
+import json
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-LOG_SCHEMA = ("table_name string, version int, operation string, parts array<string>, rows long, "
-              "inputs array<string>, written_at timestamp, partition_by array<string>")
-BUCKET = "_bucket"
+from tidewater.sources.schema import fit, widened
+
+LOG_SCHEMA = ("table_name string, version int, operation string, starts boolean, replaced array<string>, rows long, "
+              "inputs array<string>, written_at timestamp, partition_by array<string>, schema string")
+
+
+class Write(NamedTuple):
+    """What a read needs to know of one write."""
+
+    version: int
+    starts: bool
+    replaced: list[str]
+    rows: int
+    partition_by: list[str]
+    schema: str
 
 
 class TableStore:
@@ -35,9 +46,8 @@ class TableStore:
         self.root = root.rstrip("/")
         # An empty append creates the log folder, so reading it never fails.
         spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self._log_path)
-        # The single writer keeps the log's version lists in memory after one read.
-        self._cache: dict[str, list[tuple[int, list[str]]]] | None = None
-        self._partitioning: dict[tuple[str, int], list[str]] = {}
+        # The single writer keeps a table's writes in memory after one read.
+        self._cache: dict[str, list[Write]] = {}
 
     @property
     def _log_path(self) -> str:
@@ -51,65 +61,47 @@ class TableStore:
             log = log.filter(F.col("table_name") == name)
         return log
 
-    def _versions(self, name: str) -> list[tuple[int, list[str]]]:
-        if self._cache is None:
-            cache: dict[str, list[tuple[int, list[str]]]] = {}
-            for r in self.history().select("table_name", "version", "parts", "partition_by").collect():
-                cache.setdefault(r["table_name"], []).append((r["version"], list(r["parts"])))
-                self._partitioning[r["table_name"], r["version"]] = list(r["partition_by"] or [])
-            self._cache = {k: sorted(v) for k, v in cache.items()}
-        return list(self._cache.get(name, []))
+    def _writes(self, name: str, version: int | None = None) -> list[Write]:
+        """The table's writes in order, up to ``version`` if given."""
+        if name not in self._cache:
+            self._cache[name] = sorted(Write(*r) for r in self.history(name).select(*Write._fields).collect())
+        return [w for w in self._cache[name] if version is None or w.version <= version]
 
     def current_version(self, name: str) -> int:
-        versions = self._versions(name)
-        return versions[-1][0] if versions else 0
+        writes = self._writes(name)
+        return writes[-1].version if writes else 0
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) > 0
 
+    def has_version(self, name: str, version: int) -> bool:
+        return any(w.version == version for w in self._writes(name))
+
     def rows_written(self, name: str, version: int) -> int:
-        """Rows written by one version, as recorded in the log."""
-        row = self.history(name).filter(F.col("version") == version).agg(F.max("rows")).first()
-        return int(row[0] or 0)
+        """Rows that one version's write recorded in the log; 0 if there is no such version."""
+        return sum(w.rows for w in self._writes(name) if w.version == version)
 
-    def record(self, entries: Sequence[tuple], partition_by: Sequence[str] = ()) -> None:
-        """Append log rows ``(table, version, operation, folders, rows, inputs)`` of tables with these partition columns."""
+    def _record(self, name: str, writes: Sequence[Write], operation: str, inputs: Sequence[str]) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(t, v, op, list(f), int(n), list(i), now, list(partition_by)) for t, v, op, f, n, i in entries]
+        rows = [(name, w.version, operation, w.starts, w.replaced, w.rows, list(inputs), now, w.partition_by, w.schema) for w in writes]
+        known = self._writes(name)
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
-        for t, v, *_ in entries:
-            self._partitioning[t, v] = list(partition_by)
-        if self._cache is not None:
-            for t, v, _, f, _, _ in entries:
-                self._cache[t] = sorted(self._cache.get(t, []) + [(v, list(f))])
+        self._cache[name] = sorted([*known, *writes])
 
     # ---------------------------------------------------------------- write
-    def _folder(self, name: str, folder: int) -> str:
-        return f"{self.root}/{name}/_v={folder}"
-
-    def has_version(self, name: str, version: int) -> bool:
-        return any(v == version for v, _ in self._versions(name))
-
-    def _write(self, name: str, df: DataFrame, operation: str, keep_previous: bool,
-               inputs: Sequence[str], partition_by: Sequence[str] = (), version: int | None = None) -> int:
-        versions = [v for v in self._versions(name) if version is None or v[0] < version]
-        if version is None:
-            version = (versions[-1][0] if versions else 0) + 1
-        folders = (versions[-1][1] if versions and keep_previous else []) + [f"_v={version}"]
-        if versions and keep_previous:
-            # All folders of a table are read together, so they share their partition columns.
-            partition_by = self._partitioning[name, versions[-1][0]]
+    def _write(self, name: str, df: DataFrame, operation: str, inputs: Sequence[str], partition_by: Sequence[str] = (),
+               version: int | None = None, starts: bool = True, replaced: Sequence[str] = ()) -> int:
+        version = version or self.current_version(name) + 1
         obs = Observation(f"{name}_v{version}_{id(df)}")
+        schema = df.schema.json()
         if partition_by:
             # Few files for each partition value, while a large partition is split over several tasks.
             df = df.hint("rebalance", *partition_by)
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._folder(name, version))
-        rows = obs.get.get("rows", 0)
-        self._last_rows = rows
-        self.record([(name, version, operation, folders, rows, inputs)], partition_by)
+        writer.parquet(f"{self.root}/{name}/_v={version}")
+        self._record(name, [Write(version, starts, list(replaced), int(obs.get.get("rows", 0)), list(partition_by), schema)], operation, inputs)
         return version
 
     def overwrite(self, name: str, df: DataFrame, operation: str = "CREATE OR REPLACE",
@@ -121,15 +113,7 @@ class TableStore:
         """
         if version is not None and self.has_version(name, version):
             return version
-        return self._write(name, df, operation, False, inputs, partition_by, version)
-
-    def write_counted(self, name: str, df: DataFrame, operation: str, inputs: Sequence[str] = (),
-                      version: int | None = None) -> int:
-        """Overwrite like ``overwrite`` and return the rows now in the table."""
-        if version is not None and self.has_version(name, version):
-            return self.rows_written(name, version)
-        self._write(name, df, operation, False, inputs, (), version)
-        return int(self._last_rows)
+        return self._write(name, df, operation, inputs, partition_by, version)
 
     def append(self, name: str, df: DataFrame, operation: str = "APPEND", inputs: Sequence[str] = (),
                version: int | None = None) -> int:
@@ -139,7 +123,8 @@ class TableStore:
         """
         if version is not None and self.has_version(name, version):
             return version
-        return self._write(name, df, operation, True, inputs, version=version)
+        before = self._writes(name)
+        return self._write(name, df, operation, inputs, before[-1].partition_by if before else (), version, starts=not before)
 
     def append_runs(self, name: str, df: DataFrame, run_col: str, operation: str = "APPEND",
                     inputs: Sequence[str] = ()) -> list[int]:
@@ -151,73 +136,45 @@ class TableStore:
         if self.exists(name):
             raise ValueError(f"append_runs starts a new table; {name} already exists")
         counts = sorted((r[0], r[1]) for r in df.groupBy(run_col).count().collect())
-        df.withColumn("_v", F.col(run_col)).drop(run_col).write.mode("overwrite").partitionBy("_v") \
-            .parquet(f"{self.root}/{name}")
-        entries, folders = [], []
-        for run, rows in counts:
-            folders = folders + [f"_v={int(run)}"]
-            entries.append((name, int(run), operation, folders, rows, inputs))
-        self.record(entries)
-        return [e[1] for e in entries]
-
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
-                           operation: str = "MERGE", inputs: Sequence[str] = ()) -> int:
-        """A new version in which ``df`` takes the place of all rows in the partitions it holds."""
+        rows = df.withColumn("_v", F.col(run_col)).drop(run_col)
+        rows.write.mode("overwrite").partitionBy("_v").parquet(f"{self.root}/{name}")
+        schema = rows.drop("_v").schema.json()
+        self._record(name, [Write(int(run), i == 0, [], n, [], schema) for i, (run, n) in enumerate(counts)], operation, inputs)
+        return [int(run) for run, _ in counts]
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str], operation: str = "MERGE",
+                           inputs: Sequence[str] = (), partitions: Sequence[Sequence[object]] | None = None) -> int:
+        """A new version in which ``df`` takes the place of all rows in the partitions it holds.
+
+        Only ``df`` is written; the files of other partitions stay as they are.
+        ``partitions`` names the replaced ones, if known, also those left empty.
+        """
         if not self.exists(name):
             return self.overwrite(name, df, operation, inputs, partition_by)
-        stored, replaced = self.read(name), df.select(*partition_by).distinct()
-        same = reduce(and_, [stored[c].eqNullSafe(replaced[c]) for c in partition_by])
-        kept = stored.join(replaced, same, "left_anti")
-        return self.overwrite(name, kept.unionByName(df), operation, inputs, partition_by)
-
-    def write_buckets(self, name: str, df: DataFrame, touched: Sequence[int], operation: str = "MERGE",
-                      inputs: Sequence[str] = (), version: int | None = None) -> int:
-        """Replace the given hash buckets of a bucketed table with ``df``'s rows (which carry ``_bucket``).
-
-        Untouched buckets keep their files; the new version lists the new bucket
-        folders plus the untouched ones.  With an explicit ``version`` a retry is
-        a no-op, as in ``overwrite``.
-        """
-        if version is not None and self.has_version(name, version):
-            return version
-        versions = [v for v in self._versions(name) if version is None or v[0] < version]
-        if version is None:
-            version = (versions[-1][0] if versions else 0) + 1
-        folder = self._folder(name, version)
-        obs = Observation(f"{name}_b{version}_{id(df)}")
-        (df.hint("rebalance", BUCKET).observe(obs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(folder))
-        rows = obs.get.get("rows", 0)
-        written = sorted({int(m) for m in re.findall(r"/_bucket=(\d+)/", " ".join(
-            self.spark.read.parquet(folder).inputFiles()))}) if rows else []
-        replaced = set(int(b) for b in touched) | set(written)
-        previous = versions[-1][1] if versions else []
-        parts = [p for p in previous if _bucket_of(p) not in replaced] + [f"_v={version}/{BUCKET}={b}" for b in written]
-        self.record([(name, version, operation, parts, rows, inputs)])
-        return version
+        if partitions is None:
+            # One row for each partition: the names of the folders to write.
+            partitions = df.select(*partition_by).distinct().collect()
+        replaced = [json.dumps([None if v is None else str(v) for v in row]) for row in partitions]
+        return self._write(name, df, operation, inputs, partition_by, starts=False, replaced=replaced)
 
     # ----------------------------------------------------------------- read
-    def read(self, name: str, version: int | None = None, buckets: Sequence[int] | None = None,
-             keep_bucket: bool = False) -> DataFrame:
-        """The table as of ``version`` (default: the latest); for bucketed tables optionally only some buckets."""
-        versions = self._versions(name)
-        chosen = [v for v in versions if version is None or v[0] <= version]
-        if not chosen:
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The table as of ``version`` (default: the latest)."""
+        writes = self._writes(name, version)
+        if not writes:
             raise ValueError(f"table {name} has no version {version} under {self.root}")
-        parts = chosen[-1][1]
-        if buckets is not None:
-            wanted = {int(b) for b in buckets}
-            parts = [p for p in parts if _bucket_of(p) in wanted]
-        if not parts:
-            return None
-        paths = [f"{self.root}/{name}/{p}" for p in parts]
-        # One write has one schema, and so have the buckets of a table; other versions may have widened it.
-        merge = "false" if len(parts) == 1 or all(_bucket_of(p) is not None for p in parts) else "true"
-        df = (self.spark.read.option("mergeSchema", merge).option("basePath", f"{self.root}/{name}")
-              .parquet(*paths).drop("_v"))
-        return df if keep_bucket or BUCKET not in df.columns else df.drop(BUCKET)
-
-
-def _bucket_of(part: str) -> int | None:
-    match = re.search(r"/_bucket=(\d+)$", part)
-    return int(match.group(1)) if match else None
+        live = writes[max(i for i, w in enumerate(writes) if w.starts):]
+        groups: dict[tuple, list[str]] = {}
+        for i, w in enumerate(live):
+            gone = sorted({r for later in live[i + 1:] for r in later.replaced})
+            groups.setdefault((w.schema, tuple(w.partition_by), tuple(gone)), []).append(f"{self.root}/{name}/_v={w.version}")
+        schemas = {text: StructType.fromJson(json.loads(text)) for text, _, _ in groups}
+        current = reduce(widened, schemas.values())
+        frames = []
+        for (text, partition_by, gone), folders in groups.items():
+            df = self.spark.read.schema(schemas[text]).option("basePath", f"{self.root}/{name}").parquet(*folders).drop("_v")
+            for values in map(json.loads, gone):
+                same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v).cast(df.schema[c].dataType)) for c, v in zip(partition_by, values)))
+                df = df.filter(~same)
+            frames.append(fit(df, current))
+        return reduce(DataFrame.unionByName, frames)
