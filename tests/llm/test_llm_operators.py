@@ -190,3 +190,16 @@ def test_empty_tables(spark):
     for found in (near_duplicates.near_duplicates(none), line_duplicates.drop_repeated_lines(none), tokens.decode(tokens.encode(none)),
                   language_model.score_texts(none, F.lit(False)), quality_rules.keep_good_documents(none), secrets.find_secrets(none)):
         assert found.count() == 0
+
+
+def test_columns_with_any_name_survive_the_filters(spark):
+    rows = [(1, f"{prose(61, 30)}\n{prose(62, 30)}", "a"), (2, f"{prose(61, 30)}\n{prose(63, 30)}", "b"), (3, f"{prose(61, 30)}\n{prose(62, 30)}", "c")]
+    for name in ("_repeated", "repeated", "_text_key", "text_key", "row", "node"):
+        frame = spark.createDataFrame(rows, f"doc_id long, text string, {name} string")
+        lines = line_duplicates.drop_repeated_lines(frame, spared_similarity=0.9)
+        assert lines.columns == frame.columns and sorted(r[2] for r in lines.collect()) == ["a", "b", "c"]
+        near = near_duplicates.drop_near_duplicates(frame)
+        assert near.columns == frame.columns and sorted(r[2] for r in near.collect()) == ["a", "b"]
+        if name in ("_text_key", "_repeated"):
+            known = frame.selectExpr("*", "'en' as lang")
+            assert quality_rules.keep_good_documents(known).columns == known.columns

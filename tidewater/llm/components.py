@@ -35,22 +35,26 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     """``node``, ``root`` of all nodes linked with another; ``members`` (``bucket``, ``node``) says who may be linked.
 
     ``verify`` keeps the true links of pairs (``a``, ``b``).  Every node is first
-    compared with the smallest node of its buckets.  Nodes that this leaves
-    outside their bucket's largest component are then compared with the other
-    components there.  So all links count, but the pairs inside a component
-    aren't listed, and a large group of near copies costs time in proportion
-    to its size.  ``refine`` may deal the nodes of unsettled buckets into smaller
-    ones first, in which all links still meet; buckets of up to ``small`` nodes
-    stay as they are.
-
-    A node is first compared with the smallest node that most of its buckets
+    compared with the most central node of its buckets: the one that shares its
+    buckets with the most others.  Copies with edits of their own may be too far
+    from each other, but they are all near the text they come from, and that is
+    the central one.  Nodes that this leaves outside their bucket's largest
+    component are then compared with the other components there.  So all links
+    count, but the pairs inside a component aren't listed, and a large group of
+    near copies costs time in proportion to its size.  ``refine`` may deal the
+    nodes of unsettled buckets into smaller ones first, in which all links still
+    meet; buckets of up to ``small`` nodes stay as they are.
+
+    A node is first compared with the central node that most of its buckets
     name, or with ``every_hub`` with those of all its buckets.  That suits nodes
     with many buckets: one that misses the link to one hub finds another, so
     few of a large loose group are left for the second comparison.
     """
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    members = written(members.join(hubs.select("bucket", "hub"), "bucket"), "buckets")
-    first = members.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(members.join(sizes, "bucket").select("bucket", "node", "size"), "buckets")
+    central = members.groupBy("node").agg(F.sum("size").alias("others"))
+    hubs = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("others", "node"))["node"].alias("hub"))
+    first = members.join(hubs, "bucket").where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
     if not every_hub:
         first = first.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
     links = written(verify(first.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "verified")

@@ -35,7 +35,7 @@ ORDER = 3
 STRENGTH, GROWTH = 3.0, 0.8
 BLOCK_BYTES = 6 << 20
 #: Hash ranges of small corpora, and bytes of text for each range of large ones.
-RANGES, RANGE_BYTES = 64, 32 << 20
+RANGES, RANGE_BYTES = 128, 16 << 20
 #: Hashes have so many bits more than it takes to number the corpus's bytes: two n-grams share one in about a million cases.
 SPARE_BITS = 18
 _BEGIN, _END, _STEP = np.uint64(1), np.uint64(2), np.uint64(0x9E3779B97F4A7C15)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidewater.llm.components import linked_in_buckets
-from tidewater.llm.membership import may_contain
+from tidewater.llm.membership import likely_partners
 from tidewater.session import read_table, written
 
 #: Edited characters allowed in any line.
@@ -63,25 +63,21 @@ def _all_but_one_piece(line: str) -> Column:
     return F.expr(f"array({', '.join(found)})")
 
 
-def _word_hashes(line: str) -> Column:
-    """A hash for each word, with the word's length in the last six bits."""
+def _words(line: str) -> Column:
     # A single space is much faster to split at than a pattern.
     plain = (F.octet_length(line) == F.length(line)) & ~F.contains(F.col(line), F.lit("\t"))
-    return F.transform(F.when(plain, F.split(line, " ")).otherwise(F.split(line, _BETWEEN)), lambda word: (
-        F.xxhash64(word).bitwiseAND(F.lit(-64)).bitwiseOR(F.least(F.length(word), F.lit(63)))))
+    return F.when(plain, F.split(line, " ")).otherwise(F.split(line, _BETWEEN))
 
 
 def _runs(words: str) -> Column:
-    """Hashes of all runs of RUN words, each once.  Those of longer words are smaller, because they are rarer."""
-    run = [f"get({words}, i + {k})" for k in range(RUN)]
-    longer = " - ".join(["255", *(f"({word} & 63)" for word in run)])
-    value = f"shiftleft({longer}, 55) | (xxhash64({', '.join(run)}) & {2**55 - 1}L)"
-    return F.expr(f"array_distinct(slice(transform({words}, (w, i) -> {value}), 1, greatest(0, size({words}) - {RUN - 1})))")
+    """Hashes of all runs of RUN words."""
+    run = ", ".join(f"get({words}, i + {k})" for k in range(RUN))
+    return F.expr(f"transform(sequence(0, greatest(0, size({words}) - {RUN})), i -> xxhash64({run}))")
 
 
 def _buckets(lines: DataFrame, max_edits: int) -> DataFrame:
     """``node``, ``bucket``: lines within the allowed edits share a bucket."""
-    words = lines.select("node", "line", _word_hashes("line").alias("words"))
+    words = lines.select("node", "line", _words("line").alias("words"))
     # An edited character changes two words at most, so longer lines need no segments.
     segments = F.when(F.size("words") <= 2 * max_edits * WORDS_PER_EDIT, _segments("line", max_edits)).otherwise(F.array())
     first = F.when(F.size("words") >= WORDS_PER_EDIT, F.slice(
@@ -91,11 +87,11 @@ def _buckets(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _finer_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
     """As ``_buckets``, with the rarest runs first: a passage that many lines hold brings together only those with little else."""
-    words = written(lines.select("node", "line", _word_hashes("line").alias("words")), "line-words")
+    words = written(lines.select("node", "line", _words("line").alias("words")), "line-words")
     short = words.where(F.size("words") <= 2 * max_edits * WORDS_PER_EDIT)
     pieces = _all_but_one_piece("line") if max_edits == 1 else _segments("line", max_edits)
     runs = (words.where(F.size("words") >= WORDS_PER_EDIT)
-            .select("node", F.expr(f"{RUN} * (size(words) div {WORDS_PER_EDIT}) + 1").alias("needed"), F.explode(_runs("words")).alias("bucket")))
+            .select("node", F.expr(f"{RUN} * (size(words) div {WORDS_PER_EDIT}) + 1").alias("needed"), F.explode(F.array_distinct(_runs("words"))).alias("bucket")))
     times = runs.groupBy("bucket").agg(F.count("*").alias("times"))
     # A line's runs are as many as its words, so its group is no larger than the line.
     rarest = (runs.join(times, "bucket").groupBy("node", "needed").agg(F.sort_array(F.collect_list(F.struct("times", "bucket"))).alias("runs"))
@@ -106,7 +102,7 @@ def _finer_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
 def _as_characters(line: str) -> Column:
     """A line with each word as one of a million characters, chosen by its hash."""
     return F.decode(F.unhex(F.array_join(F.transform(
-        _word_hashes(line), lambda h: F.lpad(F.hex(F.pmod(F.shiftright(h, 6), F.lit(1 << 20)) + (1 << 16)), 8, "0")), "")), "UTF-32")
+        _words(line), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 20)) + (1 << 16)), 8, "0")), "")), "UTF-32")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -117,13 +113,13 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """``node``, ``line`` for each of ``nodes``."""
-    return _lines(documents).where(may_contain(nodes, "node")).join(nodes, "node").groupBy("node").agg(F.first("line").alias("line"))
+    return likely_partners(_lines(documents), nodes, "node").join(nodes, "node").groupBy("node").agg(F.first("line").alias("line"))
 
 
 def _near(pairs: DataFrame, documents: DataFrame, max_edits: int) -> DataFrame:
     """The pairs of lines (``a``, ``b``) within the allowed edits."""
     pairs = written(pairs, "line-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "needed-lines")
     lines = _texts(needed, documents)
     lines = lines.withColumn("words", _as_characters("line"))
     both = pairs.join(lines.toDF("a", "line_a", "words_a"), "a").join(lines.toDF("b", "line_b", "words_b"), "b")
@@ -146,7 +142,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     def refine(nodes: DataFrame) -> DataFrame:
         return _finer_buckets(_texts(written(nodes, "unsettled-lines"), documents), max_edits)
 
-    buckets = _buckets(lines.where(F.length("line") >= MIN_CHARACTERS), max_edits)
+    buckets = written(_buckets(lines.where(F.length("line") >= MIN_CHARACTERS), max_edits), "line-buckets")
     # Most buckets hold one line only; they are left out before anything else is done with them.
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("bucket")
     members = written(buckets.join(shared, "bucket").select("bucket", "node").distinct(), "shared-buckets")
@@ -174,17 +170,19 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, spared
     the characters in either.  Deleting copies is for document deduplication.
     Other columns stay as they are; no row is dropped.
     """
-    found = repeated_lines(documents, max_edits).toDF("_doc", "_key", "_repeated", "_source", "_shared")
+    found = repeated_lines(documents, max_edits).toDF("doc", "key", "repeated", "source", "shared")
+    # The given columns stay in a struct of their own, so no name can clash.
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
     if spared_similarity is not None:
-        source = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64("text").alias("text_key"))
-        lengths = documents.select(source.alias("_source"), F.length("text").alias("_length")).distinct()
-        found = found.join(lengths, "_source", "left")
-    rows = documents.join(found, documents["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(documents["text"]) == found["_key"]), "left")
-    kept = F.expr("array_join(filter(split(text, '\n'), (line, i) -> not array_contains(_repeated, i)), '\n')")
+        source = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), "text_key")
+        lengths = rows.select(source.alias("source"), F.length("text").alias("source_length")).distinct()
+        found = found.join(lengths, "source", "left")
+    rows = rows.join(found, rows["doc_id"].eqNullSafe(found["doc"]) & (rows["text_key"] == found["key"]), "left")
+    kept = F.expr("array_join(filter(split(text, '\n'), (line, i) -> not array_contains(repeated, i)), '\n')")
     copied = F.lit(False) if spared_similarity is None else (
-        F.col("_shared") >= spared_similarity * (F.length("text") + F.col("_length") + 2 - F.col("_shared")))
-    text = F.when(F.col("_repeated").isNull() | copied, F.col("text")).otherwise(kept)
-    return rows.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns))
+        F.col("shared") >= spared_similarity * (F.length("text") + F.col("source_length") + 2 - F.col("shared")))
+    text = F.when(F.col("repeated").isNull() | copied, F.col("text")).otherwise(kept)
+    return rows.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))
 
 
 def deduplicated_lines(spark, sf_dir: str) -> DataFrame:

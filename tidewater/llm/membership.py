@@ -29,3 +29,16 @@ def bit_is_set(bits: Column, key: Column) -> Column:
 def may_contain(keys: DataFrame, column: str) -> Column:
     """A condition on rows that also have ``column``: true for all that have a partner in ``keys``, false for most others."""
     return bit_is_set(bit_cells(keys, column), F.col(column))
+
+
+def likely_partners(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is in ``keys``, and a few others.
+
+    The filter is one row, joined to all others; as a constant it would be
+    written out in every description of the plan.
+    """
+    bits = keys.select(F.expr(f"{column} & {CELLS - 1}").alias("cell"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, 15) & 63 as int))").alias("bit"))
+    every = bits.union(keys.sparkSession.range(CELLS).select("id", F.lit(0).cast("long")))
+    # CELLS numbers.
+    whole = every.groupBy("cell").agg(F.bit_or("bit").alias("bits")).agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("_filter"))
+    return rows.join(F.broadcast(whole)).where(bit_is_set(F.col("_filter"), F.col(column))).drop("_filter")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tidewater.llm.components import linked_in_buckets
-from tidewater.llm.membership import may_contain
+from tidewater.llm.membership import likely_partners
 from tidewater.llm.words import mix, shingle_hashes, texts_as_words
 from tidewater.session import read_table, written
 
@@ -138,9 +138,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, text_col
         pairs.join(facts.toDF("a", "n_a", "registers_a"), "a").join(facts.toDF("b", "n_b", "registers_b"), "b")
         .where(100 * F.least("n_a", "n_b") >= threshold_percent * F.greatest("n_a", "n_b"))
         .mapInArrow(_likely(threshold_percent / 100 - SLACK), "a long, b long"), "likely-pairs")
-    needed = nodes.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "text_key")
+    needed = written(nodes.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "text_key"), "needed-texts")
     texts = documents.select(F.xxhash64(F.col(f"`{text_column}`")).alias("text_key"), F.col(f"`{text_column}`").alias("text"))
-    texts = texts.where(may_contain(needed, "text_key"))
+    texts = likely_partners(texts, needed, "text_key")
     texts = written(texts.join(needed, "text_key").groupBy("node").agg(F.first("text").alias("text")), "texts")
     both = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.mapInArrow(_confirmed(threshold_percent), "a long, b long")
@@ -186,8 +186,8 @@ def drop_near_duplicates(documents: DataFrame, threshold_percent: int = 80) -> D
     found = near_duplicates(documents, threshold_percent)
     grouped = found.where("group is not null").groupBy("group").agg(
         F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "text_key")).alias("one")).select("one.id", "one.text_key")
-    d = documents.withColumn("_text_key", F.xxhash64("text"))
-    same = d["_text_key"] == grouped["text_key"]
-    kept = d.join(grouped, same & d["doc_id"].eqNullSafe(grouped["id"]), "left_semi")
-    wordless = documents.where(~F.coalesce("text", F.lit("")).rlike("[^\\x20\\x09-\\x0D]"))
-    return kept.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key").unionByName(wordless)
+    row = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), "text")
+    same = (row["text_key"] == grouped["text_key"]) & row["doc_id"].eqNullSafe(grouped["id"])
+    kept = row.join(grouped, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    wordless = row.where(~F.coalesce("text", F.lit("")).rlike("[^\\x20\\x09-\\x0D]"))
+    return kept.union(wordless).select("row.*")

@@ -137,8 +137,10 @@ def quality_report(spark, sf_dir: str) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
+    """The documents that pass, with their own columns, whatever their names.
+
+    Null and empty texts have no words and don't pass; repeated rows pass or go together.
+    """
     good = judge(written(text_statistics(documents), "text-statistics")).where("kept").select("id", "text_key").distinct()
-    keyed = documents.withColumn("_text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(good["id"]) & (keyed["_text_key"] == good["text_key"])
-    return keyed.join(good, same, "left_semi").drop("_text_key")
+    keyed = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("key"))
+    return keyed.join(good, keyed["doc_id"].eqNullSafe(good["id"]) & (keyed["key"] == good["text_key"]), "left_semi").select("row.*")
