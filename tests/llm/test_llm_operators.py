@@ -203,3 +203,28 @@ def test_columns_with_any_name_survive_the_filters(spark):
         if name in ("_text_key", "_repeated"):
             known = frame.selectExpr("*", "'en' as lang")
             assert quality_rules.keep_good_documents(known).columns == known.columns
+
+
+def test_short_items_are_found_with_every_allowed_exchange(spark):
+    words = prose(70, 12).split()
+    rows, items = [], []
+    for n in range(1, 13):
+        item = [f"{w}{n}" for w in words[:n]]
+        items.append((n, " ".join(item)))
+        for k in range(n):
+            rows.append((100 * n + k, " ".join([*prose(n, 5).split(), *item[:k], "exchanged", *item[k + 1:], "end"])))
+        rows.append((100 * n + 99, " ".join(item)))
+    leaks = contamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"]) for r in leaks.collect()}
+    assert got == {(i, i // 100) for i, _ in rows if i % 100 == 99 or i // 100 >= 5}
+
+
+def test_an_articles_own_header_is_kept():
+    page = "<header><p>Site name</p></header><article><header><h1>Title</h1></header><p>Some text of the article.</p></article>"
+    assert page_text.main_text(page) == "Title\n\nSome text of the article."
+
+
+def test_turns_that_differ_only_in_where_a_null_is_stay_apart(spark):
+    # The turns are made up for this test.
+    frame = spark.createDataFrame([(1, 0, None, "hi"), (2, 0, "hi", None), (3, 0, "", "hi")], "conv_id long, turn long, role string, text string")
+    assert sorted(r["conv_id"] for r in chat.format_conversations(frame).collect()) == [1, 2]

@@ -7,7 +7,7 @@ continues; only the longest remain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidewater.session import read_table
 
@@ -15,6 +15,11 @@ from tidewater.session import read_table
 TEMPLATE = "<|{role}|>\n{text}\n"
 
 
+def _said() -> Column:
+    """A hash of a turn as it is written; a null would leave no trace in it."""
+    return F.xxhash64(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``n_turns`` of the conversations that are no prefix of a longer one; of equal ones the smallest id stays.
 
@@ -22,7 +27,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     once, turns with equal numbers follow in a fixed order, and rows without a
     ``conv_id`` are one conversation.
     """
-    hashed = turns.select("conv_id", "turn", F.xxhash64("role", "text").alias("said")).distinct()
+    hashed = turns.select("conv_id", "turn", _said().alias("said")).distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "said")
     placed = hashed.select("conv_id", "turn", "said", F.row_number().over(order).alias("n_turns"), F.lead("said").over(order).isNull().alias("last"))
     # Each turn is hashed with its place, so the exclusive or of the hashes depends on their order.
@@ -39,7 +44,7 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
     between, after = rest.split("{text}")
     piece = F.concat(F.lit(before), F.coalesce("role", F.lit("")), F.lit(between), F.coalesce("text", F.lit("")), F.lit(after))
     kept = maximal_conversations(turns).withColumnRenamed("conv_id", "kept_id")
-    said = turns.select("conv_id", F.struct("turn", F.xxhash64("role", "text").alias("said"), piece.alias("piece")).alias("t"))
+    said = turns.select("conv_id", F.struct("turn", _said().alias("said"), piece.alias("piece")).alias("t"))
     lines = said.join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id")))
     return lines.groupBy("conv_id").agg(
         F.first("n_turns").cast("long").alias("n_turns"),

@@ -33,21 +33,42 @@ def _seeds(texts: DataFrame, words: str, bits: Column | None = None) -> DataFram
     return found if bits is None else found.where(bit_is_set(bits, F.col("seed")))
 
 
+def _short_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``text_key``, ``item_id``, ``first_word`` where a text may hold an item of fewer than LEAK_WORDS words.
+
+    Such an item is cut into one part more than words may be exchanged, so one part is intact.
+    """
+    exchanged = f"size(item) * {100 - LEAK_PERCENT} div 100"
+    short = items.where(f"size(item) < {LEAK_WORDS} and item[0] != ''").select("item_id", "item", F.expr(f"size(item) div ({exchanged} + 1)").cast("int").alias("k"),
+                                                                             F.explode(F.expr(f"sequence(0L, {exchanged})")).alias("part"))
+    parts = written(short.select("item_id", "k", (F.col("part") * F.col("k")).cast("int").alias("item_at"),
+                                 F.expr("xxhash64(k, slice(item, cast(part * k as int) + 1, k))").alias("seed")), "short-items")
+    lengths = [r[0] for r in parts.select("k").distinct().collect()]  # one to four words
+    if not lengths:
+        return parts.select(F.lit(0).cast("long").alias("text_key"), "item_id", F.col("item_at").alias("first_word"))
+    runs = F.flatten(F.array(*(F.expr(
+        f"transform(if(size(words) < {k}, array(), sequence(0, size(words) - {k})), i -> struct(i as at, xxhash64({k}, slice(words, i + 1, {k})) as seed))") for k in lengths)))
+    hits = texts.select("text_key", F.explode(runs).alias("run")).select("text_key", "run.*").where(bit_is_set(bit_cells(parts, "seed"), F.col("seed")))
+    return hits.join(parts, "seed").select("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``item_id``, ``first_word``, ``equal_words``, ``item_words`` of every leak.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  There is one row for each text, item and alignment; repeated rows
     of ``documents`` repeat their leaks, repeated items count once.  Null and
-    empty texts leak nothing, and items of fewer than eight words are too short to tell.
+    empty texts leak nothing, and neither do items without words.  Items of fewer than
+    five words count only where they occur whole.
     """
     items = (benchmark.select("item_id", F.trim(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " ")).alias("text")).distinct()
              .select("item_id", _words("text").alias("item")))
     seeds = _seeds(items, "item").withColumnRenamed("at", "item_at").distinct()
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    hits = _seeds(texts.select("text_key", _words("text").alias("words")), "words", bit_cells(seeds, "seed"))
-    aligned = written(hits.join(seeds, "seed").select("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct(),
-                      "alignments")
+    worded = texts.select("text_key", _words("text").alias("words"))
+    hits = _seeds(worded, "words", bit_cells(seeds, "seed")).join(seeds, "seed").select(
+        "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
+    aligned = written(hits.union(_short_hits(worded, items)).distinct(), "alignments")
     both = (texts.where(may_contain(aligned, "text_key")).join(aligned, "text_key").join(items, "item_id")
             .withColumn("words", _words("text")))
     equal = both.withColumn("equal", F.expr(

@@ -72,7 +72,9 @@ def _tree(page: str) -> list[_Node]:
             if node.name == "p" or node.name == name == "li":
                 open_ = node.parent
         label = " ".join("".join(x) for x in _LABEL.findall(found[3]))
-        node = _Node(name, open_, open_.skipped or name in SKIPPED,
+        # An article's own header holds its title.
+        skipped = name in SKIPPED and not (name == "header" and _inside(open_, "article"))
+        node = _Node(name, open_, open_.skipped or skipped,
                      name == "form" or bool(label and name != "article" and ASIDE.search(label)))
         open_.parts.append(node)
         nodes.append(node)
@@ -85,6 +87,12 @@ def _tree(page: str) -> list[_Node]:
     return nodes
 
 
+def _inside(node: _Node | None, name: str) -> bool:
+    while node and node.name != name:
+        node = node.parent
+    return node is not None
+
+
 def _skip_surroundings(nodes: list[_Node]) -> None:
     """Skips what surrounds an article, but no container with more than half of the page's text outside links."""
     plain = dict.fromkeys(nodes, 0)
