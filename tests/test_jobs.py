@@ -4,6 +4,7 @@ import os
 import random
 import re
 import tempfile
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -131,3 +132,14 @@ def test_forecast_beats_last_months_value_and_ignores_later_orders(spark, sf001)
     assert all(abs(got[p, 110]["forecast_units"] - f) < 1e-9 for p, f in early.items())
     rows = reports.product_demand_forecast(spark, sf001).toPandas()
     assert rows["month"].nunique() == 4 and (rows["actual_units"].isna() == (rows["month"] == rows["month"].max())).all()
+
+
+def test_preview_and_status_counts_show_the_tables(spark, sf001):
+    silver = {r["order_id"]: r for r in orders.latest_orders(spark, sf001).collect()}
+    preview = orders.preview_limit(spark, sf001).collect()
+    assert len({r["order_id"] for r in preview}) == 10
+    assert all(r[c] == silver[r["order_id"]][c] for r in preview for c in r.asDict())
+    table = changes.scd1_merge(spark, sf001).collect()
+    counts = changes.scd1_status_counts(spark, sf001).collect()
+    assert {(r[0], r[1]): r[2] for r in counts} == Counter((r["_is_deleted"], r["status"]) for r in table)
+    assert [r[0] for r in counts] == sorted(r[0] for r in counts)
