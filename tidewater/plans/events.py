@@ -52,8 +52,8 @@ def flatten(events: DataFrame) -> DataFrame:
         product["in_stock"].cast("boolean").alias("in_stock"))
 
 
-def build_silver_events(events: DataFrame) -> DataFrame:
-    """Flattened events with id, user and time present, one row per event id (newest load wins).
+def newest_events(events: DataFrame) -> DataFrame:
+    """Raw events with id, user and time present, one row per event id (newest load wins).
 
     Rows that tie on load time and file are ranked by their values as given, in
     the order of the raw columns, so the choice doesn't depend on how they are typed.
@@ -63,7 +63,12 @@ def build_silver_events(events: DataFrame) -> DataFrame:
     # A missing struct ranks as one whose fields are all missing.
     user, product = (F.struct(*[F.col(f"{c}.{f}") for f in events.schema[c].dataType.names]) for c in ("user", "product"))
     order = ["_ingest_timestamp", "_source_file", "event_type", "event_time", "platform", user, product, "search_query", "referrer"]
-    return flatten(latest_per_key(usable, ["event_id"], order)).select(*SILVER_COLUMNS)
+    return latest_per_key(usable, ["event_id"], order)
+
+
+def build_silver_events(events: DataFrame) -> DataFrame:
+    """The newest usable row of each event, flattened."""
+    return flatten(newest_events(events)).select(*SILVER_COLUMNS)
 
 
 def streaming_silver_events(events: DataFrame) -> DataFrame:

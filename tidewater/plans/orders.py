@@ -99,10 +99,19 @@ def valid_raw_lines(bronze: DataFrame) -> DataFrame:
             .select(*ORDER_COLUMNS, *PROVENANCE))
 
 
-def dedup_orders(valid_raw: DataFrame) -> DataFrame:
-    """Newest valid line per order id, by load time, file time, file, then raw text; then typed."""
+def newest_lines(valid_raw: DataFrame) -> DataFrame:
+    """Newest valid line per order id, by load time, file time, file, then raw text; still raw.
+
+    The newest of several groups' newest lines is the newest of all, so the
+    result can be stored and later merged with new lines.
+    """
     order = ["_ingest_timestamp", "_file_mod_time", "_source_file"] + ORDER_COLUMNS[1:]
-    return cast_orders(latest_per_key(valid_raw, ["order_id"], order))
+    return latest_per_key(valid_raw, ["order_id"], order)
+
+
+def dedup_orders(valid_raw: DataFrame) -> DataFrame:
+    """The newest valid line per order id, typed."""
+    return cast_orders(newest_lines(valid_raw))
 
 
 def build_silver_orders(bronze: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,8 @@ class TableStore:
         spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self._log_path)
         # The single writer keeps a table's writes in memory after one read.
         self._cache: dict[str, list[Write]] = {}
+        # Folders this object has written; no others are ever removed.
+        self._made: set[str] = set()
 
     @property
     def _log_path(self) -> str:
@@ -100,7 +102,9 @@ class TableStore:
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/_v={version}")
+        folder = f"{self.root}/{name}/_v={version}"
+        writer.parquet(folder)
+        self._made.add(folder)
         self._record(name, [Write(version, starts, list(replaced), int(obs.get.get("rows", 0)), list(partition_by), schema)], operation, inputs)
         return version
 
@@ -157,6 +161,26 @@ class TableStore:
         replaced = [json.dumps([None if v is None else str(v) for v in row]) for row in partitions]
         return self._write(name, df, operation, inputs, partition_by, starts=False, replaced=replaced)
 
+    def remove_earlier(self, name: str) -> list[str]:
+        """Remove the folders of versions that the table's current rows no longer need.
+
+        Only folders written by this object are removed.  The others are
+        returned, for their owner to delete.  Removed versions stay in the log,
+        but reading them fails.
+        """
+        writes = self._writes(name)
+        start = max((i for i, w in enumerate(writes) if w.starts), default=0)
+        left = []
+        for folder in (f"{self.root}/{name}/_v={w.version}" for w in writes[:start]):
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            if folder in self._made:
+                files.delete(path, True)
+                self._made.remove(folder)
+            elif files.exists(path):
+                left.append(folder)
+        return left
+
     # ----------------------------------------------------------------- read
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest)."""
@@ -173,8 +197,19 @@ class TableStore:
         frames = []
         for (text, partition_by, gone), folders in groups.items():
             df = self.spark.read.schema(schemas[text]).option("basePath", f"{self.root}/{name}").parquet(*folders).drop("_v")
-            for values in map(json.loads, gone):
-                same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v).cast(df.schema[c].dataType)) for c, v in zip(partition_by, values)))
-                df = df.filter(~same)
+            if gone:
+                df = df.filter(~_in_partitions(df, partition_by, [json.loads(g) for g in gone]))
             frames.append(fit(df, current))
         return reduce(DataFrame.unionByName, frames)
+
+
+def _in_partitions(df: DataFrame, partition_by: Sequence[str], partitions: Sequence[Sequence[str | None]]) -> Column:
+    """Whether a row is in one of ``partitions``, each given by its values as text."""
+    if len(partition_by) == 1:
+        # One list, however many partitions there are.
+        column = F.col(partition_by[0])
+        known = [F.lit(v).cast(df.schema[partition_by[0]].dataType) for (v,) in partitions if v is not None]
+        return F.coalesce(column.isin(known), F.lit([None] in partitions))
+    return reduce(lambda a, b: a | b, (
+        reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v).cast(df.schema[c].dataType)) for c, v in zip(partition_by, values)))
+        for values in partitions))
