@@ -90,12 +90,14 @@ def _finer_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
     words = written(lines.select("node", "line", _words("line").alias("words")), "line-words")
     short = words.where(F.size("words") <= 2 * max_edits * WORDS_PER_EDIT)
     pieces = _all_but_one_piece("line") if max_edits == 1 else _segments("line", max_edits)
-    runs = (words.where(F.size("words") >= WORDS_PER_EDIT)
-            .select("node", F.expr(f"{RUN} * (size(words) div {WORDS_PER_EDIT}) + 1").alias("needed"), F.explode(F.array_distinct(_runs("words"))).alias("bucket")))
-    times = runs.groupBy("bucket").agg(F.count("*").alias("times"))
+    needed = F.expr(f"{RUN} * (size(words) div {WORDS_PER_EDIT}) + 1")
+    runs = words.where(F.size("words") >= WORDS_PER_EDIT).select("node", needed.alias("needed"), F.array_distinct(_runs("words")).alias("runs"))
+    runs = runs.select("node", (F.size("runs") - F.col("needed")).cast("int").alias("spare"), F.explode("runs").alias("bucket"))
+    # Runs of one line only come first in the order and bring nothing together, so they are counted but not sent on.
+    times = runs.groupBy("bucket").agg(F.count("*").alias("times")).where("times > 1")
     # A line's runs are as many as its words, so its group is no larger than the line.
-    rarest = (runs.join(times, "bucket").groupBy("node", "needed").agg(F.sort_array(F.collect_list(F.struct("times", "bucket"))).alias("runs"))
-              .select("node", F.explode(F.expr("slice(runs, 1, cast(needed as int)).bucket")).alias("bucket")))
+    rarest = (runs.join(times, "bucket").groupBy("node", "spare").agg(F.sort_array(F.collect_list(F.struct("times", "bucket"))).alias("runs"))
+              .select("node", F.explode(F.expr("slice(runs, 1, greatest(0, size(runs) - spare)).bucket")).alias("bucket")))
     return short.select("node", F.explode(F.array_distinct(pieces)).alias("bucket")).union(rarest)
 
 
