@@ -124,6 +124,8 @@ def _near(pairs: DataFrame, documents: DataFrame, max_edits: int) -> DataFrame:
     needed = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "needed-lines")
     lines = _texts(needed, documents)
     lines = lines.withColumn("words", _as_characters("line"))
+    # An edited character changes two words at most, so of longer lines the words alone decide.
+    lines = lines.withColumn("line", F.when(F.length("words") <= (2 * WORDS_PER_EDIT + 1) * max_edits, F.col("line")))
     both = pairs.join(lines.toDF("a", "line_a", "words_a"), "a").join(lines.toDF("b", "line_b", "words_b"), "b")
     words = F.expr(f"levenshtein(words_a, words_b, cast(least(length(words_a), length(words_b)) div {WORDS_PER_EDIT} as int))")
     return both.where((words >= 0) | (F.levenshtein("line_a", "line_b", max_edits) >= 0)).select("a", "b")
