@@ -2,7 +2,11 @@
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from tidewater.llm import line_duplicates
+from tidewater.llm.words import text_bytes
 
 
 def _edits(a, b):
@@ -52,3 +56,20 @@ def test_lines_kept_equal_those_of_all_pairs(spark):
     documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in line_duplicates.drop_repeated_lines(documents).collect()}
     assert got == {i: line if find(i) == i else "" for i, line in enumerate(lines)}
+
+
+def test_lines_that_only_share_common_phrases_never_meet(spark):
+    draw = random.Random(5)
+    phrases = ["one of the", "at the end", "in order to", "as well as"]
+    lines = [" ".join(draw.choice(phrases) if i % 2 else f"{draw.randrange(10**9):09}" for i in range(24)) for _ in range(200)]
+    frame = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    assert line_duplicates._buckets(frame, 1).groupBy("bucket").agg(F.count_distinct("node").alias("n")).where("n > 1").count() == 0
+
+
+def test_words_are_split_as_in_the_comparison(spark):
+    lines = ["plain words of a line", " two  spaces\tand a tab ", "\u4e2d\u6587 text\u3002", "caf\u00e9 \u0e44\u0e17\u0e22 \U0001f600 x", "\u4e2d", " x"]
+    frame = spark.createDataFrame(list(enumerate(lines)), "at long, line string")
+    want = [w.encode() for r in frame.orderBy("at").select(line_duplicates._words("line")).collect() for w in r[0]]
+    data, at = text_bytes(pa.array(lines))
+    begins, ends, counts = line_duplicates._line_words(data, at)
+    assert [data[b:e].tobytes() for b, e in zip(begins, ends)] == want and counts.sum() == len(want)

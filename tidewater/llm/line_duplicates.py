@@ -7,18 +7,26 @@ word is one edit however long it is.
 Near lines meet in buckets.  A short line is cut into one segment more than the
 allowed characters, so it shares a whole segment with any line that near: the
 buckets are each line's own segments, and the substrings of it that may be a
-segment of a shorter line.  Of a longer line, an edited word changes at most RUN
-of its runs of RUN words.  So if all runs are put in one order, whatever it is,
-near lines share one of their first RUN * edits + 1.  The distance of those that
+segment of a shorter line.  Of a longer line, an edited word changes at most two
+pairs of neighbouring words.  So if all pairs are put in one order, whatever it
+is, near lines share one of their first 2 * edits + 1.  The longest pairs come
+first, since they are rare: lines that only share common phrases don't meet.
+Buckets that are still large are dealt into finer ones by runs of RUN words,
+the rarest first.  The distance of those that
 meet is computed in a band as wide as the allowed edits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidewater.llm.components import linked_in_buckets
 from tidewater.llm.membership import likely_partners
+from tidewater.llm.words import PIECE_BYTES, mix, portions, run_hashes, text_bytes, word_hashes
 from tidewater.session import read_table, written
 
 #: Edited characters allowed in any line.
@@ -30,13 +38,16 @@ RUN = 3
 SMALL_BUCKET = 16
 #: Words end at spaces and tabs; in scripts written without it, each character is a word.
 _BETWEEN = r"[ \t]|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF])"
+_CHARACTERS_ARE_WORDS = np.zeros(1 << 16, bool)
+for _first, _last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xA4CF), (0xF900, 0xFAFF)):
+    _CHARACTERS_ARE_WORDS[_first:_last + 1] = True
 #: Shorter lines are repeated only if they are equal: one edit can make another line of them.
 MIN_CHARACTERS = 20
 #: Lines that share a segment but differ otherwise are compared only if they agree outside one of so many pieces.
 PIECES = 16
 
 
-def _segments(line: str, max_edits: int) -> Column:
+def _segments_sql(line: str, max_edits: int) -> Column:
     """Hashes of a line's segments and of its substrings that may be segments of a line shorter by up to ``max_edits``."""
     count = max_edits + 1
     found = set()
@@ -75,21 +86,86 @@ def _runs(words: str) -> Column:
     return F.expr(f"transform(sequence(0, greatest(0, size({words}) - {RUN})), i -> xxhash64({run}))")
 
 
+def _line_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and past-the-end byte of every word of lines that aren't empty, and how many each line has; the words are those of ``_words``."""
+    lead = np.flatnonzero((data[:-2] & 0xF0) == 0xE0)
+    points = ((data[lead].astype(int) & 15) << 12) | ((data[lead + 1].astype(int) & 63) << 6) | (data[lead + 2] & 63)
+    alone = lead[_CHARACTERS_ARE_WORDS[points]] + 3
+    space = (data == 32) | (data == 9)
+    # A word ends at each space, which is left out, and behind each character that is a word, unless a space follows.
+    alone = alone[~np.append(space, False)[alone] | np.isin(alone, at)]
+    marks = np.sort(np.concatenate([2 * np.flatnonzero(space) + 1, 2 * alone]))
+    stops, spaces = marks >> 1, marks & 1
+    line = np.searchsorted(at, stops - 1 + spaces, "right") - 1
+    counts = np.bincount(line, minlength=len(at) - 1) + 1
+    begins, ends = np.empty(len(marks) + len(counts), int), np.empty(len(marks) + len(counts), int)
+    before = np.arange(len(marks)) + line
+    begins[before + 1], ends[before] = stops + spaces, stops
+    last = np.cumsum(counts) - 1
+    begins[last - counts + 1], ends[last] = at[:-1], at[1:]
+    return begins, ends, counts
+
+
+def _segments(data: np.ndarray, at: np.ndarray, few: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lines and hashes of their segments, and of their substrings that may be segments of a line shorter by up to ``max_edits``."""
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first = np.searchsorted(characters, at)
+    first, every = first[:-1][few], np.diff(first)[few]
+    count = max_edits + 1
+    for shorter in range(count):
+        length = every - shorter
+        for i in range(count):
+            # The last segments are one longer where the length doesn't divide evenly.
+            begin = i * (length // count) + np.maximum(0, i - (count - length % count))
+            size = length // count + (i >= count - length % count)
+            # An edit before the segment moves it by one, and so does each edit behind it.
+            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
+                from_, to = np.clip(begin + shift, 0, every), np.clip(begin + shift + size, 0, every)
+                found = word_hashes(data, characters[first + from_], characters[first + to], lower=False)
+                yield few, mix(found + (length * count + i).astype(np.uint64))
+
+
+def _telling_pairs(data: np.ndarray, at: np.ndarray, begins: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines and hashes of their first pairs of words, the longest pairs first: these are mostly rare."""
+    line = np.repeat(np.arange(len(counts)), counts)
+    inside = np.flatnonzero((line[:-1] == line[1:]) & (counts[line[1:]] >= WORDS_PER_EDIT))
+    size = np.minimum((ends - begins)[inside] + (ends - begins)[inside + 1], 63).astype(np.uint64)
+    # Line, order and hash in one number, so that one sort does it.
+    order = ((np.uint64(63) - size) << np.uint64(40)) | (run_hashes(word_hashes(data, begins, ends, lower=False), 2)[inside] >> np.uint64(24))
+    pairs = np.unique((line[inside].astype(np.uint64) << np.uint64(46)) | order)
+    line = (pairs >> np.uint64(46)).astype(int)
+    rank = np.arange(len(line)) - np.searchsorted(line, line)
+    kept = rank <= 2 * (counts[line] // WORDS_PER_EDIT)
+    line, pairs = line[kept], pairs[kept] & np.uint64(2**46 - 1)
+    # Near lines have about as many words: they share a class, or the shorter one's next class is the longer one's.
+    classes = np.floor(np.log(np.arange(1, 2 + 2 * counts.max())) / np.log(1.4)).astype(np.uint64)
+    own, next_ = classes[counts[line] - 1], classes[counts[line] + counts[line] // WORDS_PER_EDIT - 1]
+    both = own != next_
+    return np.concatenate([line, line[both]]), mix(np.concatenate([pairs | (own << np.uint64(46)), pairs[both] | (next_[both] << np.uint64(46))]))
+
+
 def _buckets(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``node``, ``bucket``: lines within the allowed edits share a bucket."""
-    words = lines.select("node", "line", _words("line").alias("words"))
-    # An edited character changes two words at most, so longer lines need no segments.
-    segments = F.when(F.size("words") <= 2 * max_edits * WORDS_PER_EDIT, _segments("line", max_edits)).otherwise(F.array())
-    first = F.when(F.size("words") >= WORDS_PER_EDIT, F.slice(
-        F.sort_array(_runs("words")), 1, F.expr(f"{RUN} * (size(words) div {WORDS_PER_EDIT}) + 1").cast("int"))).otherwise(F.array())
-    return words.select("node", F.explode(F.array_distinct(F.concat(segments, first))).alias("bucket"))
+    """``bucket``, ``node``: lines within the allowed edits share a bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, different = np.unique(batch.column("node").to_numpy(), return_index=True)
+            for part in portions(batch.take(pa.array(different)), "line", PIECE_BYTES):
+                data, at = text_bytes(part.column("line"))
+                begins, ends, counts = _line_words(data, at)
+                # An edited character changes two words at most, so longer lines need no segments.
+                few = np.flatnonzero(counts <= 2 * max_edits * WORDS_PER_EDIT)
+                found = [*_segments(data, at, few, max_edits), _telling_pairs(data, at, begins, ends, counts)]
+                nodes = part.column("node").to_numpy()[np.concatenate([line for line, _ in found])]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([b for _, b in found]).view(np.int64)), pa.array(nodes)], ["bucket", "node"])
+
+    return lines.select("node", "line").mapInArrow(run, "bucket long, node long")
 
 
 def _finer_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
     """As ``_buckets``, with the rarest runs first: a passage that many lines hold brings together only those with little else."""
     words = written(lines.select("node", "line", _words("line").alias("words")), "line-words")
     short = words.where(F.size("words") <= 2 * max_edits * WORDS_PER_EDIT)
-    pieces = _all_but_one_piece("line") if max_edits == 1 else _segments("line", max_edits)
+    pieces = _all_but_one_piece("line") if max_edits == 1 else _segments_sql("line", max_edits)
     needed = F.expr(f"{RUN} * (size(words) div {WORDS_PER_EDIT}) + 1")
     runs = words.where(F.size("words") >= WORDS_PER_EDIT).select("node", needed.alias("needed"), F.array_distinct(_runs("words")).alias("runs"))
     runs = runs.select("node", (F.size("runs") - F.col("needed")).cast("int").alias("spare"), F.explode("runs").alias("bucket"))
@@ -146,18 +222,20 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     def refine(nodes: DataFrame) -> DataFrame:
         return _finer_buckets(_texts(written(nodes, "unsettled-lines"), documents), max_edits)
 
-    buckets = written(_buckets(lines.where(F.length("line") >= MIN_CHARACTERS), max_edits), "line-buckets")
     # Most buckets hold one line only; they are left out before anything else is done with them.
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("bucket")
-    members = written(buckets.join(shared, "bucket").select("bucket", "node").distinct(), "shared-buckets")
+    bucket = Window.partitionBy("bucket")
+    shared = (_buckets(lines.where(F.length("line") >= MIN_CHARACTERS), max_edits)
+              .select("bucket", "node", F.min("node").over(bucket).alias("least"), F.max("node").over(bucket).alias("most")).where("least < most"))
+    members = written(shared.select("bucket", "node").distinct(), "shared-buckets")
     roots = linked_in_buckets(members, lambda pairs: _near(pairs, documents, max_edits), refine, small=SMALL_BUCKET)
 
+    lines = written(lines.select("doc_id", "text_key", "at", "node", (F.length("line") + 1).alias("size")), "lines")
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), "text_key", "at")
     firsts = (lines.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "node", "left"))
     linked = firsts.where("root is not null").groupBy("root").agg(F.min("first").alias("of_root"))
     firsts = (firsts.where("first != last or root is not null").join(linked, "root", "left")
               .select("node", F.coalesce("of_root", "first").alias("first"), F.struct("first.doc", "first.text_key").alias("source")))
-    repeated = (lines.select("doc_id", "text_key", "at", "node", place.alias("place"), (F.length("line") + 1).alias("size"))
+    repeated = (lines.select("doc_id", "text_key", "at", "node", place.alias("place"), "size")
                 .join(firsts, "node").where("place != first")
                 .groupBy("doc_id", "text_key", "source").agg(F.collect_set(F.struct("at", "size")).alias("lines")))
     other = F.expr("source != struct(coalesce(doc_id, 9223372036854775807L) as doc, text_key)")
