@@ -140,3 +140,16 @@ def test_json_landing_pins_hinted_types(spark):
     assert isinstance(out.schema["product"].dataType["price"].dataType, DoubleType)
     assert rows["E1"]["product"]["price"] == 3.0
     assert out.filter(F.col("_source_file") == "/events/1.json").count() == 2
+
+
+def test_copy_looks_through_the_folder_once(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "land"
+    folder.mkdir()
+    for name in "abc":
+        (folder / name).write_text(f"id|city\n{name}|x\n")
+    listed, list_files = [], landing.list_files
+    monkeypatch.setattr(landing, "list_files", lambda *args: listed.append(args) or list_files(*args))
+    store = TableStore(spark, str(tmp_path / "tables"))
+    for run in (1, 2):
+        table = landing.copy_into(spark, str(folder), store, "copied", max_files=1)
+        assert sorted(r["id"] for r in table.collect()) == ["a", "b", "c"] and len(listed) == run
