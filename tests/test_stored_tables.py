@@ -150,3 +150,10 @@ def test_withdrawn_files_stay_away(spark, lines):
     assert [(r["_source_file"], r["lines"]) for r in store.read(revisions.WITHDRAWN).collect()] == [("f2", 2)]
     revisions.load_lines(store, lines(("c", "01-03", 6, 3, "f3")))
     assert revisions.stored_orders(store).count() == 3
+
+
+def test_a_first_load_picks_its_newest_lines_once(spark, lines, tmp_path, monkeypatch):
+    steps, written = [], revisions.written
+    monkeypatch.setattr(revisions, "written", lambda df, name: steps.append(name) or written(df, name))
+    revisions.load_lines(TableStore(spark, str(tmp_path)), lines(("a", "01-01", 10, 1, "f1")))
+    assert steps == ["new-lines"]

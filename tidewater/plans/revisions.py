@@ -39,9 +39,10 @@ def load_lines(store: TableStore, lines: DataFrame) -> None:
         lines = lines.join(store.read(WITHDRAWN).select("_source_file"), "_source_file", "left_anti").select(*LINE)
     store.append(BRONZE, lines, inputs=["shop_orders"])
     new = written(newest_lines(valid_raw_lines(lines)), "new-lines")
-    old = new.limit(0)
-    if store.exists(SILVER):
-        old = written(store.read(SILVER).select(*LINE).join(new.select("order_id"), "order_id", "left_semi").select(*LINE), "old-lines")
+    if not store.exists(SILVER):
+        revise_orders(store, new.limit(0), new)
+        return
+    old = written(store.read(SILVER).select(*LINE).join(new.select("order_id"), "order_id", "left_semi").select(*LINE), "old-lines")
     revise_orders(store, old, written(newest_lines(old.unionByName(new)), "newest-lines"))
 
 
