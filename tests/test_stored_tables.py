@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.asof import latest_before
-from tidewater.plans import events, orders, retention, revisions, visits
+from tidewater.plans import customers, events, orders, retention, revisions, visits
 from tidewater.session import run_dir
 from tidewater.sources.tables import TableStore
 
@@ -66,6 +66,35 @@ def test_late_events_join_visits_and_moved_events_leave_them(spark, odd):
     assert after(event("c", 30, 3, user="v")) == [("u", 1), ("u", 1), ("v", 1)]
 
 
+def test_customers_of_many_loads_are_merged_at_once_with_a_version_for_each(spark):
+    draw = random.Random(7)
+    start = dt.datetime(2025, 1, 1)
+    rows = [(draw.choice("abcdef"), start + dt.timedelta(days=draw.randrange(90)), start + dt.timedelta(days=100 + draw.randrange(9)), start,
+             f"f{i}", f"{i}@example.com", draw.choice(["x", None]), None) for i in range(60)]
+    columns = ["customer_id", "order_date", "_ingest_timestamp", "_file_mod_time", "_source_file", *customers.CONTACT]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} {'timestamp' if c in columns[1:4] else 'string'}" for c in columns))
+
+    def want(rows):
+        return {key: (min(r[1] for r in rows if r[0] == key), max(r[1:5] for r in rows if r[0] == key)[3]) for key in {r[0] for r in rows}}
+
+    def got(store, version=None):
+        return {r["customer_id"]: (r["first_order_at"], r["newest"]["_source_file"]) for r in store.read(customers.TABLE, version).collect()}
+
+    loads = sorted({r[2] for r in rows})
+    store = _store(spark)
+    customers.merge_runs(store, lines)
+    for i, load in enumerate(loads):
+        assert got(store, 2 + i) == want([r for r in rows if r[2] <= load])
+    # All runs are one write of the log.
+    written = store.history(customers.TABLE).filter("version > 1")
+    assert written.count() == len(loads) and written.select("written_at").distinct().count() == 1
+
+    other = _store(spark)
+    for part in (lines.filter(F.col("_ingest_timestamp") > loads[4]), lines.filter(F.col("_ingest_timestamp") <= loads[4]), lines):
+        customers.merge_runs(other, part)
+    assert got(other) == want(rows)
+
+
 def test_erased_values_are_in_no_stored_file(spark, odd):
     store = _store(spark)
     lines = orders.bronze_orders(spark, odd)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.merge import merge_when
 from tidewater.plans.orders import SILVER_ORDERS_SQL, bronze_orders, cast_orders, valid_raw_lines
-from tidewater.session import run_dir
-from tidewater.sources.tables import TableStore
+from tidewater.session import run_dir, written
+from tidewater.sources.tables import TableStore, numbered_runs
 
 CONTACT = ["customer_email", "customer_city", "customer_state"]
 #: What makes a customer's newest order line, greatest first; the contact details themselves come last.
@@ -16,38 +16,40 @@ NEWEST = ["order_date", "_ingest_timestamp", "_file_mod_time", "_source_file", *
 TABLE = "silver_customers"
 
 
-def customers_of_run(lines: DataFrame) -> DataFrame:
-    """One row per customer of a load run's valid lines: first order time and newest line."""
-    return lines.groupBy("customer_id").agg(F.min("order_date").alias("first_order_at"), F.max(F.struct(*NEWEST)).alias("newest"))
+def customers_of_runs(lines: DataFrame) -> DataFrame:
+    """One row per customer and load run of valid lines: first order time and newest line."""
+    return lines.groupBy("customer_id", "_ingest_timestamp").agg(F.min("order_date").alias("first_order_at"), F.max(F.struct(*NEWEST)).alias("newest"))
 
 
-def merge_run(store: TableStore, lines: DataFrame) -> None:
-    """Merge one load run into the stored customers.
+def merge_runs(store: TableStore, lines: DataFrame) -> None:
+    """Merge each load run of ``lines`` into the stored customers, in order; each is a version of the table.
 
     Dates and contact details have their own order: a newer line brings new
-    contact details, an older one can only move the first order back.
+    contact details, an older one can only move the first order back.  So what a
+    run finds is a least and a greatest value over the runs before it, and one
+    job merges all of them, however many there are.
     """
-    found = customers_of_run(lines)
-    if store.exists(TABLE):
-        s, t = (lambda c: F.col(f"`s.{c}`")), (lambda c: F.col(f"`t.{c}`"))
-        first = {"first_order_at": F.least(s("first_order_at"), t("first_order_at"))}
-        found = merge_when(store.read(TABLE), found, ["customer_id"], check_unique=False,
-                           matched=[(s("newest") > t("newest"), first | {"newest": s("newest")}),
-                                    (s("first_order_at") < t("first_order_at"), first)],
-                           not_matched=[(None, {c: s(c) for c in found.columns})])
-    store.overwrite(TABLE, found, "MERGE", ["bronze_sales_orders"])
+    found, runs = numbered_runs(written(customers_of_runs(lines), "customers-of-runs"))
+    store.create(TABLE, found.select("customer_id", "first_order_at", "newest").schema)
+    # One row for each customer and load run.
+    so_far = Window.partitionBy("customer_id").orderBy("_run").rowsBetween(Window.unboundedPreceding, 0)
+    known = found.select("customer_id", "_run", F.struct("first_order_at", "newest").alias("own"),
+                         F.min("first_order_at").over(so_far).alias("first_order_at"), F.max("newest").over(so_far).alias("newest"))
+    known = known.filter("own.first_order_at = first_order_at or own.newest = newest").drop("own")
+    s, t = (lambda c: F.col(f"`s.{c}`")), (lambda c: F.col(f"`t.{c}`"))
+    first = {"first_order_at": F.least(s("first_order_at"), t("first_order_at")), "_run": s("_run")}
+    merged = merge_when(store.read(TABLE).withColumn("_run", F.lit(None).cast("int")), known, ["customer_id"], check_unique=False,
+                        matched=[(s("newest") > t("newest"), first | {"newest": s("newest")}),
+                                 (s("first_order_at") < t("first_order_at"), first)],
+                        not_matched=[(None, {c: s(c) for c in known.columns})])
+    # Customers that no run changes stay as they are stored.
+    store.merge_runs(TABLE, merged.filter("_run is not null"), "_run", runs, ["customer_id"], ["bronze_sales_orders"])
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's newest contact details, first and last order."""
     store = TableStore(spark, run_dir(spark, TABLE))
-    lines = cast_orders(valid_raw_lines(bronze_orders(spark, data_dir)))
-    # One value for each load run.
-    runs = [r[0] for r in lines.select("_ingest_timestamp").distinct().orderBy("_ingest_timestamp").collect()]
-    for run in runs:
-        merge_run(store, lines.filter(F.col("_ingest_timestamp") == F.lit(run)))
-    if not runs:
-        store.overwrite(TABLE, customers_of_run(lines), "MERGE", ["bronze_sales_orders"])
+    merge_runs(store, cast_orders(valid_raw_lines(bronze_orders(spark, data_dir))))
     return store.read(TABLE).select("customer_id", *[f"newest.{c}" for c in CONTACT], "first_order_at", F.col("newest.order_date").alias("last_order_at"))
 
 
