@@ -65,6 +65,12 @@ def test_late_events_join_visits_and_moved_events_leave_them(spark, odd):
     assert after(event("c", 30, 2)) == [("u", 3)]
     assert after(event("c", 30, 3, user="v")) == [("u", 1), ("u", 1), ("v", 1)]
 
+    # The same loads at once: a version of the table for each, and one user left without visits.
+    store = _store(spark)
+    after(event("a", 0, 1), event("b", 60, 1), event("c", 30, 2), event("c", 30, 3, user="v"), event("c", 30, 4))
+    found = [sorted((r["user_id"], r["events"]) for r in store.read(visits.VISITS, version).collect()) for version in (2, 3, 4, 5)]
+    assert found == [[("u", 1), ("u", 1)], [("u", 3)], [("u", 1), ("u", 1), ("v", 1)], [("u", 3)]]
+
 
 def test_customers_of_many_loads_are_merged_at_once_with_a_version_for_each(spark):
     draw = random.Random(7)
