@@ -2,11 +2,9 @@
 
 import random
 
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidewater.llm import line_duplicates
-from tidewater.llm.words import text_bytes
 
 
 def _edits(a, b):
@@ -69,7 +67,12 @@ def test_lines_that_only_share_common_phrases_never_meet(spark):
 def test_words_are_split_as_in_the_comparison(spark):
     lines = ["plain words of a line", " two  spaces\tand a tab ", "\u4e2d\u6587 text\u3002", "caf\u00e9 \u0e44\u0e17\u0e22 \U0001f600 x", "\u4e2d", " x"]
     frame = spark.createDataFrame(list(enumerate(lines)), "at long, line string")
-    want = [w.encode() for r in frame.orderBy("at").select(line_duplicates._words("line")).collect() for w in r[0]]
-    data, at = text_bytes(pa.array(lines))
-    begins, ends, counts = line_duplicates._line_words(data, at)
-    assert [data[b:e].tobytes() for b, e in zip(begins, ends)] == want and counts.sum() == len(want)
+    got = [r[0] for r in frame.orderBy("at").select(line_duplicates._words("line")).collect()]
+    assert got == [["plain", "words", "of", "a", "line"], ["", "two", "", "spaces", "and", "a", "tab", ""], ["\u4e2d", "\u6587", "text\u3002", ""],
+                   ["caf\u00e9", "\u0e44", "\u0e17", "\u0e22", "\U0001f600", "x"], ["\u4e2d", ""], ["", "x"]]
+
+
+def test_lines_meet_in_spark_operations_alone(spark):
+    frame = spark.createDataFrame([(1, "a line that is long enough to be compared")], "node long, line string")
+    plan = line_duplicates._buckets(frame, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan

@@ -7,40 +7,35 @@ word is one edit however long it is.
 Near lines meet in buckets.  A short line is cut into one segment more than the
 allowed characters, so it shares a whole segment with any line that near: the
 buckets are each line's own segments, and the substrings of it that may be a
-segment of a shorter line.  Of a longer line, an edited word changes at most two
-pairs of neighbouring words.  So if all pairs are put in one order, whatever it
-is, near lines share one of their first 2 * edits + 1.  The longest pairs come
-first, since they are rare: lines that only share common phrases don't meet.
-Buckets that are still large are dealt into finer ones by runs of RUN words,
-the rarest first.  The distance of those that
-meet is computed in a band as wide as the allowed edits.
+segment of a shorter line.  A longer line is cut into phrases, behind every word
+with one of a few last letters.  An edited word or character changes at most two
+phrases, so if all phrases are put in one order, whatever it is, near lines share
+one of their first 2 * edits + 1.  The longest phrases come first, since they are
+rare: lines that only share common ones don't meet.  A line with too few phrases
+for that is cut into pairs of neighbouring words as well.  Buckets that are still
+large are dealt into finer ones by the phrases that the fewest lines hold.  The
+distance of those that meet is computed in a band as wide as the allowed edits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidewater.llm.components import linked_in_buckets
 from tidewater.llm.membership import likely_partners
-from tidewater.llm.words import PIECE_BYTES, mix, portions, run_hashes, text_bytes, word_hashes
 from tidewater.session import read_table, written
 
 #: Edited characters allowed in any line.
 MAX_EDITS = 1
 #: One word may be exchanged, added or left out for each so many of the shorter line.
 WORDS_PER_EDIT = 16
-RUN = 3
 #: Lines of buckets up to this size are compared without dealing them into finer ones.
 SMALL_BUCKET = 16
-#: Words end at spaces and tabs; in scripts written without it, each character is a word.
-_BETWEEN = r"[ \t]|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF])"
-_CHARACTERS_ARE_WORDS = np.zeros(1 << 16, bool)
-for _first, _last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xA4CF), (0xF900, 0xFAFF)):
-    _CHARACTERS_ARE_WORDS[_first:_last + 1] = True
+#: In scripts written without spaces, each character is a word.
+_CHARACTER_WORDS = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF]"
+_BETWEEN = rf"[ \t]|(?<={_CHARACTER_WORDS})"
+#: A phrase ends behind a word with one of these last letters: about every third word in European languages.
+_PHRASE_END = " (?<=[ntalygf.] )"
 #: Shorter lines are repeated only if they are equal: one edit can make another line of them.
 MIN_CHARACTERS = 20
 #: Lines that share a segment but differ otherwise are compared only if they agree outside one of so many pieces.
@@ -74,107 +69,68 @@ def _all_but_one_piece(line: str) -> Column:
     return F.expr(f"array({', '.join(found)})")
 
 
+def _single_spaces(line: str) -> Column:
+    """Whether only single spaces part the words, which is much faster to split at than a pattern."""
+    return ~F.contains(F.col(line), F.lit("\t")) & ((F.octet_length(line) == F.length(line)) | ~F.col(line).rlike(_CHARACTER_WORDS))
+
+
 def _words(line: str) -> Column:
-    # A single space is much faster to split at than a pattern.
-    plain = (F.octet_length(line) == F.length(line)) & ~F.contains(F.col(line), F.lit("\t"))
-    return F.when(plain, F.split(line, " ")).otherwise(F.split(line, _BETWEEN))
-
-
-def _runs(words: str) -> Column:
-    """Hashes of all runs of RUN words."""
-    run = ", ".join(f"get({words}, i + {k})" for k in range(RUN))
-    return F.expr(f"transform(sequence(0, greatest(0, size({words}) - {RUN})), i -> xxhash64({run}))")
-
-
-def _line_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and past-the-end byte of every word of lines that aren't empty, and how many each line has; the words are those of ``_words``."""
-    lead = np.flatnonzero((data[:-2] & 0xF0) == 0xE0)
-    points = ((data[lead].astype(int) & 15) << 12) | ((data[lead + 1].astype(int) & 63) << 6) | (data[lead + 2] & 63)
-    alone = lead[_CHARACTERS_ARE_WORDS[points]] + 3
-    space = (data == 32) | (data == 9)
-    # A word ends at each space, which is left out, and behind each character that is a word, unless a space follows.
-    alone = alone[~np.append(space, False)[alone] | np.isin(alone, at)]
-    marks = np.sort(np.concatenate([2 * np.flatnonzero(space) + 1, 2 * alone]))
-    stops, spaces = marks >> 1, marks & 1
-    line = np.searchsorted(at, stops - 1 + spaces, "right") - 1
-    counts = np.bincount(line, minlength=len(at) - 1) + 1
-    begins, ends = np.empty(len(marks) + len(counts), int), np.empty(len(marks) + len(counts), int)
-    before = np.arange(len(marks)) + line
-    begins[before + 1], ends[before] = stops + spaces, stops
-    last = np.cumsum(counts) - 1
-    begins[last - counts + 1], ends[last] = at[:-1], at[1:]
-    return begins, ends, counts
-
-
-def _segments(data: np.ndarray, at: np.ndarray, few: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lines and hashes of their segments, and of their substrings that may be segments of a line shorter by up to ``max_edits``."""
-    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    first = np.searchsorted(characters, at)
-    first, every = first[:-1][few], np.diff(first)[few]
-    count = max_edits + 1
-    for shorter in range(count):
-        length = every - shorter
-        for i in range(count):
-            # The last segments are one longer where the length doesn't divide evenly.
-            begin = i * (length // count) + np.maximum(0, i - (count - length % count))
-            size = length // count + (i >= count - length % count)
-            # An edit before the segment moves it by one, and so does each edit behind it.
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                from_, to = np.clip(begin + shift, 0, every), np.clip(begin + shift + size, 0, every)
-                found = word_hashes(data, characters[first + from_], characters[first + to], lower=False)
-                yield few, mix(found + (length * count + i).astype(np.uint64))
-
-
-def _telling_pairs(data: np.ndarray, at: np.ndarray, begins: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lines and hashes of their first pairs of words, the longest pairs first: these are mostly rare."""
-    line = np.repeat(np.arange(len(counts)), counts)
-    inside = np.flatnonzero((line[:-1] == line[1:]) & (counts[line[1:]] >= WORDS_PER_EDIT))
-    size = np.minimum((ends - begins)[inside] + (ends - begins)[inside + 1], 63).astype(np.uint64)
-    # Line, order and hash in one number, so that one sort does it.
-    order = ((np.uint64(63) - size) << np.uint64(40)) | (run_hashes(word_hashes(data, begins, ends, lower=False), 2)[inside] >> np.uint64(24))
-    pairs = np.unique((line[inside].astype(np.uint64) << np.uint64(46)) | order)
-    line = (pairs >> np.uint64(46)).astype(int)
-    rank = np.arange(len(line)) - np.searchsorted(line, line)
-    kept = rank <= 2 * (counts[line] // WORDS_PER_EDIT)
-    line, pairs = line[kept], pairs[kept] & np.uint64(2**46 - 1)
-    # Near lines have about as many words: they share a class, or the shorter one's next class is the longer one's.
-    classes = np.floor(np.log(np.arange(1, 2 + 2 * counts.max())) / np.log(1.4)).astype(np.uint64)
-    own, next_ = classes[counts[line] - 1], classes[counts[line] + counts[line] // WORDS_PER_EDIT - 1]
-    both = own != next_
-    return np.concatenate([line, line[both]]), mix(np.concatenate([pairs | (own << np.uint64(46)), pairs[both] | (next_[both] << np.uint64(46))]))
+    return F.when(_single_spaces(line), F.split(line, " ")).otherwise(F.split(line, _BETWEEN))
+
+
+def _keys(parts: str) -> Column:
+    """Different parts of a line as numbers, the longest first in their order."""
+    return F.expr(f"array_distinct(transform({parts}, p -> shiftleft(63L - least(octet_length(p), 63), 56) | shiftrightunsigned(xxhash64(p), 8)))")
+
+
+def _parts(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``node``, ``line``, ``size`` in words, allowed ``edits``, ``short``, and the keys of ``phrases`` and ``pairs``.
+
+    Near lines that aren't both short share one of their first ``of_phrases``
+    phrases or ``of_pairs`` pairs, in any order.
+    """
+    spaced = F.when(_single_spaces("line"), F.col("line")).otherwise(F.array_join(F.split("line", _BETWEEN), " "))
+    lines = lines.select("node", "line", spaced.alias("spaced"))
+    lines = lines.select("node", "line", "spaced", F.expr("octet_length(spaced) - octet_length(replace(spaced, ' ', '')) + 1").alias("size"))
+    lines = lines.select("*", F.expr(f"greatest(size div {WORDS_PER_EDIT}, {max_edits})").cast("int").alias("edits"),
+                         F.when(F.col("size") >= WORDS_PER_EDIT, F.split("spaced", _PHRASE_END)).alias("phrases"))
+    words = F.when(F.expr("size(phrases) <= 2 * edits"), F.split("spaced", " "))
+    lines = lines.select("node", "line", "size", "edits", _keys("phrases").alias("phrases"), words.alias("words"))
+    # An edited character may join or part two words, and so change three pairs.
+    return lines.select("node", "line", "size", "edits", (F.col("size") < max(WORDS_PER_EDIT, 3 * max_edits + 2) + max_edits).alias("short"),
+                        "phrases", F.expr("2 * edits + 1").alias("of_phrases"), F.expr(f"greatest(2 * edits, {3 * max_edits}) + 1").alias("of_pairs"),
+                        F.when(F.col("words").isNotNull(), _keys("transform(sequence(1, size(words) - 1), i -> concat(words[i - 1], ' ', words[i]))")).alias("pairs"))
+
+
+def _by_size(rows: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` for all ``keys``, apart for lines of other sizes: near ones share a class, or the shorter one's next class is the longer one's."""
+    own, next_ = (F.floor(F.log(1.3, size)) for size in (F.col("size"), F.expr("size + edits")))
+    # An inner explode would first filter by its array, and compute all that leads to it again for each use.
+    return (rows.select("node", "keys", F.explode_outer(F.array_distinct(F.array(own, next_))).alias("class"))
+            .select("node", "class", F.explode_outer("keys").alias("key")).where("key is not null").select(F.xxhash64("key", "class").alias("bucket"), "node"))
 
 
 def _buckets(lines: DataFrame, max_edits: int) -> DataFrame:
     """``bucket``, ``node``: lines within the allowed edits share a bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, different = np.unique(batch.column("node").to_numpy(), return_index=True)
-            for part in portions(batch.take(pa.array(different)), "line", PIECE_BYTES):
-                data, at = text_bytes(part.column("line"))
-                begins, ends, counts = _line_words(data, at)
-                # An edited character changes two words at most, so longer lines need no segments.
-                few = np.flatnonzero(counts <= 2 * max_edits * WORDS_PER_EDIT)
-                found = [*_segments(data, at, few, max_edits), _telling_pairs(data, at, begins, ends, counts)]
-                nodes = part.column("node").to_numpy()[np.concatenate([line for line, _ in found])]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([b for _, b in found]).view(np.int64)), pa.array(nodes)], ["bucket", "node"])
-
-    return lines.select("node", "line").mapInArrow(run, "bucket long, node long")
+    none = F.expr("array()").cast("array<bigint>")
+    first = [F.coalesce(F.expr(f"slice(sort_array({part}), 1, of_{part})"), none) for part in ("phrases", "pairs")]
+    segments = F.when(F.col("short"), _segments_sql("line", max_edits)).otherwise(none)
+    return _by_size(_parts(lines, max_edits).select("node", "size", "edits", F.concat(*first, segments).alias("keys")))
 
 
 def _finer_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
-    """As ``_buckets``, with the rarest runs first: a passage that many lines hold brings together only those with little else."""
-    words = written(lines.select("node", "line", _words("line").alias("words")), "line-words")
-    short = words.where(F.size("words") <= 2 * max_edits * WORDS_PER_EDIT)
+    """As ``_buckets``, with the rarest parts first: a passage that many lines hold brings together only those with little else."""
+    lines = written(_parts(lines, max_edits), "line-parts")
     pieces = _all_but_one_piece("line") if max_edits == 1 else _segments_sql("line", max_edits)
-    needed = F.expr(f"{RUN} * (size(words) div {WORDS_PER_EDIT}) + 1")
-    runs = words.where(F.size("words") >= WORDS_PER_EDIT).select("node", needed.alias("needed"), F.array_distinct(_runs("words")).alias("runs"))
-    runs = runs.select("node", (F.size("runs") - F.col("needed")).cast("int").alias("spare"), F.explode("runs").alias("bucket"))
-    # Runs of one line only come first in the order and bring nothing together, so they are counted but not sent on.
-    times = runs.groupBy("bucket").agg(F.count("*").alias("times")).where("times > 1")
-    # A line's runs are as many as its words, so its group is no larger than the line.
-    rarest = (runs.join(times, "bucket").groupBy("node", "spare").agg(F.sort_array(F.collect_list(F.struct("times", "bucket"))).alias("runs"))
-              .select("node", F.explode(F.expr("slice(runs, 1, greatest(0, size(runs) - spare)).bucket")).alias("bucket")))
-    return short.select("node", F.explode(F.array_distinct(pieces)).alias("bucket")).union(rarest)
+    kinds = [lines.select("node", "size", "edits", F.lit(part).alias("kind"), F.expr(f"size({part}) - of_{part}").alias("spare"), F.explode(part).alias("key"))
+             for part in ("phrases", "pairs")]
+    keys = kinds[0].union(kinds[1])
+    # Parts of one line only come first in the order and bring nothing together, so they are counted but not sent on.
+    times = keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
+    # A line's parts are no more than its words, so its group is no larger than the line.
+    rarest = (keys.join(times, "key").groupBy("node", "size", "edits", "kind", "spare").agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("keys"))
+              .select("node", "size", "edits", F.expr("slice(keys, 1, greatest(0, size(keys) - greatest(0, spare))).key").alias("keys")))
+    return _by_size(rarest.union(lines.where("short").select("node", "size", "edits", F.array_distinct(pieces))))
 
 
 def _as_characters(line: str) -> Column:
@@ -185,7 +141,7 @@ def _as_characters(line: str) -> Column:
 
 def _lines(documents: DataFrame) -> DataFrame:
     """Every line that isn't blank, with its place."""
-    lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode_outer(F.split("text", "\n")).alias("at", "line"))
     return lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
 
 
