@@ -43,7 +43,9 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     count, but the pairs inside a component aren't listed, and a large group of
     near copies costs time in proportion to its size.  ``refine`` may deal the
     nodes of unsettled buckets into smaller ones first, in which all links still
-    meet; buckets of up to ``small`` nodes stay as they are.
+    meet; buckets of up to ``small`` nodes stay as they are.  Smaller buckets may
+    have a ``side``: nodes of side 1 are compared with those of side -1 only, and
+    nodes of side 0 with one another.
 
     A node is first compared with the central node that most of its buckets
     name, or with ``every_hub`` with those of all its buckets.  That suits nodes
@@ -65,11 +67,13 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
         unsettled = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n")).where("least < most")
         unsettled = placed.join(unsettled, "bucket")
         finer = _placed(refine(unsettled.where(F.col("n") > small).select("node").distinct()), roots)
-        placed = finer.union(unsettled.where(F.col("n") <= small).select("bucket", "node", "root")) if small else finer
+        rest = unsettled.where(F.col("n") <= small).select("bucket", "node", "root", *(F.lit(0).alias(c) for c in finer.columns if c == "side"))
+        placed = finer.unionByName(rest) if small else finer
     largest = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest")))
-    strays = placed.join(largest, "bucket").where("root != largest").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    pairs = (strays.join(placed, "bucket").where("root_a != root")
+    sides = [c for c in placed.columns if c == "side"]
+    strays = placed.join(largest, "bucket").where("root != largest").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), *((-F.col(c)).alias(c) for c in sides))
+    pairs = (strays.join(placed, ["bucket", *sides]).where("root_a != root")
              .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
     more = written(verify(pairs), "verified")
     return connected_components(links.union(more)) if more.take(1) else roots
@@ -77,8 +81,8 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
 
 def _placed(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Each member of a bucket with its component so far."""
-    return written(members.select("bucket", "node").join(roots, "node", "left")
-                   .select("bucket", "node", F.coalesce("root", "node").alias("root")), "placed")
+    return written(members.join(roots, "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("root"), *(c for c in members.columns if c == "side")), "placed")
 
 
 def _down(links: DataFrame) -> DataFrame:

@@ -7,6 +7,11 @@ their Jaccard similarity.  Bands of register values find candidates, a joint
 likelihood of both sketches discards the unlikely ones, and the full shingle
 sets decide.
 
+Texts of a large loose group share many bands, though each differs from all
+others.  What bands leave unsettled there is dealt by rare shingles: if the
+shingles of two near texts are put in one order, the rarest first, they share
+one of the first few.  A text with that many shingles of its own meets none.
+
 Work follows distinct shingle sets, not rows: copies share one node.  Only the
 texts of likely pairs are read again.
 """
@@ -21,7 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidewater.llm.components import linked_in_buckets
 from tidewater.llm.membership import likely_partners
-from tidewater.llm.words import mix, shingle_hashes, texts_as_words
+from tidewater.llm.words import PIECE_BYTES, mix, portions, shingle_hashes, texts_as_words
 from tidewater.session import read_table, written
 
 SHINGLE_WORDS = 5
@@ -31,6 +36,10 @@ REGISTERS = BAND_ROWS * BANDS
 SCALE, RATE = 1.02, 20.0
 #: How far the estimated similarity may fall short of the threshold: five standard errors of the estimate.
 SLACK = 0.12
+#: Texts of bands up to this size are compared without dealing them by rare shingles.
+SMALL_BAND = 8
+#: Texts are told apart by size in steps of this ratio, since near ones of known sizes share a known number of shingles.
+SIZE_STEP = 1.05
 
 _seeds = np.random.default_rng(11)
 _FACTORS = (_seeds.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1))[:, None]
@@ -121,7 +130,9 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = 85, id_column
             F.min("id").alias("least_id"), F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n"),
             F.max("registers").alias("registers"), F.max("bands").alias("bands")), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    roots = linked_in_buckets(members, lambda pairs: _verified(pairs, nodes, documents, text_column, threshold_percent), every_hub=True)
+    roots = linked_in_buckets(members, lambda pairs: _verified(pairs, nodes, documents, text_column, threshold_percent),
+                              lambda unsettled: _by_rare_shingles(_texts(unsettled, nodes, documents, text_column), threshold_percent),
+                              every_hub=True, small=SMALL_BAND)
 
     known = nodes.select("node", "least_id").join(roots, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("group"))
     smallest = known.groupBy("group").agg(F.min("least_id").alias("component_id"))
@@ -131,6 +142,37 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = 85, id_column
         F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def _texts(wanted: DataFrame, nodes: DataFrame, documents: DataFrame, text_column: str) -> DataFrame:
+    """``node``, ``text`` for each of the ``wanted`` nodes."""
+    needed = written(nodes.join(wanted, "node").select("node", "text_key"), "needed-texts")
+    texts = documents.select(F.xxhash64(F.col(f"`{text_column}`")).alias("text_key"), F.col(f"`{text_column}`").alias("text"))
+    texts = likely_partners(texts, needed, "text_key")
+    return written(texts.join(needed, "text_key").groupBy("node").agg(F.first("text").alias("text")), "texts")
+
+
+def _by_rare_shingles(texts: DataFrame, threshold_percent: int) -> DataFrame:
+    """``bucket``, ``side``, ``node``: texts (``node``, ``text``) whose shingle sets reach the threshold face each other in a bucket.
+
+    Sets of n and m shingles that reach it have at least ``common`` of them in
+    common, so they share one of the first n - common + 1 and m - common + 1 in
+    any order.
+    """
+    sets = written(texts.mapInArrow(_shingles, "node long, shingles array<long>"), "shingles")
+    keys = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    # Shingles of one text only come first in the order and bring nothing together, so they are counted but not sent on.
+    times = keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
+    # A text's group is no larger than the text.
+    rarest = keys.join(times, "key").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("times", "key")))["key"].alias("keys"))
+    step, least = f"ln({SIZE_STEP})", f"({threshold_percent} / 100D)"
+    rarest = rarest.select("*", F.expr(f"int(ln(n) / {step})").alias("own"),
+                           F.expr(f"explode(sequence(int(ln(greatest(1, floor(n * {least}))) / {step}), int(ln(ceil(n / {least})) / {step})))").alias("other"))
+    common = f"ceil({threshold_percent} * (n + greatest(floor(pow({SIZE_STEP}, other)), floor(n * {least}))) / {100 + threshold_percent}D)"
+    first = F.expr(f"slice(keys, 1, int(greatest(0, size(keys) - {common} + 1)))")
+    return (rarest.select("node", "own", "other", first.alias("keys")).select("node", "own", "other", F.explode("keys").alias("key"))
+            .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
+                    F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "node"))
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, text_column: str, threshold_percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets reach the threshold."""
     facts = nodes.select("node", "n", "registers")
@@ -138,10 +180,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, text_col
         pairs.join(facts.toDF("a", "n_a", "registers_a"), "a").join(facts.toDF("b", "n_b", "registers_b"), "b")
         .where(100 * F.least("n_a", "n_b") >= threshold_percent * F.greatest("n_a", "n_b"))
         .mapInArrow(_likely(threshold_percent / 100 - SLACK), "a long, b long"), "likely-pairs")
-    needed = written(nodes.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "text_key"), "needed-texts")
-    texts = documents.select(F.xxhash64(F.col(f"`{text_column}`")).alias("text_key"), F.col(f"`{text_column}`").alias("text"))
-    texts = likely_partners(texts, needed, "text_key")
-    texts = written(texts.join(needed, "text_key").groupBy("node").agg(F.first("text").alias("text")), "texts")
+    texts = _texts(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, documents, text_column)
     both = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.mapInArrow(_confirmed(threshold_percent), "a long, b long")
 
@@ -158,16 +197,24 @@ def _likely(least: float):
     return run
 
 
-def _confirmed(threshold_percent: int):
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        for _, _, words, at in texts_as_words(column):
-            for i in range(len(at) - 1):
-                yield np.unique(shingle_hashes(words[at[i]:at[i + 1]], SHINGLE_WORDS))
+def _sets(column: pa.Array) -> Iterator[np.ndarray]:
+    for _, _, words, at in texts_as_words(column):
+        for i in range(len(at) - 1):
+            yield np.unique(shingle_hashes(words[at[i]:at[i + 1]], SHINGLE_WORDS))
 
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in portions(batch, "text", PIECE_BYTES):
+            found = [s.view(np.int64) for s in _sets(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+
+
+def _confirmed(threshold_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
+            for a, b in zip(_sets(batch.column("text_a")), _sets(batch.column("text_b"))):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * common >= threshold_percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
